@@ -24,9 +24,24 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+# Folders created by this process; only paths inside them may ever be removed.
+_OWNED: set[str] = set()
+
+
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, never reused folder for one run of a job."""
-    return f"{checkpoint_root(spark)}/keyfold-runs/{label}-{uuid.uuid4().hex}"
+    path = f"{checkpoint_root(spark)}/keyfold-runs/{label}-{uuid.uuid4().hex}"
+    _OWNED.add(path)
+    return path
+
+
+def remove_owned(spark: SparkSession, path: str) -> bool:
+    """Delete ``path`` recursively, but only inside a run folder this process created."""
+    norm = path.rstrip("/")
+    if not any(norm.startswith(root + "/") for root in _OWNED):
+        raise PermissionError(f"refusing to delete {path}: not created by this run")
+    fs, jpath = hadoop_fs(spark, norm)
+    return bool(fs.delete(jpath, True))
 
 
 def hadoop_fs(spark: SparkSession, path: str):

@@ -108,3 +108,44 @@ def _batch_folder(spark: SparkSession, root: str, id_col: str, batch_id: str) ->
         if name == f"{id_col}={batch_id}":
             return p
     return None
+
+
+def append_new_partitions(
+    spark: SparkSession,
+    rows: DataFrame,
+    table_path: str,
+    partition_by: Sequence[str],
+    fmt: str = "parquet",
+    options: Mapping[str, object] | None = None,
+) -> list[str]:
+    """Append ``rows`` to a partitioned table, one leaf folder at a time, skipping existing ones.
+
+    Rows are staged in a hidden folder and every finished leaf folder
+    (``a=../b=..``) is renamed into place, so each appears whole. A leaf that
+    already exists is left alone, which makes a rerun of the same append add
+    nothing twice and a rerun after a partial append complete the rest.
+    Returns the leaf folders that were added.
+    """
+    cols = list(partition_by)
+    root = table_path.rstrip("/")
+    staging = f"{root}/_staging-{uuid.uuid4().hex}"
+    write_table(rows, staging, fmt=fmt, mode="errorifexists", partition_by=cols, options=options)
+    leaves = [staging]
+    for _ in cols:
+        leaves = [p for parent in leaves for p in list_dir(spark, parent) if "=" in p.rstrip("/").rsplit("/", 1)[-1]]
+    added = []
+    for leaf in leaves:
+        relative = leaf.rstrip("/")[len(_qualified_prefix(leaf, staging)) :].lstrip("/")
+        target = f"{root}/{relative}"
+        if path_exists(spark, target):
+            continue
+        if not rename(spark, leaf, target):
+            raise OSError(f"could not move {relative} into {root}")
+        added.append(target)
+    return added
+
+
+def _qualified_prefix(listed: str, staging: str) -> str:
+    """The staging root as it appears in listed paths (which may carry a scheme)."""
+    marker = staging.rsplit("/", 1)[-1]
+    return listed[: listed.index(marker) + len(marker)]

@@ -29,3 +29,29 @@ CASES = [
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_sql(spark, sf001, name, job, sql):
     assert_same_rows(rows_of(job(spark, sf001)), sql_rows(sf001, sql))
+
+
+def _more_cases():
+    from keyfold.plans import io, landing, publish
+
+    return [
+        ("history_scan", io.history_scan, io.HISTORY_SCAN_SQL),
+        ("empty_like", io.empty_like, io.EMPTY_LIKE_SQL),
+        ("safe_read", io.safe_read, io.SAFE_READ_SQL),
+        ("partitioned_write", io.partitioned_write, io.PARTITIONED_WRITE_SQL),
+        ("merge_job", publish.merge_job, publish.MERGE_JOB_SQL),
+        ("checkpoint_append", publish.checkpoint_append, publish.CHECKPOINT_APPEND_SQL),
+        ("coalesced_write", publish.coalesced_write, publish.MERGE_JOB_SQL),
+        ("bad_records", publish.bad_records, publish.BAD_RECORDS_SQL),
+        ("publish_validated_delta", publish.publish_validated_delta, publish.PUBLISH_VALIDATED_DELTA_SQL),
+        ("merge_rerun_after_failure", publish.merge_rerun_after_failure, publish.MERGE_JOB_SQL),
+        ("history_prune", publish.history_prune, publish.HISTORY_PRUNE_SQL),
+        ("duplicate_deliveries", landing.duplicate_deliveries, landing.DUPLICATE_DELIVERIES_SQL),
+        ("landing_arrival_lag", landing.landing_arrival_lag, landing.LANDING_ARRIVAL_LAG_SQL),
+    ]
+
+
+@pytest.mark.parametrize("name", [c[0] for c in _more_cases()])
+def test_io_and_publish_match_sql(spark, sf001, name):
+    _, job, sql = next(c for c in _more_cases() if c[0] == name)
+    assert_same_rows(rows_of(job(spark, sf001)), sql_rows(sf001, sql))
