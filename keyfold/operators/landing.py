@@ -80,7 +80,7 @@ def _absent_or_null(f: str) -> Column:
 
 def _iso_date(f: str) -> Column:
     text = F.col(f)
-    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def record_is_valid() -> Column:

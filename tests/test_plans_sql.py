@@ -55,3 +55,27 @@ def _more_cases():
 def test_io_and_publish_match_sql(spark, sf001, name):
     _, job, sql = next(c for c in _more_cases() if c[0] == name)
     assert_same_rows(rows_of(job(spark, sf001)), sql_rows(sf001, sql))
+
+
+def _lineage_cases():
+    from keyfold.plans import lineage
+
+    return [
+        ("key_filter", lineage.key_filter, lineage.KEY_FILTER_SQL),
+        ("version_lookup", lineage.version_lookup, lineage.VERSION_LOOKUP_SQL),
+        ("lineage_trace", lineage.lineage_trace, lineage.LINEAGE_TRACE_SQL),
+        ("lineage_requests_trace", lineage.lineage_requests_trace, lineage.LINEAGE_REQUESTS_TRACE_SQL),
+        ("lineage_origin", lineage.lineage_origin, lineage.LINEAGE_ORIGIN_SQL),
+        ("lineage_depth_histogram", lineage.lineage_depth_histogram, lineage.LINEAGE_DEPTH_HISTOGRAM_SQL),
+        ("dangling_pointers", lineage.dangling_pointers, lineage.DANGLING_POINTERS_SQL),
+    ]
+
+
+@pytest.mark.parametrize("name", [c[0] for c in _lineage_cases()])
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_lineage_matches_sql(spark, data_root, name, scale):
+    import os
+
+    tables = os.path.join(data_root, scale)
+    _, job, sql = next(c for c in _lineage_cases() if c[0] == name)
+    assert_same_rows(rows_of(job(spark, tables)), sql_rows(tables, sql))
