@@ -79,3 +79,32 @@ def test_lineage_matches_sql(spark, data_root, name, scale):
     tables = os.path.join(data_root, scale)
     _, job, sql = next(c for c in _lineage_cases() if c[0] == name)
     assert_same_rows(rows_of(job(spark, tables)), sql_rows(tables, sql))
+
+
+def _report_cases():
+    from keyfold.plans import keyed, reports
+
+    return [
+        ("upsert", keyed.upsert, keyed.UPSERT_SQL),
+        ("key_join", keyed.key_join, keyed.KEY_JOIN_SQL),
+        ("drop_side_columns", keyed.drop_side_columns, keyed.DROP_SIDE_COLUMNS_SQL),
+        ("exclude_bad_keys", keyed.exclude_bad_keys, keyed.EXCLUDE_BAD_KEYS_SQL),
+        ("unqualify_columns", keyed.unqualify_columns, keyed.UNQUALIFY_COLUMNS_SQL),
+        ("products_current", reports.products_current, reports.PRODUCTS_CURRENT_SQL),
+        ("products_without_cost", reports.products_without_cost, reports.PRODUCTS_WITHOUT_COST_SQL),
+        ("costs_without_product", reports.costs_without_product, reports.COSTS_WITHOUT_PRODUCT_SQL),
+        ("snapshot_enriched", reports.snapshot_enriched, reports.SNAPSHOT_ENRICHED_SQL),
+        ("cost_rollup_by_category_country", reports.cost_rollup_by_category_country, reports.COST_ROLLUP_BY_CATEGORY_COUNTRY_SQL),
+        ("region_rollup_hierarchy", reports.region_rollup_hierarchy, reports.REGION_ROLLUP_HIERARCHY_SQL),
+        ("cost_as_of_date", reports.cost_as_of_date, reports.COST_AS_OF_DATE_SQL),
+    ]
+
+
+@pytest.mark.parametrize("name", [c[0] for c in _report_cases()])
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_reports_match_sql(spark, data_root, name, scale):
+    import os
+
+    tables = os.path.join(data_root, scale)
+    _, job, sql = next(c for c in _report_cases() if c[0] == name)
+    assert_same_rows(rows_of(job(spark, tables)), sql_rows(tables, sql))
