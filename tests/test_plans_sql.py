@@ -108,3 +108,26 @@ def test_reports_match_sql(spark, data_root, name, scale):
     tables = os.path.join(data_root, scale)
     _, job, sql = next(c for c in _report_cases() if c[0] == name)
     assert_same_rows(rows_of(job(spark, tables)), sql_rows(tables, sql))
+
+
+def _quality_cases():
+    from keyfold.plans import quality
+
+    return [
+        ("batch_profile", quality.batch_profile, quality.BATCH_PROFILE_SQL),
+        ("duplicate_keys_in_batch", quality.duplicate_keys_in_batch, quality.DUPLICATE_KEYS_IN_BATCH_SQL),
+        ("orphan_regions", quality.orphan_regions, quality.ORPHAN_REGIONS_SQL),
+        ("overlapping_windows", quality.overlapping_windows, quality.OVERLAPPING_WINDOWS_SQL),
+        ("stale_keys", quality.stale_keys, quality.STALE_KEYS_SQL),
+        ("checkpoint_audit", quality.checkpoint_audit, quality.CHECKPOINT_AUDIT_SQL),
+    ]
+
+
+@pytest.mark.parametrize("name", [c[0] for c in _quality_cases()])
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_quality_matches_sql(spark, data_root, name, scale):
+    import os
+
+    tables = os.path.join(data_root, scale)
+    _, job, sql = next(c for c in _quality_cases() if c[0] == name)
+    assert_same_rows(rows_of(job(spark, tables)), sql_rows(tables, sql))
