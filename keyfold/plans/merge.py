@@ -52,15 +52,20 @@ EXTRACT_DELTA_SQL = f"""
 SELECT * FROM ({BUILD_SNAPSHOT_SQL}) WHERE file_id NOT LIKE '%.SNAPSHOT%'
 """
 
-SNAPSHOT_AS_OF_BATCH_SQL = (
-    BUILD_SNAPSHOT_SQL.replace("FROM cost_history", f"FROM (SELECT * FROM cost_history WHERE file_id <= '{SNAPSHOT_AS_OF_DEFAULT}')")
-    + f"""
+
+
+def snapshot_as_of_sql(batch_id: str) -> str:
+    """SQL of the merged state when ``batch_id`` was the newest batch."""
+    upto = f"(SELECT * FROM cost_history WHERE file_id <= '{batch_id}')"
+    return BUILD_SNAPSHOT_SQL.replace("FROM cost_history", f"FROM {upto}") + f"""
 UNION ALL
 SELECT * FROM cost_history
-WHERE file_id = (SELECT max(file_id) FROM cost_history WHERE file_id <= '{SNAPSHOT_AS_OF_DEFAULT}')
+WHERE file_id = (SELECT max(file_id) FROM cost_history WHERE file_id <= '{batch_id}')
   AND file_id LIKE '%.SNAPSHOT%'
 """
-)
+
+
+SNAPSHOT_AS_OF_BATCH_SQL = snapshot_as_of_sql(SNAPSHOT_AS_OF_DEFAULT)
 
 
 def snapshot(history: DataFrame) -> DataFrame:

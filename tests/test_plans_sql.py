@@ -131,3 +131,23 @@ def test_quality_matches_sql(spark, data_root, name, scale):
     tables = os.path.join(data_root, scale)
     _, job, sql = next(c for c in _quality_cases() if c[0] == name)
     assert_same_rows(rows_of(job(spark, tables)), sql_rows(tables, sql))
+
+
+def _change_cases():
+    from keyfold.plans import changes
+
+    return [
+        ("snapshot_diff", changes.snapshot_diff, changes.SNAPSHOT_DIFF_SQL),
+        ("key_change_feed", changes.key_change_feed, changes.KEY_CHANGE_FEED_SQL),
+        ("top_cost_movers", changes.top_cost_movers, changes.TOP_COST_MOVERS_SQL),
+    ]
+
+
+@pytest.mark.parametrize("name", [c[0] for c in _change_cases()])
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_changes_match_sql(spark, data_root, name, scale):
+    import os
+
+    tables = os.path.join(data_root, scale)
+    _, job, sql = next(c for c in _change_cases() if c[0] == name)
+    assert_same_rows(rows_of(job(spark, tables)), sql_rows(tables, sql))
