@@ -11,7 +11,7 @@ from keyfold.costs import HISTORY_PARTITIONING
 from keyfold.functions.batch_ids import stamp_time
 from keyfold.operators import landing
 from keyfold.plans.inputs import cost_files
-from keyfold.plans.io import import_history
+from keyfold.sources.workspace import new_run_dir
 from keyfold.sources.history import scan
 from keyfold.sources.writers import append_new_partitions, write_table
 
@@ -64,8 +64,9 @@ def ingest_landing(spark: SparkSession, files: DataFrame, history_path: str, run
 
 
 def _ingest(spark: SparkSession, tables_dir: str, label: str) -> IngestResult:
-    history_path = import_history(spark, tables_dir, label)
-    return ingest_landing(spark, cost_files(spark, tables_dir), history_path, history_path.rsplit("/", 1)[0])
+    # New batches go to a fresh live root of the history; the table itself is only read.
+    run_root = new_run_dir(spark, label)
+    return ingest_landing(spark, cost_files(spark, tables_dir), f"{run_root}/cost_history", run_root)
 
 
 def ingest_landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:

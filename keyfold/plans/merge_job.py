@@ -1,6 +1,8 @@
 """The end-to-end merge run over a stored history.
 
-One run reads the history, decides whether there is work (see
+A history is a writable live root (``file_id=<id>/region_code=<code>/``),
+optionally with read-only archive inputs such as an older flat export; a run
+never copies it. One run reads the history, decides whether there is work (see
 :mod:`keyfold.operators.catalog`), merges, and publishes four things in this
 order: the stamped snapshot, the bad set, the delta, and finally the checkpoint
 appended to the history. The snapshot is computed once; the bad set, the delta
@@ -26,7 +28,7 @@ from pyspark.sql import types as T
 from keyfold.operators import keyed
 from keyfold.operators import merge as merge_ops
 from keyfold.operators.catalog import READY, MergePlan, plan_merge
-from keyfold.sources.history import empty_like, read_history, scan
+from keyfold.sources.history import empty_like, read_history, read_history_roots, scan
 from keyfold.sources.writers import append_checkpoint, write_table
 
 # Steps of a run, in order; ``stop_after`` names one of them.
@@ -58,6 +60,8 @@ class MergeSettings:
     reject_rule: Column | None = None
     flagged_keys: DataFrame | None = None
     bootstrap: bool = False
+    archive_paths: Sequence[str] = ()
+    archive_format: str | None = None
     id_col: str = "file_id"
     parent_col: str = "o_file_id"
 
@@ -78,19 +82,36 @@ def _read_back(spark: SparkSession, path: str, settings: MergeSettings, schema:
     return rows.where(F.col(settings.id_col) == F.lit(batch_id)).select(*schema.fieldNames())
 
 
-def run_merge_job(spark: SparkSession, settings: MergeSettings, stop_after: str | None = None) -> MergeResult:
-    """Run one merge; returns the status and the published frames (read back from storage)."""
-    if stop_after is not None and stop_after not in STEPS:
-        raise ValueError(f"stop_after must be one of {STEPS}")
-    history = read_history(
+def read_settings_history(spark: SparkSession, settings: MergeSettings) -> DataFrame:
+    """The history a run works on: the live root, plus archives when there are any."""
+    if not settings.archive_paths:
+        return read_history(
+            spark,
+            settings.history_path,
+            settings.history_format,
+            settings.history_schema,
+            settings.history_options,
+            settings.checkpoint_options,
+            settings.id_col,
+        )
+    return read_history_roots(
         spark,
         settings.history_path,
+        settings.archive_paths,
         settings.history_format,
         settings.history_schema,
         settings.history_options,
         settings.checkpoint_options,
+        settings.archive_format,
         settings.id_col,
     )
+
+
+def run_merge_job(spark: SparkSession, settings: MergeSettings, stop_after: str | None = None) -> MergeResult:
+    """Run one merge; returns the status and the published frames (read back from storage)."""
+    if stop_after is not None and stop_after not in STEPS:
+        raise ValueError(f"stop_after must be one of {STEPS}")
+    history = read_settings_history(spark, settings)
     plan = plan_merge(history, settings.id_col, settings.bootstrap)
     merged, _ = merge_ops.merge_history(
         history, settings.keys, plan, settings.id_col, settings.tie_cols, settings.bootstrap

@@ -1,7 +1,9 @@
 """Publishing jobs: merge runs, checkpoints, retention and the daily refresh.
 
-Each job works on its own partitioned copy of the cost history, made under the
-session's checkpoint folder, because a run appends to the history it reads.
+The cost history table is the read-only archive of a history whose live root
+(where checkpoints and new batches are appended) is a fresh folder under the
+session's checkpoint folder. Runs therefore never copy the history; they add
+to the live root only.
 """
 
 from __future__ import annotations
@@ -16,8 +18,9 @@ from keyfold.plans.inputs import cost_files, cost_history, table
 from keyfold.plans.io import import_history, read_stored_history
 from keyfold.plans.landing import ingest_landing
 from keyfold.plans.merge import BUILD_SNAPSHOT_SQL, STAMP_PROVENANCE_SQL, snapshot
-from keyfold.plans.merge_job import MergeResult, MergeSettings, MergeStopped, run_merge_job
-from keyfold.sources.workspace import list_dir, remove_owned
+from keyfold.plans.merge_job import MergeResult, MergeSettings, MergeStopped, read_settings_history, run_merge_job
+from keyfold.sources.tables import table_path
+from keyfold.sources.workspace import list_dir, new_run_dir, remove_owned
 
 
 def cost_reject_rule() -> Column:
@@ -61,9 +64,10 @@ WHERE o_file_id NOT LIKE '%.SNAPSHOT%'
 """
 
 
-def cost_merge_settings(run_root: str, history_path: str, **overrides) -> MergeSettings:
+def cost_merge_settings(run_root: str, history_path: str, archives: tuple[str, ...] = (), **overrides) -> MergeSettings:
     base = dict(
         history_path=history_path,
+        archive_paths=archives,
         keys=COST_KEY,
         snapshot_path=f"{run_root}/snapshot",
         bad_path=f"{run_root}/bad",
@@ -77,11 +81,20 @@ def cost_merge_settings(run_root: str, history_path: str, **overrides) -> MergeS
     return MergeSettings(**base)
 
 
-def _run_on_copy(spark: SparkSession, tables_dir: str, label: str, **overrides) -> tuple[MergeResult, str]:
-    history_path = import_history(spark, tables_dir, label)
-    run_root = history_path.rsplit("/", 1)[0]
-    settings = cost_merge_settings(run_root, history_path, **overrides)
-    return run_merge_job(spark, settings), history_path
+def live_history(spark: SparkSession, tables_dir: str, label: str, **overrides) -> MergeSettings:
+    """Settings for runs over the cost history table plus a fresh live root."""
+    run_root = new_run_dir(spark, label)
+    archives = (table_path(tables_dir, "cost_history"),)
+    return cost_merge_settings(run_root, f"{run_root}/cost_history", archives, **overrides)
+
+
+def whole_history(spark: SparkSession, settings: MergeSettings) -> DataFrame:
+    return read_settings_history(spark, settings)
+
+
+def _run_on_copy(spark: SparkSession, tables_dir: str, label: str, **overrides) -> tuple[MergeResult, MergeSettings]:
+    settings = live_history(spark, tables_dir, label, **overrides)
+    return run_merge_job(spark, settings), settings
 
 
 def merge_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,8 +105,8 @@ def merge_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def checkpoint_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The history after a merge run appended its checkpoint."""
-    _, history_path = _run_on_copy(spark, tables_dir, "checkpoint-append")
-    return read_stored_history(spark, history_path)
+    _, settings = _run_on_copy(spark, tables_dir, "checkpoint-append")
+    return whole_history(spark, settings)
 
 
 def coalesced_write(spark: SparkSession, tables_dir: str, max_files: int = 1) -> DataFrame:
@@ -118,9 +131,7 @@ def publish_validated_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merge_rerun_after_failure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A run stopped after its delta, then restarted: the checkpoint the history ends with."""
-    history_path = import_history(spark, tables_dir, "rerun")
-    run_root = history_path.rsplit("/", 1)[0]
-    settings = cost_merge_settings(run_root, history_path)
+    settings = live_history(spark, tables_dir, "rerun")
     try:
         run_merge_job(spark, settings, stop_after="delta")
     except MergeStopped:
@@ -128,7 +139,7 @@ def merge_rerun_after_failure(spark: SparkSession, tables_dir: str) -> DataFrame
     result = run_merge_job(spark, settings)
     if result.plan.snapshot_id is None:
         return result.snapshot
-    return read_stored_history(spark, history_path).where(F.col("file_id") == F.lit(result.plan.snapshot_id))
+    return whole_history(spark, settings).where(F.col("file_id") == F.lit(result.plan.snapshot_id))
 
 
 def history_prune(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,8 +156,7 @@ def history_prune(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_cost_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the landing files into the history, then merge and publish."""
-    history_path = import_history(spark, tables_dir, "daily-refresh")
-    run_root = history_path.rsplit("/", 1)[0]
-    ingest_landing(spark, cost_files(spark, tables_dir), history_path, run_root)
-    result = run_merge_job(spark, cost_merge_settings(run_root, history_path))
-    return result.snapshot
+    settings = live_history(spark, tables_dir, "daily-refresh")
+    run_root = settings.history_path.rsplit("/", 1)[0]
+    ingest_landing(spark, cost_files(spark, tables_dir), settings.history_path, run_root)
+    return run_merge_job(spark, settings).snapshot

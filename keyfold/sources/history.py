@@ -8,7 +8,7 @@ turn a folder value ``007`` into the number 7 and all-digit ids into integers.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -110,3 +110,36 @@ def safe_read(
             return empty_like(spark, schema)
         raise
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+
+
+def read_history_roots(
+    spark: SparkSession,
+    live_path: str,
+    archives: Sequence[str] = (),
+    fmt: str = "parquet",
+    schema: T.StructType | None = None,
+    options: Mapping[str, object] | None = None,
+    checkpoint_options: Mapping[str, object] | None = None,
+    archive_format: str | None = None,
+    id_col: str = "file_id",
+) -> DataFrame:
+    """A history kept as a writable live root plus read-only archive inputs.
+
+    New batches and checkpoints are appended to the live root, which may not
+    exist yet; archives (older exports, other layouts) are only read. The
+    union needs a schema, so that every part yields the same columns.
+    """
+    if schema is None:
+        raise ValueError("a history spread over several roots needs an explicit schema")
+    parts = [scan(spark, a, archive_format or fmt, schema, options) for a in archives]
+    try:
+        parts.append(read_history(spark, live_path, fmt, schema, options, checkpoint_options, id_col))
+    except AnalysisException as err:
+        if err.getCondition() not in NOTHING_TO_READ:
+            raise
+    if not parts:
+        return empty_like(spark, schema)
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out.select(*schema.fieldNames())

@@ -35,9 +35,11 @@ def write_table(
 ) -> None:
     """Write ``df`` with a save mode, a format and optional partition columns.
 
-    Without a cap, rows are rebalanced on the partition columns so that each
-    folder is written by few tasks, while adaptive execution still splits a
-    folder that holds a large share of the rows. With ``max_files_per_partition``
+    Without a cap, rows are range-partitioned on the partition columns and a
+    hash of the whole row: neighbouring small folders share one task (one file
+    each), while a folder holding a large share of the rows spans several hash
+    ranges and so several tasks, instead of landing on one. The number of
+    write tasks is the session's shuffle partition count. With ``max_files_per_partition``
     = N, rows are hashed into N buckets per folder (a deterministic hash of the
     whole row, so a retried task rebuilds the same buckets) and each bucket goes
     to one task, so no folder gets more than N files and no single task has to
@@ -54,7 +56,9 @@ def write_table(
         else:
             out = df.coalesce(max_files_per_partition)
     elif cols:
-        out = df.hint("rebalance", *cols)
+        tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        spread = F.xxhash64(*[F.col(c) for c in df.columns])
+        out = df.repartitionByRange(tasks, *[F.col(c) for c in cols], spread)
     writer = out.write.mode(mode).format(fmt).options(**_str_options(options))
     if cols:
         writer = writer.partitionBy(*cols)
