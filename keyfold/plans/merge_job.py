@@ -82,16 +82,34 @@ def _read_back(spark: SparkSession, path: str, settings: MergeSettings, schema:
     return rows.where(F.col(settings.id_col) == F.lit(batch_id)).select(*schema.fieldNames())
 
 
+def checkpoint_options_of(settings: MergeSettings) -> Mapping[str, object]:
+    """Reader and writer options of checkpoints.
+
+    Spark writes JSON as one record per line, so a history of multi-line JSON
+    arrays reads its checkpoints without ``multiLine``; other options carry over.
+    """
+    if settings.checkpoint_options is not None:
+        return settings.checkpoint_options
+    opts = dict(settings.history_options)
+    if settings.history_format == "json":
+        for k in [k for k in opts if k.lower() == "multiline"]:
+            del opts[k]
+    return opts
+
+
 def read_settings_history(spark: SparkSession, settings: MergeSettings) -> DataFrame:
-    """The history a run works on: the live root, plus archives when there are any."""
-    if not settings.archive_paths:
+    """The history a run works on: the live root, plus archives when there are any.
+
+    With a schema, a live root that does not exist yet reads as an empty history.
+    """
+    if settings.history_schema is None:
         return read_history(
             spark,
             settings.history_path,
             settings.history_format,
             settings.history_schema,
             settings.history_options,
-            settings.checkpoint_options,
+            checkpoint_options_of(settings),
             settings.id_col,
         )
     return read_history_roots(
@@ -101,7 +119,7 @@ def read_settings_history(spark: SparkSession, settings: MergeSettings) -> DataF
         settings.history_format,
         settings.history_schema,
         settings.history_options,
-        settings.checkpoint_options,
+        checkpoint_options_of(settings),
         settings.archive_format,
         settings.id_col,
     )
@@ -153,6 +171,9 @@ def run_merge_job(spark: SparkSession, settings: MergeSettings, stop_after: str
     delta = _read_back(spark, settings.delta_path, settings, schema, plan.snapshot_id)
     stop("delta")
 
+    # Checkpoints are written with the options they will be read with (a CSV
+    # header, for one), so that the next run reads back every row.
+    checkpoint_options = checkpoint_options_of(settings)
     written = append_checkpoint(
         spark,
         snapshot,
@@ -160,6 +181,7 @@ def run_merge_job(spark: SparkSession, settings: MergeSettings, stop_after: str
         plan.snapshot_id,
         settings.history_format,
         settings.history_partitioning,
+        checkpoint_options,
     )
     stop("checkpoint")
     return MergeResult(plan.status, plan, snapshot, bad, delta, written)
