@@ -122,30 +122,39 @@ def append_new_partitions(
     fmt: str = "parquet",
     options: Mapping[str, object] | None = None,
 ) -> list[str]:
-    """Append ``rows`` to a partitioned table, one leaf folder at a time, skipping existing ones.
-
-    Rows are staged in a hidden folder and every finished leaf folder
-    (``a=../b=..``) is renamed into place, so each appears whole. A leaf that
-    already exists is left alone, which makes a rerun of the same append add
-    nothing twice and a rerun after a partial append complete the rest.
-    Returns the leaf folders that were added.
+    """Append ``rows`` to a partitioned table, skipping partitions that already exist.
+
+    Rows are staged in a hidden folder; each staged folder whose counterpart in
+    the table does not exist yet is renamed into place whole (a new batch moves
+    in one rename), otherwise its sub-folders are placed the same way, down to
+    the leaves (``a=../b=..``). A leaf that already exists is left alone, which
+    makes a rerun of the same append add nothing twice and a rerun after a
+    partial append complete the rest. Returns the folders that were added.
     """
     cols = list(partition_by)
     root = table_path.rstrip("/")
     staging = f"{root}/_staging-{uuid.uuid4().hex}"
     write_table(rows, staging, fmt=fmt, mode="errorifexists", partition_by=cols, options=options)
-    leaves = [staging]
-    for _ in cols:
-        leaves = [p for parent in leaves for p in list_dir(spark, parent) if "=" in p.rstrip("/").rsplit("/", 1)[-1]]
-    added = []
-    for leaf in leaves:
-        relative = leaf.rstrip("/")[len(_qualified_prefix(leaf, staging)) :].lstrip("/")
+    added: list[str] = []
+
+    def place(folder: str, depth: int) -> None:
+        relative = folder.rstrip("/")[len(_qualified_prefix(folder, staging)) :].lstrip("/")
         target = f"{root}/{relative}"
-        if path_exists(spark, target):
-            continue
-        if not rename(spark, leaf, target):
-            raise OSError(f"could not move {relative} into {root}")
-        added.append(target)
+        if not path_exists(spark, target):
+            # A folder that is new as a whole moves in one rename.
+            if not rename(spark, folder, target):
+                raise OSError(f"could not move {relative} into {root}")
+            added.append(target)
+            return
+        if depth == len(cols):
+            return
+        for child in list_dir(spark, folder):
+            if "=" in child.rstrip("/").rsplit("/", 1)[-1]:
+                place(child, depth + 1)
+
+    for top in list_dir(spark, staging):
+        if "=" in top.rstrip("/").rsplit("/", 1)[-1]:
+            place(top, 1)
     return added
 
 
