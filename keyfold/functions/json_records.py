@@ -12,13 +12,19 @@ its JSON type. All later validation and typing happens in Spark expressions.
 from __future__ import annotations
 
 import json
+import sys
 from collections.abc import Sequence
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Python workers run this module's functions; ship them by value so that the
+# package need not be installed on every executor.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # JSON type tags of a field; a field that is absent has no tag (null).
 STRING, NUMBER, NULL, BOOLEAN, OBJECT, ARRAY = "string", "number", "null", "boolean", "object", "array"
 

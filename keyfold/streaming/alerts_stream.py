@@ -10,9 +10,11 @@ micro-batch exactly once.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,6 +23,10 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from keyfold.functions.batch_ids import is_snapshot
 
+# Python workers run this module's functions; ship them by value so that the
+# package need not be installed on every executor.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Relative change of the cost that raises an alert.
 JUMP_THRESHOLD = 0.5
 
