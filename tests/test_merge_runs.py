@@ -180,3 +180,17 @@ def test_multiline_json_history_loses_no_row_over_two_merges(spark):
     run = run_merge_job(spark, s)
     assert run.plan.base == "T1.SNAPSHOT"
     assert sorted(r["product_id"] for r in run.snapshot.collect()) == ["a", "b", "c", "d"]
+
+
+@pytest.mark.parametrize("cap", [1, 2])
+def test_capped_write_keeps_rows_and_files_per_folder(spark, cap):
+    root = tempfile.mkdtemp(prefix="keyfold-test-")
+    s = _settings(root, "parquet", max_files_per_partition=cap)
+    data = [(f"p{i}", f"R{i % 3}", float(i), "T1.FULL") for i in range(300)]
+    _append(_rows(spark, data), s)
+    run = run_merge_job(spark, s)
+    assert run.snapshot.count() == 300
+    for region in os.listdir(f"{root}/snapshot"):
+        if region.startswith("region_code="):
+            files = [f for f in os.listdir(f"{root}/snapshot/{region}") if f.endswith(".parquet")]
+            assert 1 <= len(files) <= cap, (region, files)
