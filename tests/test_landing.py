@@ -132,3 +132,21 @@ def test_scan_keeps_values_as_written(spark, data_root, scale):
                     texts.append(json.dumps(v, ensure_ascii=False))
             expected.append((path, i, *texts))
     assert_same_rows(rows_of(scan_with_options(spark, tables)), Counter(expected))
+
+
+def test_ingest_and_refresh_reruns_add_and_write_nothing(spark, data_root):
+    from keyfold.plans.inputs import cost_files
+    from keyfold.plans.merge_job import read_settings_history, run_merge_job
+
+    tables = os.path.join(data_root, "sf0.001")
+    settings = publish.live_history(spark, tables, "rerun-test")
+    run_root = settings.history_path.rsplit("/", 1)[0]
+    first = landing.ingest_landing(spark, cost_files(spark, tables), settings.history_path, f"{run_root}/first")
+    assert first.added_folders
+    rows_after_first = read_settings_history(spark, settings).count()
+    second = landing.ingest_landing(spark, cost_files(spark, tables), settings.history_path, f"{run_root}/second")
+    assert second.added_folders == []
+    assert read_settings_history(spark, settings).count() == rows_after_first
+    assert run_merge_job(spark, settings).status == "READY"
+    again = run_merge_job(spark, settings)
+    assert again.status == "UP_TO_DATE" and not again.checkpoint_written
