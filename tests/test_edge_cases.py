@@ -104,8 +104,42 @@ def test_empty_output_written_and_read_back_keeps_schema(spark):
     assert back.count() == 0 and back.schema == HISTORY_SCHEMA
 
 
-def test_request_values_with_quotes_match_literally(spark, sf001):
-    from keyfold.plans.lineage import key_filter
+def test_request_values_with_quotes_match_literally(spark):
+    from keyfold.operators import lineage
 
-    quoted = key_filter(spark, sf001).where(F.col("product_id").contains("'"))
-    assert quoted.count() >= 0
+    # Made-up requests: a quote inside a key, an SQL fragment, an invalid date and a null date.
+    h = spark.createDataFrame(
+        [("00'7", D1, D2, 1.0, 1.0, 1.0, None, "T1", "R"), ("x' OR '1'='1", D1, None, 2.0, 2.0, 2.0, None, "T1", "R")],
+        HISTORY_SCHEMA,
+    )
+    requests = spark.createDataFrame(
+        [(1, "00'7", "R", "2024-01-01", "2024-12-31"), (2, "x' OR '1'='1", "R", "2024-01-01", None), (3, "00'7", "R", "2024-13-01", "2024-12-31")],
+        "request_id long, product_id string, region_code string, start_date string, end_date string",
+    )
+    typed = lineage.typed_request_keys(requests, ("start_date", "end_date"))
+    matched = lineage.match_requests(h, typed.select("request_id", *[F.col(k).alias(k) for k in COST_KEY]).alias("r"), COST_KEY)
+    assert sorted(r["request_id"] for r in matched.collect()) == [1, 2]
+
+
+def test_trace_without_parent_column_stops_at_the_start(spark):
+    from keyfold.operators import lineage
+
+    h = rows(spark, [("a", "R", 1.0, "T1"), ("a", "R", 2.0, "T2")]).drop("o_file_id")
+    chains = lineage.versions_by_key(h, COST_KEY, ("cogs",), ("cogs",), batch_ids=lineage.chain_batch_ids(h, ["T2"]))
+    traced = lineage.trace(chains, F.lit("T2"), COST_KEY).collect()
+    assert [(len(r["visited"]), r["end_reason"]) for r in traced] == [(1, "source")]
+
+
+def test_cyclic_and_dangling_pointers_end_the_trace(spark):
+    from keyfold.operators import lineage
+
+    data = [
+        ("a", D1, D2, 1.0, 1.0, 1.0, "T9.SNAPSHOT", "T2.SNAPSHOT", "R"),  # points upwards: a cycle
+        ("b", D1, D2, 1.0, 1.0, 1.0, "T0", "T2.SNAPSHOT", "R"),  # points to a batch without the key
+        ("c", D1, D2, 1.0, 1.0, 1.0, "", "T2.SNAPSHOT", "R"),  # empty pointer
+        ("a", D1, D2, 1.0, 1.0, 1.0, "T2.SNAPSHOT", "T9.SNAPSHOT", "R"),
+    ]
+    h = spark.createDataFrame(data, HISTORY_SCHEMA)
+    chains = lineage.versions_by_key(h, COST_KEY, ("cogs",), COST_TIE_ORDER)
+    ends = {r["product_id"]: (len(r["visited"]), r["end_reason"]) for r in lineage.trace(chains, F.lit("T2.SNAPSHOT"), COST_KEY).collect()}
+    assert ends == {"a": (1, "not_older"), "b": (1, "missing"), "c": (1, "source")}
