@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns exactly that SQL's rows."""
+"""Every job whose result is also stated in plain SQL returns exactly that SQL's rows on DuckDB."""
 
 from __future__ import annotations
 
