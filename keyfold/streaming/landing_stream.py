@@ -70,6 +70,9 @@ _QUARANTINE_SCHEMA = T.StructType(
 def record_micro_batch(batch: DataFrame, epoch_id: int, root: str, late_after_hours: int = LATE_AFTER_HOURS) -> None:
     """Classify one micro-batch of deliveries and write its per-epoch outputs."""
     spark = batch.sparkSession
+    # The micro-batch feeds several outputs; keep it instead of reading the source again for each.
+    batch = batch.persist()
+    batch_ids = [r[0] for r in batch.select("file_id").distinct().collect()]
     prior_max = read_epochs(spark, root, "maxima", _MAX_SCHEMA, before=epoch_id).agg(F.max("max_event_time")).first()[0]
     rows = batch.withColumn("event_time", stamp_time("file_id"))
     arrival = Window.orderBy("received_at", "path")
@@ -84,7 +87,14 @@ def record_micro_batch(batch: DataFrame, epoch_id: int, root: str, late_after_ho
 
     on_time = marked.where(~F.col("late"))
     copies = Window.partitionBy("file_id", "region_code", "content_sha", "content_len").orderBy("received_at", "path")
-    seen = read_epochs(spark, root, "seen", _SEEN_SCHEMA, before=epoch_id).drop("epoch").distinct()
+    # Only earlier deliveries of this micro-batch's batch ids can be repeats; the literal id set
+    # is pushed into the scan of earlier epochs.
+    seen = (
+        read_epochs(spark, root, "seen", _SEEN_SCHEMA, before=epoch_id)
+        .where(F.col("file_id").isin(batch_ids))
+        .drop("epoch")
+        .distinct()
+    )
     firsts = on_time.withColumn("__first", F.row_number().over(copies) == 1)
     new_firsts = firsts.join(
         seen.withColumn("__seen", F.lit(True)), ["file_id", "region_code", "content_sha", "content_len"], "left"
@@ -106,6 +116,7 @@ def record_micro_batch(batch: DataFrame, epoch_id: int, root: str, late_after_ho
         )
     )
     write_epoch(dropped, root, "dropped", epoch_id)
+    batch.unpersist()
 
 
 def start_landing_stream(

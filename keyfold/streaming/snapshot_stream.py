@@ -37,10 +37,12 @@ def record_micro_batch(
     id_col: str = "file_id",
 ) -> None:
     """Write the micro-batch's newest row per key and its newest base id."""
+    batch = batch.persist()
     newest = newest_row_per_key(batch, keys, id_col, tie_cols)
     write_epoch(newest, state_root, "updates", epoch_id)
     bases = batch.where(batch_kind(id_col) != DELTA).agg(F.max(id_col).alias("base"))
     write_epoch(bases, state_root, "bases", epoch_id)
+    batch.unpersist()
 
 
 def published_state(
