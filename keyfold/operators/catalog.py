@@ -1,9 +1,10 @@
 """The batch catalog: which batches a history holds and which ones a merge reads.
 
-Everything here aggregates the batch-id column alone, so a columnar scan reads
+Merge planning aggregates the batch-id column alone, so a columnar scan reads
 one column and, for a history partitioned by batch, only folder metadata and
-row counts. The only values that ever reach the Spark driver are the few bounds
-in :class:`MergePlan`; they become literal filters that prune batch folders.
+row counts. The only values that reach the Spark driver are the few bounds in
+:class:`MergePlan`; they become literal filters that prune batch folders. The
+other listings here aggregate to one row per batch.
 """
 
 from __future__ import annotations
@@ -134,22 +135,35 @@ def batch_stamps(history: DataFrame, id_col: str = "file_id") -> DataFrame:
 def batch_catalog(
     history: DataFrame, keys: Sequence[str], id_col: str = "file_id", region_col: str = "region_code"
 ) -> DataFrame:
-    """Per batch: kind, stamp, rows, distinct keys (null parts kept) and regions."""
-    return (
-        history.groupBy(id_col)
-        .agg(
+    """Per batch: kind, stamp, rows, distinct keys (null parts kept) and regions.
+
+    When the region is part of the key, three stacked aggregates count it all
+    (per batch and key, per batch and region, per batch), each shuffling far
+    fewer rows than the one before and none duplicating rows for two distinct
+    counts.
+    """
+    if region_col in keys:
+        others = [k for k in keys if k != region_col]
+        per_key = history.groupBy(id_col, region_col, *others).agg(F.count(F.lit(1)).alias("n"))
+        per_region = per_key.groupBy(id_col, region_col).agg(
+            F.sum("n").alias("n"), F.count(F.lit(1)).alias("k")
+        )
+        counted = per_region.groupBy(id_col).agg(
+            F.sum("n").alias("row_count"), F.sum("k").alias("key_count"), F.count(F.lit(1)).alias("region_count")
+        )
+    else:
+        counted = history.groupBy(id_col).agg(
             F.count(F.lit(1)).alias("row_count"),
             F.count_distinct(key_struct(keys)).alias("key_count"),
             F.count_distinct(F.col(region_col)).alias("region_count"),
         )
-        .select(
-            id_col,
-            batch_kind(id_col).alias("kind"),
-            batch_stamp(id_col).alias("stamp"),
-            "row_count",
-            "key_count",
-            "region_count",
-        )
+    return counted.select(
+        id_col,
+        batch_kind(id_col).alias("kind"),
+        batch_stamp(id_col).alias("stamp"),
+        F.col("row_count").cast("bigint").alias("row_count"),
+        F.col("key_count").cast("bigint").alias("key_count"),
+        F.col("region_count").cast("bigint").alias("region_count"),
     )
 
 
