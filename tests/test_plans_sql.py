@@ -140,6 +140,7 @@ def _change_cases():
         ("snapshot_diff", changes.snapshot_diff, changes.SNAPSHOT_DIFF_SQL),
         ("key_change_feed", changes.key_change_feed, changes.KEY_CHANGE_FEED_SQL),
         ("top_cost_movers", changes.top_cost_movers, changes.TOP_COST_MOVERS_SQL),
+        ("merge_impact", changes.merge_impact, changes.MERGE_IMPACT_SQL),
     ]
 
 
