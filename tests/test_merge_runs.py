@@ -194,3 +194,38 @@ def test_capped_write_keeps_rows_and_files_per_folder(spark, cap):
         if region.startswith("region_code="):
             files = [f for f in os.listdir(f"{root}/snapshot/{region}") if f.endswith(".parquet")]
             assert 1 <= len(files) <= cap, (region, files)
+
+
+def test_history_without_region_in_append_mode_gets_each_checkpoint_once(spark):
+    from pyspark.sql import types as T
+
+    schema = T.StructType([f for f in HISTORY_SCHEMA.fields if f.name != "region_code"])
+    keys = ("product_id", "start_date", "end_date")
+    root = tempfile.mkdtemp(prefix="keyfold-test-")
+    s = MergeSettings(
+        history_path=f"{root}/history",
+        keys=keys,
+        snapshot_path=f"{root}/snapshot",
+        bad_path=f"{root}/bad",
+        delta_path=f"{root}/delta",
+        history_schema=schema,
+        history_partitioning=("file_id",),
+        partition_by=None,
+        write_mode="append",
+        tie_cols=COST_TIE_ORDER,
+    )
+
+    def deliver(data):
+        df = spark.createDataFrame([(p, D1, D2, c, c, c, None, f) for p, c, f in data], schema)
+        write_table(df, s.history_path, "parquet", "append", ("file_id",))
+
+    deliver([("a", 1.0, "T1.FULL"), ("b", 2.0, "T1.FULL"), ("a", 3.0, "T2")])
+    first = run_merge_job(spark, s)
+    deliver([("c", 4.0, "T3")])
+    second = run_merge_job(spark, s)
+    assert first.snapshot.count() == 2 and second.snapshot.count() == 3
+    assert sorted(r["product_id"] for r in second.delta.collect()) == ["c"]
+    history = read_settings_history(spark, s)
+    counts = {r["file_id"]: r["count"] for r in history.groupBy("file_id").count().collect()}
+    assert counts["T2.SNAPSHOT"] == 2 and counts["T3.SNAPSHOT"] == 3
+    assert run_merge_job(spark, s).status == UP_TO_DATE
