@@ -92,26 +92,63 @@ def change_feed(
 
 
 def validity_ranges(
-    versions: DataFrame, keys: Sequence[str], payload: Sequence[str], id_col: str = "file_id"
+    versions: DataFrame,
+    keys: Sequence[str],
+    payload: Sequence[str],
+    id_col: str = "file_id",
+    full_ids: Sequence[str] = (),
 ) -> DataFrame:
-    """Type-2 ranges: each run of equal payloads of a key, from the batch that brought it to the next change."""
+    """Type-2 ranges: each run of equal payloads of a key, from the batch that brought it to the end.
+
+    A run ends at the batch that brings a different value, or at a full load
+    (``full_ids``, a catalog-sized list) that no longer holds the key, which
+    deletes it; a key that comes back after such a deletion starts a new run
+    even with the same value. ``ended_by`` says which ended the run ('change',
+    'full_load', or null while it is current).
+    """
+    fulls = F.array(*[F.lit(f) for f in sorted(full_ids)]).cast("array<string>")
     w = Window.partitionBy(*keys).orderBy(F.col(id_col))
-    changed = _differs([F.col(p) for p in payload], [F.lag(p).over(w) for p in payload]) | F.lag(id_col).over(w).isNull()
-    runs = versions.withColumn("__new_run", changed.cast("int")).withColumn(
+    whole_key = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Full loads that hold the key: its versions that come from a full load.
+    holding = F.collect_set(F.when(F.array_contains(fulls, F.col(id_col)), F.col(id_col))).over(whole_key)
+    prev_id = F.lag(id_col).over(w)
+    staged = versions.withColumn("__holding", holding).withColumn("__prev", prev_id)
+
+    def deleted_between(low: Column, high: Column | None) -> Column:
+        """First full load above ``low`` (and below ``high``) that lacks the key, or null."""
+        lacking = F.filter(
+            fulls,
+            lambda f: (f > low) & ~F.array_contains(F.col("__holding"), f) & (F.lit(True) if high is None else (f < high)),
+        )
+        return F.try_element_at(F.array_sort(lacking), F.lit(1))
+
+    changed = (
+        F.col("__prev").isNull()
+        | _differs([F.col(p) for p in payload], [F.lag(p).over(w) for p in payload])
+        | deleted_between(F.col("__prev"), F.col(id_col)).isNotNull()
+    )
+    runs = staged.withColumn("__new_run", changed.cast("int")).withColumn(
         "version", F.sum("__new_run").over(w.rowsBetween(Window.unboundedPreceding, 0))
     )
     per_run = runs.groupBy(*keys, "version").agg(
         F.min(id_col).alias("valid_from_file_id"),
+        F.max(id_col).alias("__last"),
+        F.first("__holding").alias("__holding"),
         *[F.first(p, ignorenulls=False).alias(p) for p in payload],
     )
     wr = Window.partitionBy(*keys).orderBy("version")
+    next_start = F.lead("valid_from_file_id").over(wr)
+    deleted_at = deleted_between(F.col("__last"), None)
+    end = F.when(deleted_at.isNotNull() & (next_start.isNull() | (deleted_at < next_start)), deleted_at).otherwise(next_start)
+    ended_by = F.when(end.isNull(), F.lit(None).cast("string")).when(end == deleted_at, F.lit("full_load")).otherwise(F.lit("change"))
     return per_run.select(
         *keys,
         F.col("version").cast("int").alias("version"),
         *payload,
         "valid_from_file_id",
-        F.lead("valid_from_file_id").over(wr).alias("valid_to_file_id"),
-        F.lead("valid_from_file_id").over(wr).isNull().alias("is_current"),
+        end.alias("valid_to_file_id"),
+        end.isNull().alias("is_current"),
+        ended_by.alias("ended_by"),
     )
 
 

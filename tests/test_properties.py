@@ -48,6 +48,7 @@ def test_merge_equals_folding_upserts_batch_by_batch(spark, sf001):
 def test_type2_history_matches_a_plain_replay(spark, sf001):
     history = cost_history(spark, sf001)
     rows = history.where(~F.col("file_id").contains(".SNAPSHOT")).collect()
+    fulls = sorted({r["file_id"] for r in history.select("file_id").distinct().collect() if kind_of(r["file_id"]) == "FULL"})
     best = {}
     for r in rows:
         k = (tuple(r[c] for c in COST_KEY), r["file_id"])
@@ -60,12 +61,23 @@ def test_type2_history_matches_a_plain_replay(spark, sf001):
     expected = set()
     for key, versions in per_key.items():
         versions.sort()
-        runs = []
+        holding = {fid for fid, _ in versions if fid in fulls}
+
+        def lacking_after(low, high=None):
+            gaps = [f for f in fulls if f > low and f not in holding and (high is None or f < high)]
+            return gaps[0] if gaps else None
+
+        runs = []  # [start, last, payload]
         for fid, payload in versions:
-            if not runs or runs[-1][1] != payload:
-                runs.append((fid, payload))
-        for i, (fid, payload) in enumerate(runs):
+            if not runs or runs[-1][2] != payload or lacking_after(runs[-1][1], fid) is not None:
+                runs.append([fid, fid, payload])
+            else:
+                runs[-1][1] = fid
+        for i, (start, last, payload) in enumerate(runs):
             nxt = runs[i + 1][0] if i + 1 < len(runs) else None
-            expected.add((*key, i + 1, *payload, fid, nxt, nxt is None))
+            deleted = lacking_after(last)
+            end = deleted if deleted is not None and (nxt is None or deleted < nxt) else nxt
+            ended_by = None if end is None else ("full_load" if end == deleted else "change")
+            expected.add((*key, i + 1, *payload, start, end, end is None, ended_by))
     got = {tuple(r) for r in scd2_cost_history(spark, sf001).collect()}
     assert got == expected
