@@ -92,26 +92,26 @@ def whole_history(spark: SparkSession, settings: MergeSettings) -> DataFrame:
     return read_settings_history(spark, settings)
 
 
-def _run_on_copy(spark: SparkSession, tables_dir: str, label: str, **overrides) -> tuple[MergeResult, MergeSettings]:
+def _run_on_live_root(spark: SparkSession, tables_dir: str, label: str, **overrides) -> tuple[MergeResult, MergeSettings]:
     settings = live_history(spark, tables_dir, label, **overrides)
     return run_merge_job(spark, settings), settings
 
 
 def merge_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One full merge run; returns the published snapshot as written."""
-    result, _ = _run_on_copy(spark, tables_dir, "merge-job")
+    result, _ = _run_on_live_root(spark, tables_dir, "merge-job")
     return result.snapshot
 
 
 def checkpoint_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The history after a merge run appended its checkpoint."""
-    _, settings = _run_on_copy(spark, tables_dir, "checkpoint-append")
+    _, settings = _run_on_live_root(spark, tables_dir, "checkpoint-append")
     return whole_history(spark, settings)
 
 
 def coalesced_write(spark: SparkSession, tables_dir: str, max_files: int = 1) -> DataFrame:
     """The published snapshot written with at most ``max_files`` files per region folder."""
-    result, _ = _run_on_copy(spark, tables_dir, "coalesced-write", max_files_per_partition=max_files)
+    result, _ = _run_on_live_root(spark, tables_dir, "coalesced-write", max_files_per_partition=max_files)
     return result.snapshot
 
 
@@ -123,7 +123,7 @@ def bad_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def publish_validated_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The run's delta without keys rejected by the rule or flagged in bad_keys."""
     flagged = table(spark, tables_dir, "bad_keys")
-    result, _ = _run_on_copy(
+    result, _ = _run_on_live_root(
         spark, tables_dir, "validated-delta", reject_rule=cost_reject_rule(), flagged_keys=flagged
     )
     return result.delta
