@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from keyfold.plans import landing, publish
 from keyfold.plans.merge import STAMP_PROVENANCE_SQL
@@ -150,3 +151,34 @@ def test_ingest_and_refresh_reruns_add_and_write_nothing(spark, data_root):
     assert run_merge_job(spark, settings).status == "READY"
     again = run_merge_job(spark, settings)
     assert again.status == "UP_TO_DATE" and not again.checkpoint_written
+
+
+def test_landing_folder_reads_whole_files_with_folder_values(spark):
+    import tempfile
+
+    from keyfold.operators import landing as landing_ops
+    from keyfold.sources.landing import read_landing_folder
+
+    root = tempfile.mkdtemp(prefix="keyfold-test-")
+    # Made-up deliveries: a multi-line array, a JSON Lines file and a truncated file.
+    files = {
+        "file_id=20240101T020000/region_code=R1/a.json": json.dumps(
+            [{"product_id": "0001", "start_date": "2024-01-01", "cogs": 12.30}, {"product_id": "0002", "cogs": 1}], indent=2
+        ).replace("12.3", "12.30"),
+        "file_id=20240101T020000/region_code=R2/b.json": '{"product_id": "0003"}\n{"product_id": "0004"}',
+        "file_id=20240102T020000/region_code=R1/c.json": '[{"product_id": "0005", "cogs": 1.5}',
+    }
+    for rel, text in files.items():
+        os.makedirs(os.path.dirname(os.path.join(root, rel)), exist_ok=True)
+        with open(os.path.join(root, rel), "w") as fh:
+            fh.write(text)
+    delivered = read_landing_folder(spark, root)
+    assert sorted((r["file_id"], r["region_code"]) for r in delivered.collect()) == [
+        ("20240101T020000", "R1"),
+        ("20240101T020000", "R2"),
+        ("20240102T020000", "R1"),
+    ]
+    parsed = landing_ops.parsed_deliveries(landing_ops.kept_deliveries(delivered))
+    records = landing_ops.landing_records(parsed)
+    assert sorted((r["product_id"], r["cogs"]) for r in records.collect()) == [("0001", "12.30"), ("0002", "1")]
+    assert parsed.where(F.col("records").isNull()).count() == 2
