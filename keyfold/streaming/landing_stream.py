@@ -104,8 +104,11 @@ def record_micro_batch(batch: DataFrame, epoch_id: int, root: str, late_after_ho
     write_epoch(
         classified.where(~F.col("duplicate")).select(*_SEEN_SCHEMA.fieldNames()), root, "seen", epoch_id
     )
-    hourly = on_time.groupBy(F.date_trunc("hour", "event_time").cast("timestamp_ntz").alias("window_start"), "region_code").agg(
-        F.count(F.lit(1)).alias("deliveries"), F.sum(F.length("content")).cast("bigint").alias("content_chars")
+    # Tumbling one-hour windows on the zone-free event time (no session time zone involved).
+    hourly = (
+        on_time.groupBy(F.window("event_time", "1 hour").alias("w"), "region_code")
+        .agg(F.count(F.lit(1)).alias("deliveries"), F.sum(F.length("content")).cast("bigint").alias("content_chars"))
+        .select(F.col("w.start").alias("window_start"), "region_code", "deliveries", "content_chars")
     )
     write_epoch(hourly, root, "hourly", epoch_id)
     dropped = marked.where(F.col("late")).select(
