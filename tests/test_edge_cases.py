@@ -1,4 +1,4 @@
-"""Edge cases of ids, keys, schemas and reads, on small histories built by each test."""
+"""Edge cases of ids, keys, schemas and reads, on small made-up histories built by each test."""
 
 from __future__ import annotations
 

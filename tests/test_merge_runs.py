@@ -1,4 +1,7 @@
-"""Merge runs on stored histories: several runs, four file formats, stops and restarts."""
+"""Merge runs on stored histories: several runs, four file formats, stops and restarts.
+
+The histories are made up for the tests, a few rows each.
+"""
 
 from __future__ import annotations
 
