@@ -81,3 +81,76 @@ def test_type2_history_matches_a_plain_replay(spark, sf001):
             expected.add((*key, i + 1, *payload, start, end, end is None, ended_by))
     got = {tuple(r) for r in scd2_cost_history(spark, sf001).collect()}
     assert got == expected
+
+
+# Random small histories, made up by hypothesis: a few keys (some with null parts),
+# batch ids with and without markers, repeated keys inside a batch, null costs.
+_ids = st.sampled_from(["T1", "T2", "T2.FULL", "T3", "T3.SNAPSHOT", "T4", "T4.full", "T5.FULL", "T6"])
+_products = st.sampled_from(["a", "b", None])
+_costs = st.one_of(st.none(), st.sampled_from([1.0, 2.0, -1.0]))
+_rows = st.lists(st.tuples(_products, st.sampled_from(["R", None]), _costs, _costs, _ids), min_size=0, max_size=14)
+
+
+def _brute_merge(rows):
+    """The merge rules, applied row by row in Python."""
+    if not rows:
+        return "EMPTY", []
+    ids = {r[4] for r in rows}
+    head = max(ids)
+    fulls = [i for i in ids if kind_of(i) == "FULL"]
+    snaps = [i for i in ids if kind_of(i) == "SNAPSHOT"]
+    lf, ls = (max(fulls) if fulls else None), (max(snaps) if snaps else None)
+    base = ls if lf is None else lf if ls is None else (lf if stamp_of(lf) > stamp_of(ls) else ls)
+    if kind_of(head) == "SNAPSHOT":
+        return "UP_TO_DATE", []
+    if kind_of(head) == "FULL":
+        return "READY", sorted((r for r in rows if r[4] == head), key=repr)
+    if base is None:
+        return "NO_BASE", []
+    best = {}
+    for r in rows:
+        if not (base <= r[4] <= head):
+            continue
+        rank = (r[4], tuple((v is not None, v if v is not None else 0) for v in (r[2], r[3])))
+        k = (r[0], r[1])
+        if k not in best or rank > best[k][0]:
+            best[k] = (rank, r)
+    return "READY", sorted((v[1] for v in best.values()), key=repr)
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(_rows)
+def test_merge_matches_the_rules_on_random_histories(spark, rows):
+    import datetime as dt
+
+    from keyfold.costs import HISTORY_SCHEMA
+
+    day = dt.date(2024, 1, 1)
+    data = [(p, day, day, c, a, 0.0, None, f, r) for p, r, c, a, f in rows]
+    history = spark.createDataFrame(data, HISTORY_SCHEMA)
+    merged, plan = merge_history(history, COST_KEY, tie_cols=COST_TIE_ORDER)
+    status, expected = _brute_merge(rows)
+    assert plan.status == status
+    got = sorted(((r["product_id"], r["region_code"], r["cogs"], r["acogs"], r["file_id"]) for r in merged.collect()), key=repr)
+    assert got == expected
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(st.tuples(_products, _costs), max_size=6),
+    st.lists(st.tuples(_products, _costs), max_size=6),
+)
+def test_upsert_replaces_whole_rows_by_key(spark, base_rows, update_rows):
+    base = spark.createDataFrame(base_rows, "key string, v double")
+    updates = spark.createDataFrame(update_rows, "key string, v double")
+    expected = {}
+    for k, v in base_rows:
+        if k not in expected or (v is not None, v or 0) > (expected[k] is not None, expected[k] or 0):
+            expected[k] = v
+    newest = {}
+    for k, v in update_rows:
+        if k not in newest or (v is not None, v or 0) > (newest[k] is not None, newest[k] or 0):
+            newest[k] = v
+    expected.update(newest)
+    got = {r["key"]: r["v"] for r in keyed.upsert(base, updates, ["key"], tie_cols=["v"]).collect()}
+    assert got == expected
