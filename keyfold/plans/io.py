@@ -62,13 +62,3 @@ def scan_with_options(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed = landing.parsed_deliveries(cost_files(spark, tables_dir))
     records = landing.landing_records(parsed)
     return records.select("path", "record_index", *landing.RECORD_FIELDS)
-
-
-def landing_files_to_folder(spark: SparkSession, files: DataFrame, folder: str) -> None:
-    """Lay delivered files out as text files of a landing folder, one per delivery.
-
-    Useful to replay a landing table through a file-based stream: each file
-    lands under ``file_id=<id>/region_code=<code>/``.
-    """
-    out = files.select("file_id", "region_code", F.col("content").alias("value"))
-    out.write.mode("errorifexists").partitionBy("file_id", "region_code").text(folder)

@@ -1,27 +1,41 @@
 """Per-epoch outputs of ``foreachBatch`` sinks, written so that a replay is harmless.
 
-Each micro-batch writes its results under ``<root>/<name>/epoch=<id>`` with
-overwrite, so a micro-batch that Spark runs again after a failure (same epoch
-id, same input) replaces its own earlier, possibly partial, output. Readers of
-the state that earlier micro-batches left behind look only at epochs below the
-current one, which were committed before it started.
+Each micro-batch writes its results to a hidden staging folder and renames it
+to ``<root>/<name>/epoch=<id>``, so an epoch's output appears whole or not at
+all. A micro-batch that Spark runs again after a failure has the same epoch id
+and the same input: outputs it already committed are kept as they are and only
+the missing ones are written, so nothing is written twice and nothing is
+deleted. Readers of the state that earlier micro-batches left behind look only
+at epochs below the current one, which were committed before it started.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyfold.sources.history import safe_read
+from keyfold.sources.workspace import path_exists, rename
 
 
 def epoch_folder(root: str, name: str, epoch_id: int) -> str:
     return f"{root.rstrip('/')}/{name}/epoch={epoch_id}"
 
 
-def write_epoch(df: DataFrame, root: str, name: str, epoch_id: int) -> None:
-    df.write.mode("overwrite").parquet(epoch_folder(root, name, epoch_id))
+def write_epoch(df: DataFrame, root: str, name: str, epoch_id: int) -> bool:
+    """Commit ``df`` as this epoch's output of ``name``; False when it was committed before."""
+    spark = df.sparkSession
+    target = epoch_folder(root, name, epoch_id)
+    if path_exists(spark, target):
+        return False
+    staging = f"{root.rstrip('/')}/{name}/_staging-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(staging)
+    if not rename(spark, staging, target):
+        raise OSError(f"could not commit epoch {epoch_id} of {name}")
+    return True
 
 
 def read_epochs(
