@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from keyfold.costs import HISTORY_PARTITIONING, HISTORY_SCHEMA
 from keyfold.operators import landing
