@@ -1,4 +1,4 @@
-"""Approximate monitoring jobs with bounded per-group state.
+"""Approximate monitoring jobs with bounded state.
 
 Each estimate comes from a mergeable sketch, so Spark aggregates it partially on
 the map side and only sketches cross the shuffle, whatever the data size.
@@ -6,6 +6,8 @@ the map side and only sketches cross the shuffle, whatever the data size.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ HLL_LG_K = 12
 QUANTILE_ACCURACY = 10_000
 # Regions at or above this share of history rows are reported.
 HEAVY_SHARE = 0.05
+# Items the frequent-items sketch tracks per task (bounds its memory).
+HEAVY_TRACKED = 10_000
 
 
 def _key_hash():
@@ -55,16 +59,22 @@ def approx_cost_quantiles_by_region(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def approx_heavy_regions(spark: SparkSession, tables_dir: str, share: float = HEAVY_SHARE) -> DataFrame:
-    """Regions holding at least ``share`` of all history rows, with their row counts.
+    """Regions holding at least ``share`` of all history rows, with their estimated row counts.
 
-    Counts are combined per region on the map side, so each task holds one
-    counter per region it sees, and the aggregate spills rather than grows
-    without bound when regions are many.
+    A frequent-items sketch (``approx_top_k``) tracks at most ``HEAVY_TRACKED``
+    items per task and merges across tasks, so memory stays bounded however
+    many distinct codes the history holds. At most 1 / (0.8 * share) regions
+    can come within 80% of the threshold, so that many top items suffice; the
+    sketch's count error (a few parts in ``HEAVY_TRACKED`` of all rows) stays
+    under 1% of any region that large.
     """
     history = cost_history(spark, tables_dir)
-    # The total is one number; as a literal it turns the threshold into a plain filter.
+    # The total is one number (from file metadata); as a literal it makes the threshold a plain filter.
     total = history.count()
-    per_region = history.groupBy("region_code").agg(F.count(F.lit(1)).alias("approx_rows"))
-    return per_region.where(F.col("approx_rows") >= F.lit(share * total)).select(
-        "region_code", F.col("approx_rows").cast("bigint")
+    k = max(1, math.ceil(1.0 / (0.8 * share)))
+    top = history.select(
+        F.expr(f"approx_top_k(region_code, {k}, {HEAVY_TRACKED})").alias("top")
+    ).select(F.explode("top").alias("t"))
+    return top.where(F.col("t.count") >= F.lit(share * total)).select(
+        F.col("t.item").alias("region_code"), F.col("t.count").cast("bigint").alias("approx_rows")
     )

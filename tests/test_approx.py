@@ -54,7 +54,7 @@ def test_quantiles_are_values_of_the_right_rank(spark, data_root, scale):
             assert min(abs(r - target) for r in ranks) <= slack, (region, name)
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.001", "odd", "sf0.1"])
 def test_heavy_regions_cover_five_percent_and_nothing_below_four(spark, data_root, scale):
     tables = os.path.join(data_root, scale)
     got = {r["region_code"]: r["approx_rows"] for r in approx.approx_heavy_regions(spark, tables).collect()}
