@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter, defaultdict
 
+import pytest
+
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -45,8 +48,10 @@ def test_merge_equals_folding_upserts_batch_by_batch(spark, sf001):
     assert Counter(map(tuple, state.collect())) == Counter(map(tuple, merged.select(*state.columns).collect()))
 
 
-def test_type2_history_matches_a_plain_replay(spark, sf001):
-    history = cost_history(spark, sf001)
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_type2_history_matches_a_plain_replay(spark, data_root, scale):
+    tables = os.path.join(data_root, scale)
+    history = cost_history(spark, tables)
     rows = history.where(~F.col("file_id").contains(".SNAPSHOT")).collect()
     fulls = sorted({r["file_id"] for r in history.select("file_id").distinct().collect() if kind_of(r["file_id"]) == "FULL"})
     best = {}
@@ -79,7 +84,7 @@ def test_type2_history_matches_a_plain_replay(spark, sf001):
             end = deleted if deleted is not None and (nxt is None or deleted < nxt) else nxt
             ended_by = None if end is None else ("full_load" if end == deleted else "change")
             expected.add((*key, i + 1, *payload, start, end, end is None, ended_by))
-    got = {tuple(r) for r in scd2_cost_history(spark, sf001).collect()}
+    got = {tuple(r) for r in scd2_cost_history(spark, tables).collect()}
     assert got == expected
 
 
