@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keyfold.costs import HISTORY_PARTITIONING, HISTORY_SCHEMA
 from keyfold.operators import landing
@@ -51,9 +52,16 @@ def partitioned_write(spark: SparkSession, tables_dir: str, mode: str = "errorif
 
 
 def safe_read(spark: SparkSession, tables_dir: str, batch_id: str = ABSENT_BATCH) -> DataFrame:
-    """One batch folder of a stored history; no rows, same schema, when the folder is missing."""
-    root = import_history(spark, tables_dir, "safe-read")
-    return safe_read_path(spark, f"{root}/file_id={batch_id}", HISTORY_SCHEMA, base_path=root)
+    """One batch of the history; no rows, same schema, when its folder is missing.
+
+    The history is the cost history table (read-only, where the batch is a
+    filter pushed into the scan) plus a live root of batch folders, where the
+    batch's folder is read safely: a missing or empty folder gives no rows.
+    """
+    live_root = f"{new_run_dir(spark, 'safe-read')}/cost_history"
+    folder = safe_read_path(spark, f"{live_root}/file_id={batch_id}", HISTORY_SCHEMA, base_path=live_root)
+    archived = cost_history(spark, tables_dir).where(F.col("file_id") == F.lit(batch_id))
+    return archived.unionByName(folder)
 
 
 def scan_with_options(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -143,3 +143,14 @@ def test_cyclic_and_dangling_pointers_end_the_trace(spark):
     chains = lineage.versions_by_key(h, COST_KEY, ("cogs",), COST_TIE_ORDER)
     ends = {r["product_id"]: (len(r["visited"]), r["end_reason"]) for r in lineage.trace(chains, F.lit("T2.SNAPSHOT"), COST_KEY).collect()}
     assert ends == {"a": (1, "not_older"), "b": (1, "missing"), "c": (1, "source")}
+
+
+def test_safe_read_of_an_existing_batch_returns_its_rows(spark, sf001):
+    from keyfold.plans.io import safe_read as safe_read_batch
+    from keyfold.plans.inputs import cost_history
+
+    history = cost_history(spark, sf001)
+    batch = history.agg(F.max("file_id")).first()[0]
+    assert safe_read_batch(spark, sf001, batch).count() == history.where(F.col("file_id") == batch).count()
+    absent = safe_read_batch(spark, sf001)
+    assert absent.count() == 0 and absent.schema == history.schema
