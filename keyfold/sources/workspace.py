@@ -45,7 +45,12 @@ def remove_owned(spark: SparkSession, path: str) -> bool:
 
 
 def hadoop_fs(spark: SparkSession, path: str):
-    """The Hadoop file system that holds ``path`` and the path object itself."""
+    """The Hadoop file system that holds ``path`` and the path object itself.
+
+    PySpark has no public API for listing, renaming or deleting files, which
+    atomic publishing needs; Hadoop's ``FileSystem``, reached through the
+    session's JVM gateway, works the same on local disks, HDFS and object stores.
+    """
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
