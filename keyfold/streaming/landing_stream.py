@@ -27,14 +27,6 @@ LATE_AFTER_HOURS = 48
 LATE_DELIVERY = "late_delivery"
 
 _MAX_SCHEMA = T.StructType([T.StructField("max_event_time", T.TimestampNTZType())])
-_SEEN_SCHEMA = T.StructType(
-    [
-        T.StructField("file_id", T.StringType()),
-        T.StructField("region_code", T.StringType()),
-        T.StructField("content_sha", T.StringType()),
-        T.StructField("content_len", T.IntegerType()),
-    ]
-)
 _ON_TIME_SCHEMA = T.StructType(
     [
         T.StructField("path", T.StringType()),
@@ -86,25 +78,21 @@ def record_micro_batch(batch: DataFrame, epoch_id: int, root: str, late_after_ho
     write_epoch(marked.agg(F.max("event_time").alias("max_event_time")), root, "maxima", epoch_id)
 
     on_time = marked.where(~F.col("late"))
-    copies = Window.partitionBy("file_id", "region_code", "content_sha", "content_len").orderBy("received_at", "path")
-    # Only earlier deliveries of this micro-batch's batch ids can be repeats; the literal id set
-    # is pushed into the scan of earlier epochs.
+    # Copies compare batch, region and content exactly; the content hash and length only
+    # narrow the comparison. Earlier kept deliveries come from earlier epochs' outputs,
+    # read for this micro-batch's batch ids only (a literal set pushed into the scan).
+    delivery = ["file_id", "region_code", "content_sha", "content_len", "content"]
+    copies = Window.partitionBy(*delivery).orderBy("received_at", "path")
     seen = (
-        read_epochs(spark, root, "seen", _SEEN_SCHEMA, before=epoch_id)
-        .where(F.col("file_id").isin(batch_ids))
-        .drop("epoch")
+        read_epochs(spark, root, "on_time", _ON_TIME_SCHEMA, before=epoch_id)
+        .where(~F.col("duplicate") & F.col("file_id").isin(batch_ids))
+        .select(*delivery)
         .distinct()
     )
     firsts = on_time.withColumn("__first", F.row_number().over(copies) == 1)
-    new_firsts = firsts.join(
-        seen.withColumn("__seen", F.lit(True)), ["file_id", "region_code", "content_sha", "content_len"], "left"
-    )
+    new_firsts = firsts.join(seen.withColumn("__seen", F.lit(True)), delivery, "left")
     classified = new_firsts.withColumn("duplicate", ~F.col("__first") | F.col("__seen").isNotNull())
     write_epoch(classified.select(*_ON_TIME_SCHEMA.fieldNames()), root, "on_time", epoch_id)
-    write_epoch(
-        classified.where(~F.col("duplicate")).select(*_SEEN_SCHEMA.fieldNames()), root, "seen", epoch_id
-    )
-    # Tumbling one-hour windows on the zone-free event time (no session time zone involved).
     hourly = (
         on_time.groupBy(F.window("event_time", "1 hour").alias("w"), "region_code")
         .agg(F.count(F.lit(1)).alias("deliveries"), F.sum(F.length("content")).cast("bigint").alias("content_chars"))
