@@ -28,8 +28,8 @@ from pyspark.sql import types as T
 from keyfold.operators import keyed
 from keyfold.operators import merge as merge_ops
 from keyfold.operators.catalog import READY, MergePlan, plan_merge
-from keyfold.sources.history import empty_like, read_history, read_history_roots, scan
-from keyfold.sources.writers import append_checkpoint, write_table
+from keyfold.sources.history import empty_like, read_history, read_history_roots, safe_read
+from keyfold.sources.writers import append_checkpoint, partition_columns, write_table
 
 # Steps of a run, in order; ``stop_after`` names one of them.
 STEPS = ("snapshot", "bad", "delta", "checkpoint")
@@ -77,7 +77,8 @@ class MergeResult:
 
 
 def _read_back(spark: SparkSession, path: str, settings: MergeSettings, schema: T.StructType, batch_id: str) -> DataFrame:
-    rows = scan(spark, path, settings.output_format, schema, settings.output_options)
+    # An output with no rows may have left no folder; it reads as no rows.
+    rows = safe_read(spark, path, schema, settings.output_format, settings.output_options)
     # Only this run's rows: in append mode the folder also holds earlier runs.
     return rows.where(F.col(settings.id_col) == F.lit(batch_id)).select(*schema.fieldNames())
 
@@ -143,6 +144,12 @@ def run_merge_job(spark: SparkSession, settings: MergeSettings, stop_after: str
         return MergeResult(plan.status, plan, nothing, nothing, nothing)
 
     def write(df: DataFrame, path: str, cap: int | None = None) -> None:
+        if settings.write_mode == "append":
+            # Each run's output is its own batch folder, published whole by one rename; a
+            # restarted run finds the folders it already published and leaves them as they are.
+            cols = (settings.id_col, *partition_columns(settings.partition_by))
+            append_checkpoint(spark, df, path, plan.snapshot_id, settings.output_format, cols, settings.output_options, cap)
+            return
         write_table(df, path, settings.output_format, settings.write_mode, settings.partition_by, settings.output_options, cap)
 
     def stop(step: str) -> None:

@@ -73,6 +73,7 @@ def append_checkpoint(
     fmt: str = "parquet",
     partition_by: Sequence[str] = ("file_id", "region_code"),
     options: Mapping[str, object] | None = None,
+    max_files_per_partition: int | None = None,
 ) -> bool:
     """Add ``rows`` to a stored history as the batch ``batch_id``, all at once.
 
@@ -92,7 +93,7 @@ def append_checkpoint(
     batch_rows = rows.withColumn(id_col, F.lit(batch_id))
     if _batch_folder(spark, root, id_col, batch_id) is not None:
         return False
-    write_table(batch_rows, staging, fmt=fmt, mode="errorifexists", partition_by=cols, options=options)
+    write_table(batch_rows, staging, fmt=fmt, mode="errorifexists", partition_by=cols, options=options, max_files_per_partition=max_files_per_partition)
     written = [p for p in list_dir(spark, staging) if p.rstrip("/").rsplit("/", 1)[-1].startswith(f"{id_col}=")]
     if not written:
         # An empty checkpoint leaves no folder: there is nothing to publish.

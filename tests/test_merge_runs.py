@@ -232,3 +232,21 @@ def test_history_without_region_in_append_mode_gets_each_checkpoint_once(spark):
     counts = {r["file_id"]: r["count"] for r in history.groupBy("file_id").count().collect()}
     assert counts["T2.SNAPSHOT"] == 2 and counts["T3.SNAPSHOT"] == 3
     assert run_merge_job(spark, s).status == UP_TO_DATE
+
+
+@pytest.mark.parametrize("stop", ["snapshot", "delta"])
+def test_append_mode_restart_publishes_each_output_once(spark, stop):
+    root = tempfile.mkdtemp(prefix="keyfold-test-")
+    s = _settings(root, "parquet", write_mode="append")
+    _append(_rows(spark, [("a", "R1", 1.0, "T1.FULL"), ("b", "R2", 2.0, "T1.FULL"), ("a", "R1", 3.0, "T2")]), s)
+    with pytest.raises(MergeStopped):
+        run_merge_job(spark, s, stop_after=stop)
+    run = run_merge_job(spark, s)
+    assert run.snapshot.count() == 2 and run.delta.count() == 2  # on a FULL base every row is new
+    _append(_rows(spark, [("c", "R1", 4.0, "T3")]), s)
+    second = run_merge_job(spark, s)
+    assert second.snapshot.count() == 3 and [r["product_id"] for r in second.delta.collect()] == ["c"]
+    everything = spark.read.parquet(s.snapshot_path)
+    assert sorted((r["file_id"], r["product_id"]) for r in everything.select("file_id", "product_id").collect()) == [
+        ("T2.SNAPSHOT", "a"), ("T2.SNAPSHOT", "b"), ("T3.SNAPSHOT", "a"), ("T3.SNAPSHOT", "b"), ("T3.SNAPSHOT", "c")
+    ]
