@@ -250,3 +250,19 @@ def test_append_mode_restart_publishes_each_output_once(spark, stop):
     assert sorted((r["file_id"], r["product_id"]) for r in everything.select("file_id", "product_id").collect()) == [
         ("T2.SNAPSHOT", "a"), ("T2.SNAPSHOT", "b"), ("T3.SNAPSHOT", "a"), ("T3.SNAPSHOT", "b"), ("T3.SNAPSHOT", "c")
     ]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_pruned_history_merges_to_the_same_snapshot(spark, data_root, scale):
+    from collections import Counter
+
+    from keyfold.operators.merge import merge_history
+    from keyfold.plans.inputs import cost_history
+    from keyfold.plans.publish import history_prune
+
+    tables = os.path.join(data_root, scale)
+    whole, _ = merge_history(cost_history(spark, tables), COST_KEY, tie_cols=COST_TIE_ORDER)
+    pruned_history = history_prune(spark, tables)
+    pruned, _ = merge_history(pruned_history, COST_KEY, tie_cols=COST_TIE_ORDER)
+    assert Counter(map(tuple, pruned.collect())) == Counter(map(tuple, whole.select(*pruned.columns).collect()))
+    assert pruned_history.count() < cost_history(spark, tables).count()
