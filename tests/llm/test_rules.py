@@ -40,7 +40,7 @@ LICENSED = [
     ("Licensed under the Apache License, Version 2.0.", ["apache-2.0"], []),
     ("This work is licensed under the GNU General Public License, version 3.", ["gpl-3.0"], [(7, "gpl")]),
     ("Released under the MIT License. All Rights\nReserved", ["mit"], [(5, "reserved")]),
-    ("Licensed under CC BY-NC 4.0 and cc-by", ["cc-by-nc-4.0", "cc-by"], [(2, "cc-by"), (7, "cc-by")]),
+    ("Licensed under CC BY-NC 4.0 and cc-by", ["cc-by-nc-4.0", "cc-by"], [(2, "cc-by"), (8, "cc-by")]),
     ("SPDX-License-Identifier: GPL-2.0-or-later", ["gpl-2.0"], []),
     ("GNU Lesser General Public License v2.1", ["lgpl-2.1"], [(2, "gpl")]),
     ("Wir fahren mit dem Zug; Apache is under fire", [], []),
