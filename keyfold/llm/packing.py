@@ -14,7 +14,8 @@ import re
 import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
-from itertools import accumulate, chain, pairwise
+from itertools import chain
+from struct import pack
 
 import numpy as np
 import pandas as pd
@@ -30,37 +31,46 @@ WORDS_HELD = 600_000
 # A length is large from this part of the capacity on; large lengths form so many groups.
 LARGE, GROUPS = 1 / 4, 12
 # A word of Latin letters and the signs after it, which the tokenizer always separates.
-PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!#$%&()*+,\-./:;=?@\[\]^_`{}~]+)?")
+PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([!#$%&()*+,\-./:;=?@\[\]^_`{}~]*)")
+# Byte-level vocabularies write printable bytes as themselves, and the others from U+0100 on.
+PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+BYTE_SIGNS = {byte: 0x100 + n for n, byte in enumerate(sorted({*range(0x100)} - PRINTABLE))}
 
 
 class WordEncoder:
-    """Token ids of texts for tokenizers that never join what blanks separate.
+    """Token ids of texts for lower-case byte-level tokenizers that never join what blanks separate.
 
-    Words recur, so the ids of each are kept as little-endian 32-bit numbers.
+    Words recur, so the ids of each are kept as little-endian 32-bit numbers. Plain words
+    need no normalising and go to the tokenizer's model directly.
     """
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.model = self.tokenizer.model
         self.known: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {"": b""}
 
-    def learn(self, words: set[str]) -> None:
-        new = list(words)
-        found = [own.ids for own in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        ends = list(accumulate(map(len, found), initial=0))
-        ids = np.fromiter(chain.from_iterable(found), dtype="<u4", count=ends[-1]).tobytes()
-        self.known.update(zip(new, (ids[4 * a : 4 * b] for a, b in pairwise(ends)), strict=True))
+    def part(self, text: str) -> bytes:
+        """Ids of lower-case Latin letters, or of signs."""
+        if (ids := self.parts.get(text)) is None:
+            spelled = text if text.isascii() else text.encode().decode("latin-1").translate(BYTE_SIGNS)
+            found = [token.id for token in self.model.tokenize(spelled)]
+            ids = self.parts[text] = pack(f"<{len(found)}I", *found)
+        return ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if len(self.known) > WORDS_HELD:
-            self.known = {}
-        known = self.known
+            self.known, self.parts = {}, {"": b""}
+        known, part, other = self.known, self.part, []
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        new = set(chain.from_iterable(split)) - known.keys()
-        plain = [found for found in map(PLAIN.fullmatch, new) if found]
-        whole, parts = [found[0] for found in plain], [(found[1].lower(), found[2] or "") for found in plain]
-        self.learn(set(chain.from_iterable(parts)) - known.keys())
-        self.learn(new.difference(whole) - known.keys())
-        known.update(zip(whole, [known[letters] + known[signs] for letters, signs in parts], strict=True))
+        for word in set(chain.from_iterable(split)).difference(known):
+            if plain := PLAIN.fullmatch(word):
+                letters, signs = plain.groups()
+                known[word] = part(letters.lower()) + part(signs)
+            else:
+                other.append(word)
+        for word, found in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False), strict=True):
+            known[word] = pack(f"<{len(found.ids)}I", *found.ids)
         return [b"".join([known[word] for word in words]) for words in split]
 
 
