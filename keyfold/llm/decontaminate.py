@@ -54,6 +54,12 @@ class Items:
         size = len(self.words)
         return np.where((a < 0) | (b < 0) | (c < 0), -1, (a * size + b) * size + c)
 
+    def known(self, triples: np.ndarray) -> np.ndarray:
+        """Where the triples are those of some item."""
+        found = np.flatnonzero(triples >= 0)
+        at = np.searchsorted(self.grams, triples[found])
+        return found[(at < len(self.grams)) & (self.grams[np.minimum(at, len(self.grams) - 1)] == triples[found])]
+
     def keep(self, seeds: np.ndarray) -> Items:
         return Items(self.ids, self.words, self.texts, self.grams[seeds], self.item[seeds], self.place[seeds])
 
@@ -73,9 +79,7 @@ def passages(items: Items, numbers: np.ndarray, reach: int) -> Iterator[np.ndarr
     """Stretches of a text's word numbers that hold a triple of some item, with ``reach`` words around."""
     if len(numbers) < GRAM or not len(items.grams):
         return
-    triples = items.triples(numbers)
-    at = np.flatnonzero(triples >= 0)
-    at = at[items.grams[np.searchsorted(items.grams, triples[at]).clip(max=len(items.grams) - 1)] == triples[at]]
+    at = items.known(items.triples(numbers))
     for part in np.split(at, np.flatnonzero(np.diff(at) > 2 * reach) + 1) if len(at) else []:
         start = max(0, part[0] - reach)
         yield start, numbers[start : part[-1] + GRAM + reach]
@@ -145,12 +149,15 @@ def find_leaks(
 
         def occurring(batches, shared=shared):
             for batch in batches:
-                for words in batch["words"]:
-                    own = np.unique(shared.value.triples(words))
-                    yield pd.DataFrame({"gram": own[np.isin(own, shared.value.grams)]})
+                for at in range(0, len(batch), 200):
+                    # A word that no item has parts the passages.
+                    words = np.concatenate([np.append(own, -1) for own in batch["words"][at : at + 200]])
+                    grams = shared.value.triples(words)
+                    known = shared.value.known(grams)
+                    yield pd.DataFrame({"gram": grams[known]}).value_counts().reset_index(name="seen")
 
-        counts = parts.mapInPandas(occurring, "gram long").groupBy("gram").count().toPandas()
-        seeds = spark.sparkContext.broadcast(rare_seeds(items, dict(zip(counts["gram"], counts["count"], strict=True))))
+        counts = parts.mapInPandas(occurring, "gram long, seen long").groupBy("gram").agg(F.sum("seen").alias("seen")).toPandas()
+        seeds = spark.sparkContext.broadcast(rare_seeds(items, dict(zip(counts["gram"], counts["seen"], strict=True))))
 
         def search(batches, seeds=seeds):
             for batch in batches:
@@ -168,7 +175,7 @@ def find_leaks(
 
 
 def rare_seeds(items: Items, counts: dict[int, int]) -> Items:
-    """Of each few triples in a row of an item, the one that fewest passages have."""
+    """Of each few triples in a row of an item, the one that occurs least."""
     order = np.lexsort((items.place, items.item))
     seen = np.array([counts.get(gram, 0) for gram in items.grams[order].tolist()], dtype=np.int64)
     chosen = np.zeros(len(order), bool)
