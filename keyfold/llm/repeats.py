@@ -25,6 +25,8 @@ from keyfold.llm.staging import NO_ID, given_id, held_id, task_count
 BLOCK, BUCKET = 2 << 20, 16 << 20
 SHORT = 20
 SLICE = 1 << 16
+# Parts of eight bytes that strings are first sorted by.
+FIRST_PARTS = 2
 CODES = np.random.default_rng(5).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 BASE = 0x9E3779B97F4A7C15
 
@@ -54,28 +56,50 @@ def keys_of(data: np.ndarray, length: int) -> np.ndarray:
     return out
 
 
+def suffix_order(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Order of strings given by their parts, and where in it a new string begins.
+
+    Most strings here are repeated ones, which are in order once the first parts are. Only
+    groups in which later parts differ are sorted by all parts.
+    """
+    order = np.lexsort(parts[FIRST_PARTS - 1 :: -1])
+
+    def differs(some: list[np.ndarray]) -> np.ndarray:
+        new = np.zeros(len(order), bool)
+        for part in some:
+            own = part[order]
+            new[1:] |= own[1:] != own[:-1]
+        return new
+
+    new, later = differs(parts[:FIRST_PARTS]), differs(parts[FIRST_PARTS:])
+    group = np.cumsum(new)
+    mixed = np.zeros(group[-1] + 1, bool)
+    mixed[group[later & ~new]] = True
+    at = np.flatnonzero(mixed[group])
+    order[at] = order[at][np.lexsort([part[order[at]] for part in parts[:FIRST_PARTS - 1 : -1]] + [group[at]])]
+    return order, new | differs(parts[FIRST_PARTS:])
+
+
 def repeats_earlier(data: np.ndarray, starts: np.ndarray, docs: np.ndarray, length: int) -> np.ndarray:
     """For each start: whether its ``length`` bytes also start in a smaller document of the list.
 
-    Suffixes are ordered by their first ``length`` bytes, then by document. So those that
-    agree form a run, in which the previous smaller document is at the head, and the next
-    smaller one always agrees in less.
+    In suffix order, those that agree in ``length`` bytes form a run. The longest match
+    with a smaller document is the nearest such suffix before or after, and reaches
+    ``length`` just if the run has a smaller document.
     """
     if not len(starts):
         return np.zeros(0, bool)
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    eights = np.lib.stride_tricks.sliding_window_view(padded, 8)
+    eights = np.ndarray(len(data) + 1, ">u8", padded, strides=(1,))  # eight bytes from every place
     parts = []
     for at in range(0, length, 8):
-        part = eights[starts + at].view(">u8")[:, 0].astype(np.uint64)
+        part = eights[starts + at].astype(np.uint64)
         parts.append(part >> np.uint64(8 * max(0, at + 8 - length)))
-    order = np.lexsort((docs, *parts[::-1]))
-    differs = np.zeros(len(order), bool)
-    for part in parts:
-        differs[1:] |= np.diff(part[order]) != 0
-    head = np.maximum.accumulate(np.where(differs, np.arange(len(order)), 0))
+    order, new = suffix_order(parts)
+    heads = np.flatnonzero(new | (np.arange(len(new)) == 0))
+    smallest = np.minimum.reduceat(docs[order], heads)
     found = np.empty(len(order), bool)
-    found[order] = docs[order] > docs[order][head]
+    found[order] = docs[order] > np.repeat(smallest, np.diff(np.append(heads, len(order))))
     return found
 
 
