@@ -30,6 +30,8 @@ KINDS = {
     rf"|{OUTSIDE}[A-Z]{{2}}\d{{2}}(?: ?\d{{4}}){{3,7}}(?: ?\d{{1,3}})?(?![\p{{L}}\p{{N}}])",
 }
 ANY = "|".join(KINDS.values())
+# What every kind needs, and most texts lack.
+HINT = rf"[0-9@]|AKIA|gh[pousr]_|sk-|(?:{'|'.join(MEN + WOMEN)})\.? \p{{Lu}}"
 
 # Syllables and endings that made-up names are composed of, by script.
 LATIN = ["ba", "de", "fi", "go", "lu", "ma", "ne", "ri", "so", "tu", "va", "be", "di", "ka", "lo", "mi"]
@@ -150,7 +152,7 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
     (one named n_replaced is replaced).
     """
     text = F.col(text_col)
-    has_any = F.coalesce(text.rlike(ANY), F.lit(False))
+    has_any = F.coalesce(text.rlike(HINT) & text.rlike(ANY), F.lit(False))
     matches = F.regexp_extract_all(text, F.lit(ANY), F.lit(0))
     # Texts are told apart by a hash: ids may be null or repeat. Two texts of one hash only share a map.
     found = docs.where(has_any).select(F.xxhash64(text).alias("of_text"), F.explode(F.array_distinct(matches)).alias("match"))
