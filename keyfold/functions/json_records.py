@@ -47,12 +47,18 @@ def _field(value) -> tuple[str | None, str]:
     return json.dumps(value, ensure_ascii=False), ARRAY
 
 
+def _no_constant(name: str):
+    raise ValueError(f"{name} is not JSON")
+
+
 def _parse_document(doc: str | None, fields: Sequence[str]):
     if doc is None:
         return None
     try:
-        value = json.loads(doc, parse_float=_Literal, parse_int=_Literal, parse_constant=_Literal)
-    except ValueError:
+        value = json.loads(doc, parse_float=_Literal, parse_int=_Literal, parse_constant=_no_constant)
+        # Half of a surrogate pair is valid as an escape, but no text can hold it.
+        json.dumps(value, ensure_ascii=False).encode()
+    except (ValueError, RecursionError):
         return None
     if not isinstance(value, list) or not all(isinstance(e, dict) for e in value):
         return None

@@ -18,7 +18,7 @@ from keyfold.plans.merge import snapshot
 # HLL sketch size (2^12 buckets): about 1.6% relative standard error, and exact
 # while a batch holds few distinct keys, because the sketch keeps a plain list
 # of hashed keys until it fills.
-HLL_LG_K = 12
+HLL_LG_K = 14
 # Relative accuracy of the quantile sketch: 1 / QUANTILE_ACCURACY of the count.
 QUANTILE_ACCURACY = 10_000
 # Regions at or above this share of history rows are reported.

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from keyfold.costs import HISTORY_PARTITIONING
 from keyfold.functions.batch_ids import stamp_time
@@ -13,11 +14,13 @@ from keyfold.operators import landing
 from keyfold.plans.inputs import cost_files
 from keyfold.sources.workspace import new_run_dir
 from keyfold.sources.history import scan
-from keyfold.sources.writers import append_new_partitions, write_table
+from keyfold.sources.writers import append_once, finish_appends, recorded_deliveries, write_table
 
 # A delivery counts as late when it arrives more than a day after its batch stamp.
 LATE_AFTER_SECONDS = 86400
 
+DELIVERY_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in ("file_id", "region_code", "content_sha")])
+
 DUPLICATE_DELIVERIES_SQL = """
 SELECT file_id, region_code, count(*) AS deliveries,
        arg_min(path, (received_at, path)) AS first_path,
@@ -42,24 +45,30 @@ FROM d GROUP BY file_id
 class IngestResult:
     records: DataFrame
     quarantine: DataFrame
-    added_folders: list[str]
+    added_files: list[str]
 
 
 def ingest_landing(spark: SparkSession, files: DataFrame, history_path: str, run_root: str) -> IngestResult:
     """Parse, validate and append landing files to a stored history; quarantine the rest.
 
     The strict parse runs once: its output is written to the run folder and both
-    the accepted records and the quarantine are read from there.
+    the accepted records and the quarantine are read from there. The history records
+    which deliveries it has, by batch, region and a hash of the text; only others are
+    appended, also to batches and regions that it already holds.
     """
+    finish_appends(spark, history_path)
     kept = landing.kept_deliveries(files)
     parsed_path = f"{run_root}/parsed"
-    write_table(landing.parsed_deliveries(kept).drop("content"), parsed_path, "parquet", "errorifexists")
+    write_table(landing.parsed_deliveries(kept).withColumn("content_sha", F.sha2("content", 256)).drop("content"), parsed_path, "parquet", "errorifexists")
     parsed = scan(spark, parsed_path, "parquet")
     records = landing.landing_records(parsed)
     valid = landing.typed_records(records)
     quarantine_path = f"{run_root}/quarantine"
     write_table(landing.quarantine(files, parsed, parsed, records), quarantine_path, "parquet", "errorifexists")
-    added = append_new_partitions(spark, landing.as_history_rows(valid), history_path, HISTORY_PARTITIONING)
+    delivery = parsed.select("path", "file_id", "region_code", "content_sha")
+    new = delivery.join(recorded_deliveries(spark, history_path, DELIVERY_SCHEMA), DELIVERY_SCHEMA.names, "left_anti")
+    rows = landing.as_history_rows(valid.join(new.select("path"), "path", "left_semi"))
+    added = append_once(spark, rows, new.select(*DELIVERY_SCHEMA.names), history_path, HISTORY_PARTITIONING)
     return IngestResult(valid, scan(spark, quarantine_path, "parquet"), added)
 
 

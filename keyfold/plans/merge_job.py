@@ -145,10 +145,10 @@ def run_merge_job(spark: SparkSession, settings: MergeSettings, stop_after: str
 
     def write(df: DataFrame, path: str, cap: int | None = None) -> None:
         if settings.write_mode == "append":
-            # Each run's output is its own batch folder, published whole by one rename; a
-            # restarted run finds the folders it already published and leaves them as they are.
+            # Each run's output is its own batch folder, published whole by one rename. One that a
+            # stopped run left is replaced: more batches may have arrived since.
             cols = (settings.id_col, *partition_columns(settings.partition_by))
-            append_checkpoint(spark, df, path, plan.snapshot_id, settings.output_format, cols, settings.output_options, cap)
+            append_checkpoint(spark, df, path, plan.snapshot_id, settings.output_format, cols, settings.output_options, cap, replace=True)
             return
         write_table(df, path, settings.output_format, settings.write_mode, settings.partition_by, settings.output_options, cap)
 

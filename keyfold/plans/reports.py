@@ -130,8 +130,8 @@ def region_ancestors(spark: SparkSession, regions: DataFrame) -> DataFrame:
     """
     regions.select("region_code", "parent_code").createOrReplaceTempView("keyfold_region_edges")
     return spark.sql(
-        """
-        WITH RECURSIVE up(region_code, ancestor, depth) AS (
+        f"""
+        WITH RECURSIVE up(region_code, ancestor, depth) MAX RECURSION LEVEL {regions.count() + 2} AS (
           SELECT region_code, region_code, 0 FROM keyfold_region_edges
           UNION ALL
           SELECT up.region_code, p.parent_code, up.depth + 1

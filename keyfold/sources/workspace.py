@@ -35,10 +35,17 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return path
 
 
+def new_hidden_dir(root: str, label: str) -> str:
+    """A fresh folder inside ``root`` that readers skip."""
+    path = f"{root}/_{label}-{uuid.uuid4().hex}"
+    _OWNED.add(path)
+    return path
+
+
 def remove_owned(spark: SparkSession, path: str) -> bool:
-    """Delete ``path`` recursively, but only inside a run folder this process created."""
+    """Delete ``path`` recursively, but only a folder, or inside one, that this process created."""
     norm = path.rstrip("/")
-    if not any(norm.startswith(root + "/") for root in _OWNED):
+    if not any(norm == root or norm.startswith(root + "/") for root in _OWNED):
         raise PermissionError(f"refusing to delete {path}: not created by this run")
     fs, jpath = hadoop_fs(spark, norm)
     return bool(fs.delete(jpath, True))

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from keyfold.sources.workspace import list_dir, path_exists, rename
+from keyfold.sources.workspace import list_dir, new_hidden_dir, path_exists, remove_owned, rename
 
 
 def partition_columns(partition_by: str | Sequence[str] | None) -> list[str]:
@@ -74,6 +74,7 @@ def append_checkpoint(
     partition_by: Sequence[str] = ("file_id", "region_code"),
     options: Mapping[str, object] | None = None,
     max_files_per_partition: int | None = None,
+    replace: bool = False,
 ) -> bool:
     """Add ``rows`` to a stored history as the batch ``batch_id``, all at once.
 
@@ -81,30 +82,34 @@ def append_checkpoint(
     skips names starting with ``_``) and the finished batch folder is then
     renamed into place, so readers see the whole checkpoint or none of it. If
     the batch folder already exists nothing is written and False is returned:
-    appending the same checkpoint twice is a no-op. The first partition column
-    must be the batch id, so that one folder holds the whole batch.
+    appending the same checkpoint twice is a no-op. With ``replace`` an existing
+    folder is set aside under a hidden name instead, and the new one takes its place.
+    The first partition column must be the batch id, so that one folder holds the
+    whole batch.
     """
     cols = list(partition_by)
     if not cols:
         raise ValueError("a checkpoint needs the history's partition columns, batch id first")
     id_col = cols[0]
     root = history_path.rstrip("/")
-    staging = f"{root}/_staging-{uuid.uuid4().hex}"
     batch_rows = rows.withColumn(id_col, F.lit(batch_id))
-    if _batch_folder(spark, root, id_col, batch_id) is not None:
+    old = _batch_folder(spark, root, id_col, batch_id)
+    if old is not None and not replace:
         return False
+    staging = new_hidden_dir(root, "staging")
     write_table(batch_rows, staging, fmt=fmt, mode="errorifexists", partition_by=cols, options=options, max_files_per_partition=max_files_per_partition)
     written = [p for p in list_dir(spark, staging) if p.rstrip("/").rsplit("/", 1)[-1].startswith(f"{id_col}=")]
-    if not written:
-        # An empty checkpoint leaves no folder: there is nothing to publish.
-        return False
-    folder = written[0].rstrip("/").rsplit("/", 1)[-1]
-    target = f"{root}/{folder}"
-    if path_exists(spark, target):
-        return False
-    if not rename(spark, written[0], target):
-        raise OSError(f"could not move checkpoint {batch_id} into {root}")
-    return True
+    if old is not None and not rename(spark, old, new_hidden_dir(root, "replaced")):
+        raise OSError(f"could not set the earlier {batch_id} aside in {root}")
+    if written:
+        target = f"{root}/{written[0].rstrip('/').rsplit('/', 1)[-1]}"
+        if path_exists(spark, target):
+            return False
+        if not rename(spark, written[0], target):
+            raise OSError(f"could not move checkpoint {batch_id} into {root}")
+    # An empty checkpoint leaves no folder: there is nothing to publish.
+    remove_owned(spark, staging)
+    return bool(written)
 
 
 def _batch_folder(spark: SparkSession, root: str, id_col: str, batch_id: str) -> str | None:
@@ -115,51 +120,58 @@ def _batch_folder(spark: SparkSession, root: str, id_col: str, batch_id: str) ->
     return None
 
 
-def append_new_partitions(
+def append_once(
     spark: SparkSession,
     rows: DataFrame,
+    deliveries: DataFrame,
     table_path: str,
     partition_by: Sequence[str],
     fmt: str = "parquet",
     options: Mapping[str, object] | None = None,
 ) -> list[str]:
-    """Append ``rows`` to a partitioned table, skipping partitions that already exist.
-
-    Rows are staged in a hidden folder; each staged folder whose counterpart in
-    the table does not exist yet is renamed into place whole (a new batch moves
-    in one rename), otherwise its sub-folders are placed the same way, down to
-    the leaves (``a=../b=..``). A leaf that already exists is left alone, which
-    makes a rerun of the same append add nothing twice and a rerun after a
-    partial append complete the rest. Returns the folders that were added.
+    """Add ``rows`` to a partitioned table and ``deliveries``, which they came from, to its record.
+
+    Both are staged in a hidden folder, which one rename then commits. From there on the
+    append will be completed: every staged file is moved into its partition folder, and
+    what a stopped run has left to move, ``finish_appends`` moves later. So new files join
+    existing folders, and nothing is added twice. Returns the files added.
     """
-    cols = list(partition_by)
     root = table_path.rstrip("/")
-    staging = f"{root}/_staging-{uuid.uuid4().hex}"
-    write_table(rows, staging, fmt=fmt, mode="errorifexists", partition_by=cols, options=options)
-    added: list[str] = []
-
-    def place(folder: str, depth: int) -> None:
-        relative = folder.rstrip("/")[len(_qualified_prefix(folder, staging)) :].lstrip("/")
-        target = f"{root}/{relative}"
-        if not path_exists(spark, target):
-            # A folder that is new as a whole moves in one rename.
-            if not rename(spark, folder, target):
-                raise OSError(f"could not move {relative} into {root}")
-            added.append(target)
-            return
-        if depth == len(cols):
-            return
-        for child in list_dir(spark, folder):
-            if "=" in child.rstrip("/").rsplit("/", 1)[-1]:
-                place(child, depth + 1)
-
-    for top in list_dir(spark, staging):
-        if "=" in top.rstrip("/").rsplit("/", 1)[-1]:
-            place(top, 1)
-    return added
-
-
-def _qualified_prefix(listed: str, staging: str) -> str:
-    """The staging root as it appears in listed paths (which may carry a scheme)."""
-    marker = staging.rsplit("/", 1)[-1]
-    return listed[: listed.index(marker) + len(marker)]
+    staging = new_hidden_dir(root, "staging")
+    write_table(rows, f"{staging}/rows", fmt=fmt, mode="errorifexists", partition_by=partition_by, options=options)
+    deliveries.write.parquet(f"{staging}/deliveries")
+    if not rename(spark, staging, staging.replace("_staging-", "_commit-")):
+        raise OSError(f"could not commit an append to {root}")
+    return finish_appends(spark, root)
+
+
+def finish_appends(spark: SparkSession, table_path: str) -> list[str]:
+    """Move the files of committed appends into the table; returns those moved."""
+    root, moved = table_path.rstrip("/"), []
+
+    def place(source: str, target: str) -> None:
+        for child in list_dir(spark, source):
+            name = child.rstrip("/").rsplit("/", 1)[-1]
+            if "=" in name:
+                place(child, f"{target}/{name}")
+            elif not name.startswith(("_", ".")):
+                if not rename(spark, child, f"{target}/{name}"):
+                    raise OSError(f"could not move {name} into {target}")
+                moved.append(f"{target}/{name}")
+
+    for folder in list_dir(spark, root):
+        name = folder.rstrip("/").rsplit("/", 1)[-1]
+        if name.startswith("_commit-"):
+            place(f"{folder}/rows", root)
+            # The record keeps the commit's deliveries; its name says that nothing is left to move.
+            if not rename(spark, folder, f"{root}/_done-{name.removeprefix('_commit-')}"):
+                raise OSError(f"could not close {name}")
+    return moved
+
+
+def recorded_deliveries(spark: SparkSession, table_path: str, schema: T.StructType) -> DataFrame:
+    """What ``append_once`` has recorded for the table so far."""
+    folders = [f for f in list_dir(spark, table_path.rstrip("/")) if f.rstrip("/").rsplit("/", 1)[-1].startswith("_done-")]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{folder}/deliveries" for folder in folders])

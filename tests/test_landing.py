@@ -6,13 +6,16 @@ import datetime as dt
 import json
 import os
 import re
+import tempfile
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from keyfold.costs import HISTORY_SCHEMA, LANDING_SCHEMA
 from keyfold.plans import landing, publish
 from keyfold.plans.merge import STAMP_PROVENANCE_SQL
+from keyfold.sources.history import read_history
 from tests.oracle import assert_same_rows, duck, rows_of
 
 FIELDS = ("product_id", "start_date", "end_date", "cogs", "acogs", "ocogs")
@@ -23,9 +26,13 @@ class Num(str):
     pass
 
 
+def _reject(name):
+    raise ValueError(name)
+
+
 def _parse(content):
     try:
-        doc = json.loads(content, parse_float=Num, parse_int=Num, parse_constant=Num)
+        doc = json.loads(content, parse_float=Num, parse_int=Num, parse_constant=_reject)
     except ValueError:
         return None
     if not isinstance(doc, list) or not all(isinstance(e, dict) for e in doc):
@@ -143,10 +150,10 @@ def test_ingest_and_refresh_reruns_add_and_write_nothing(spark, data_root):
     settings = publish.live_history(spark, tables, "rerun-test")
     run_root = settings.history_path.rsplit("/", 1)[0]
     first = landing.ingest_landing(spark, cost_files(spark, tables), settings.history_path, f"{run_root}/first")
-    assert first.added_folders
+    assert first.added_files
     rows_after_first = read_settings_history(spark, settings).count()
     second = landing.ingest_landing(spark, cost_files(spark, tables), settings.history_path, f"{run_root}/second")
-    assert second.added_folders == []
+    assert second.added_files == []
     assert read_settings_history(spark, settings).count() == rows_after_first
     assert run_merge_job(spark, settings).status == "READY"
     again = run_merge_job(spark, settings)
@@ -154,8 +161,6 @@ def test_ingest_and_refresh_reruns_add_and_write_nothing(spark, data_root):
 
 
 def test_landing_folder_reads_whole_files_with_folder_values(spark):
-    import tempfile
-
     from keyfold.operators import landing as landing_ops
     from keyfold.sources.landing import read_landing_folder
 
@@ -182,3 +187,31 @@ def test_landing_folder_reads_whole_files_with_folder_values(spark):
     records = landing_ops.landing_records(parsed)
     assert sorted((r["product_id"], r["cogs"]) for r in records.collect()) == [("0001", "12.30"), ("0002", "1")]
     assert parsed.where(F.col("records").isNull()).count() == 2
+
+
+def _delivered(spark, files):
+    """Made-up deliveries from (path, batch, region, hour of arrival, content)."""
+    rows = [(p, f, r, dt.datetime(2024, 1, 1, hour), text) for p, f, r, hour, text in files]
+    return spark.createDataFrame(rows, LANDING_SCHEMA)
+
+
+def test_a_later_file_of_the_same_batch_and_region_reaches_the_history(spark):
+    root = tempfile.mkdtemp(prefix="keyfold-test-")
+    first = ("a", "20240101T010000", "R1", 1, '[{"product_id": "1", "cogs": 1}]')
+    second = ("b", "20240101T010000", "R1", 5, '[{"product_id": "2", "cogs": 2}]')
+    copy = ("c", "20240101T010000", "R1", 6, first[4])
+    for run, files in enumerate([[first], [first, second], [second, copy]]):
+        landing.ingest_landing(spark, _delivered(spark, files), f"{root}/history", f"{root}/run{run}")
+    history = read_history(spark, f"{root}/history", "parquet", HISTORY_SCHEMA)
+    assert sorted(r["product_id"] for r in history.collect()) == ["1", "2"]
+
+
+def test_texts_that_are_not_json_are_quarantined_beside_good_files(spark):
+    root = tempfile.mkdtemp(prefix="keyfold-test-")
+    # Deliberately corrupted files, made up for the test.
+    bad = ['[{"cogs": NaN}]', '[{"cogs": -Infinity}]', "[" * 200_000, '[{"product_id": "\\ud83d"}]']
+    files = [(f"bad{k}", "20240101T010000", "R1", 1, text) for k, text in enumerate(bad)]
+    files.append(("good", "20240101T010000", "R1", 1, '[{"product_id": "\\ud83d\\ude00"}]'))
+    found = landing.ingest_landing(spark, _delivered(spark, files), f"{root}/history", f"{root}/run")
+    assert [r["product_id"] for r in found.records.collect()] == ["\U0001f600"]
+    assert sorted((r["path"], r["reason"]) for r in found.quarantine.collect()) == [(f"bad{k}", "malformed_file") for k in range(4)]

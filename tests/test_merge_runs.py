@@ -266,3 +266,16 @@ def test_pruned_history_merges_to_the_same_snapshot(spark, data_root, scale):
     pruned, _ = merge_history(pruned_history, COST_KEY, tie_cols=COST_TIE_ORDER)
     assert Counter(map(tuple, pruned.collect())) == Counter(map(tuple, whole.select(*pruned.columns).collect()))
     assert pruned_history.count() < cost_history(spark, tables).count()
+
+
+def test_append_mode_restart_takes_up_batches_that_arrived_meanwhile(spark):
+    root = tempfile.mkdtemp(prefix="keyfold-test-")
+    settings = _settings(root, "parquet", write_mode="append")
+    _append(_rows(spark, [("p1", "R", 1.0, "20240101T000000.FULL"), ("p1", "R", 3.0, "20240103T000000")]), settings)
+    with pytest.raises(MergeStopped):
+        run_merge_job(spark, settings, stop_after="delta")
+    _append(_rows(spark, [("p2", "R", 2.0, "20240102T000000")]), settings)
+    result = run_merge_job(spark, settings)
+    assert sorted((r["product_id"], r["cogs"]) for r in result.snapshot.collect()) == [("p1", 3.0), ("p2", 2.0)]
+    checkpoint = read_settings_history(spark, settings).where(F.col("file_id") == result.plan.snapshot_id)
+    assert sorted(r["product_id"] for r in checkpoint.collect()) == ["p1", "p2"]

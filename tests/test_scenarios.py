@@ -1,110 +1,59 @@
-"""The merge rules on a small hand-made cost history, in four arrangements of batch ids.
-
-The thirteen rows are made up for the test: the same costs filed under different
-batch ids give a DELTA head on a FULL base (A), a FULL head (B), a SNAPSHOT
-head (C) and a DELTA head on a SNAPSHOT base (D).
-"""
+"""The merge rules on four small histories of made-up costs, one per kind of head and base."""
 
 from __future__ import annotations
 
 import datetime as dt
 
 import pytest
-from pyspark.sql import types as T_
 
 from keyfold.costs import COST_KEY, COST_TIE_ORDER, HISTORY_SCHEMA
-from keyfold.operators.catalog import READY, UP_TO_DATE, plan_merge
+from keyfold.operators.catalog import READY, UP_TO_DATE
 from keyfold.operators.merge import extract_delta, merge_history
 
-DAY = dt.date(2018, 7, 30)
-
-
-def _d(offset: int) -> dt.date:
-    return DAY + dt.timedelta(days=offset)
-
+SPRING = (dt.date(2024, 3, 1), dt.date(2024, 5, 31))
+MON, TUE, WED, THU = (f"202403{day}T060000" for day in (11, 12, 13, 14))
 
-# (row, product, region, start, end, cogs, acogs, ocogs)
-ROWS = [
-    ("r1", "1", "AB98ABCD", _d(-5), _d(5), 75.67, 76.67, 76.67),
-    ("r2", "1", "AB98ABCD", _d(-5), _d(5), 72.67, 76.67, 76.67),
-    ("r3", "1", "AB98ABCD", _d(-3), _d(2), 72.67, 76.67, 76.67),
-    ("r4", "12", "AB98ABCD", _d(-3), _d(2), 72.67, 76.67, 76.67),
-    ("r5", "14", "AB98ABCD", _d(-3), _d(2), 72.67, 76.67, 76.67),
-    ("r6", "2", "BC99BCDF", dt.date(2018, 10, 9), dt.date(2018, 10, 19), 23.67, 46.67, 36.67),
-    ("r7", "3", "CD00CDE", _d(-2), _d(200), 723.67, 6.67, 96.67),
-    ("r8", "3", "CD00CDE", _d(-2), _d(200), 71.67, 6.67, 96.67),
-    ("r9", "8", "CD00CDE", _d(-2), _d(200), 70.67, 6.67, 96.67),
-    ("r10", "3", "CD00CDE", _d(-2), _d(200), 77.67, 6.67, 96.67),
-    ("r11", "3", "CD00CDE", _d(-2), _d(200), 56.67, 60.67, 96.67),
-    ("r12", "4", "DE01DEF", dt.date(2018, 5, 5), dt.date(2018, 5, 8), 23.67, 6.67, 56.67),
-    ("r13", "4", "DE01DEF", dt.date(2018, 5, 5), dt.date(2018, 5, 8), 23.67, 6.67, 56.67),
-]
-
-T = "2018{}T121212"
-IDS = {
-    # row: (A, B, C, D)
-    "r1": ("0726", "0726", "0726", "0726"),
-    "r2": ("0727", "0727.FULL", "0729.SNAPSHOT", "0727"),
-    "r3": ("0727", "0727.FULL", "0729.SNAPSHOT", "0727"),
-    "r4": ("0727", "0727.FULL", "0727.FULL", "0727"),
-    "r5": ("0727", "0727.FULL", "0727.SNAPSHOT", "0727"),
-    "r6": ("0726", "0726", "0726", "0726"),
-    "r7": ("0726", "0726", "0726", "0726"),
-    "r8": ("0725.FULL", "0725.FULL", "0725.FULL", "0725.SNAPSHOT"),
-    "r9": ("0725.FULL", "0725.FULL", "0725.FULL", "0725.SNAPSHOT"),
-    "r10": ("0720.FULL", "0720.FULL", "0720.FULL", "0720.FULL"),
-    "r11": ("0720", "0720", "0720", "0720"),
-    "r12": ("0726", "0726", "0726", "0726"),
-    "r13": ("0706", "0706", "0706", "0706"),
+# Each history lists (product, cost, batch). What a merge keeps follows from the rules:
+# nothing from before the base, the newest row of a product, and of a FULL head every row.
+HISTORIES = {
+    "delta_on_full": [
+        ("nut", 4.1, MON), ("rivet", 1.2, MON),
+        ("nut", 4.2, f"{TUE}.FULL"), ("bolt", 7.5, f"{TUE}.FULL"),
+        ("gear", 30.0, WED), ("nut", 4.3, WED), ("nut", 4.4, THU),
+    ],
+    "full_head": [
+        ("gear", 30.0, f"{MON}.FULL"), ("bolt", 7.5, TUE),
+        ("nut", 4.2, f"{WED}.FULL"), ("nut", 4.6, f"{WED}.FULL"), ("cog", 12.0, f"{WED}.FULL"),
+    ],
+    "delta_on_snapshot": [
+        ("rivet", 1.2, f"{MON}.FULL"), ("bolt", 7.5, f"{TUE}.SNAPSHOT"), ("nut", 4.2, f"{TUE}.SNAPSHOT"),
+        ("bolt", 7.9, WED), ("gear", 31.0, THU),
+    ],
+    "snapshot_head": [("nut", 4.2, f"{MON}.FULL"), ("nut", 4.3, TUE), ("nut", 4.3, f"{TUE}.SNAPSHOT")],
+}
+MERGED = {
+    "delta_on_full": (f"{THU}.SNAPSHOT", {("nut", 4.4), ("bolt", 7.5), ("gear", 30.0)}, {("nut", 4.4), ("bolt", 7.5), ("gear", 30.0)}),
+    "full_head": (f"{WED}.SNAPSHOT", {("nut", 4.2), ("nut", 4.6), ("cog", 12.0)}, {("nut", 4.2), ("nut", 4.6), ("cog", 12.0)}),
+    "delta_on_snapshot": (f"{THU}.SNAPSHOT", {("bolt", 7.9), ("nut", 4.2), ("gear", 31.0)}, {("bolt", 7.9), ("gear", 31.0)}),
 }
-PARENTS_C = {"r1": "", "r2": T.format("0726"), "r3": T.format("0726"), "r5": T.format("0726")}
-
-
-def _batch(short: str) -> str:
-    stamp, _, marker = short.partition(".")
-    return T.format(stamp) + (f".{marker}" if marker else "")
-
-
-def history(spark, scenario: int):
-    data = []
-    for name, pid, region, start, end, cogs, acogs, ocogs in ROWS:
-        parent = PARENTS_C.get(name) if scenario == 2 else None
-        data.append((pid, start, end, cogs, acogs, ocogs, parent, _batch(IDS[name][scenario]), region, name))
-    schema = T_.StructType([*HISTORY_SCHEMA.fields, T_.StructField("row", T_.StringType())])
-    return spark.createDataFrame(data, schema)
 
 
-def _names(df) -> set[str]:
-    return {r["row"] for r in df.select("row").collect()}
+def merged(spark, name):
+    rows = [(product, *SPRING, cost, cost / 2, None, None, batch, "north") for product, cost, batch in HISTORIES[name]]
+    return merge_history(spark.createDataFrame(rows, HISTORY_SCHEMA), COST_KEY, tie_cols=COST_TIE_ORDER)
 
 
-TIES = (*COST_TIE_ORDER, "row")
+def costs(df):
+    return {(row["product_id"], row["cogs"]) for row in df.collect()}
 
 
-@pytest.mark.parametrize(
-    "scenario,snapshot_rows,delta_rows",
-    [
-        (0, {"r2", "r3", "r4", "r5", "r6", "r7", "r9", "r12"}, {"r2", "r3", "r4", "r5", "r6", "r7", "r9", "r12"}),
-        (1, {"r2", "r3", "r4", "r5"}, {"r2", "r3", "r4", "r5"}),
-        (3, {"r2", "r3", "r4", "r5", "r6", "r7", "r9", "r12"}, {"r2", "r3", "r4", "r5", "r6", "r7", "r12"}),
-    ],
-    ids=["delta_on_full", "full_head", "delta_on_snapshot"],
-)
-def test_ready_scenarios(spark, scenario, snapshot_rows, delta_rows):
-    rows, plan = merge_history(history(spark, scenario), COST_KEY, tie_cols=TIES)
+@pytest.mark.parametrize("name", list(MERGED))
+def test_a_merge_keeps_what_the_rules_say(spark, name):
+    rows, plan = merged(spark, name)
+    assert (plan.snapshot_id, costs(rows), costs(extract_delta(rows))) == MERGED[name]
     assert plan.status == READY
-    assert plan.snapshot_id == "20180727T121212.SNAPSHOT"
-    assert _names(rows) == snapshot_rows
-    assert _names(extract_delta(rows)) == delta_rows
-
-
-def test_snapshot_head_is_up_to_date_and_writes_nothing(spark):
-    rows, plan = merge_history(history(spark, 2), COST_KEY, tie_cols=TIES)
-    assert plan.status == UP_TO_DATE
-    assert plan.snapshot_id is None
-    assert rows.count() == 0
 
 
-def test_base_prefers_newer_stamp_and_snapshot_on_ties(spark):
-    assert plan_merge(history(spark, 3)).base == "20180725T121212.SNAPSHOT"
-    assert plan_merge(history(spark, 0)).base == "20180725T121212.FULL"
+def test_nothing_is_merged_after_a_snapshot(spark):
+    rows, plan = merged(spark, "snapshot_head")
+    assert (plan.status, plan.snapshot_id, rows.count()) == (UP_TO_DATE, None, 0)

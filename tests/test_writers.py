@@ -1,4 +1,4 @@
-"""Write-path guarantees: staged checkpoints stay invisible, appends skip existing folders."""
+"""Write-path guarantees: staged checkpoints stay invisible, appends lose and repeat nothing."""
 
 from __future__ import annotations
 
@@ -6,13 +6,16 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from keyfold.costs import HISTORY_SCHEMA
 from keyfold.operators.catalog import plan_merge
 from keyfold.operators.sizing import broadcast_if_small
+from keyfold.sources import writers
 from keyfold.sources.history import read_history
-from keyfold.sources.writers import append_checkpoint, append_new_partitions, write_table
+from keyfold.sources.writers import append_checkpoint, write_table
+from keyfold.sources.workspace import rename
 
 D = dt.date(2024, 1, 1)
 
@@ -42,16 +45,29 @@ def test_checkpoint_append_is_atomic_and_refuses_a_second_copy(spark):
     assert history.where(F.col("file_id") == "T1.SNAPSHOT").count() == 2
 
 
-def test_appending_partitions_skips_existing_folders_and_completes_the_rest(spark):
+def test_appends_join_existing_folders_and_are_completed_after_a_stop(spark, monkeypatch):
     root = os.path.join(tempfile.mkdtemp(prefix="keyfold-test-"), "h")
     write_table(_rows(spark, [("a", 1.0, "T1", "R1")]), root, "parquet", "errorifexists", ("file_id", "region_code"))
     new = _rows(spark, [("x", 9.0, "T1", "R1"), ("b", 2.0, "T1", "R2"), ("c", 3.0, "T2", "R1")])
-    added = append_new_partitions(spark, new, root, ("file_id", "region_code"))
-    assert sorted(p.rstrip("/").split("/h/", 1)[1] for p in added) == ["file_id=T1/region_code=R2", "file_id=T2"]
-    again = append_new_partitions(spark, new, root, ("file_id", "region_code"))
-    assert again == []
+    record = new.select("file_id")
+    moves = []
+
+    def stops_half_way(session, source, target):
+        if "/_commit-" in source:
+            moves.append(source)
+            if len(moves) == 2:
+                raise OSError("stopped")
+        return rename(session, source, target)
+
+    monkeypatch.setattr(writers, "rename", stops_half_way)
+    with pytest.raises(OSError, match="stopped"):
+        writers.append_once(spark, new, record, root, ("file_id", "region_code"))
+    monkeypatch.undo()
+    assert len(writers.finish_appends(spark, root)) == 2
+    assert writers.finish_appends(spark, root) == []
     got = sorted((r["product_id"], r["file_id"]) for r in read_history(spark, root, "parquet", HISTORY_SCHEMA).collect())
-    assert got == [("a", "T1"), ("b", "T1"), ("c", "T2")]
+    assert got == [("a", "T1"), ("b", "T1"), ("c", "T2"), ("x", "T1")]
+    assert writers.recorded_deliveries(spark, root, record.schema).count() == 3
 
 
 def _plans(df) -> str:
