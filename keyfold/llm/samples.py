@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 # Longer texts are left out of samples (not of predictions), so a sample's size is bounded.
 LONGEST = 100_000
+PARTS = 64
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int, id_col: str, text_col: str, label_col: str) -> pd.DataFrame:
@@ -17,8 +18,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int, id_col:
     document are left out. Only ids are sorted, and only chosen texts are moved.
     """
     rows = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")).where(F.col("label").isNotNull())
-    order = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
-    ids = rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_label).drop("rank")
+    # One label may hold most ids, so its parts are cut to size before they meet.
+    order = F.xxhash64("id"), F.col("id")
+    ids = rows.withColumn("part", F.pmod(F.hash("id"), F.lit(PARTS)))
+    for keys in (["label", "part"], ["label"]):
+        rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        ids = ids.withColumn("rank", rank).where(F.col("rank") <= per_label)
+    ids = ids.select("id", "label")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.length("text") <= LONGEST)
     chosen = texts.join(F.broadcast(ids.distinct()), "id").select("id", "text", "label").toPandas()
     return chosen.sort_values(["id", "text"], ignore_index=True)[["text", "label"]]
