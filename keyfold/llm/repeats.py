@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from keyfold.llm.staging import NO_ID, given_id, held_id, task_count
 
 # Bytes of text handled together, and bytes of text per bucket of keys.
-BLOCK, BUCKET = 2 << 20, 16 << 20
+BLOCK, BUCKET = 2 << 20, 4 << 20
 SHORT = 20
 SLICE = 1 << 16
 # Parts of eight bytes that strings are first sorted by.
