@@ -106,18 +106,23 @@ def typed_records(records: DataFrame) -> DataFrame:
     )
 
 
-def quarantine(files: DataFrame, kept: DataFrame, parsed: DataFrame, records: DataFrame) -> DataFrame:
-    """Every dropped delivery, malformed file and invalid record, with its reason."""
-    dropped = files.join(kept.select("path"), "path", "left_anti").select(
-        "path", "file_id", "region_code", F.lit(None).cast("int").alias("record_index"), F.lit(DUPLICATE_DELIVERY).alias("reason")
-    )
+def rejected_content(parsed: DataFrame, records: DataFrame) -> DataFrame:
+    """Every malformed file and invalid record, with its reason."""
     malformed = parsed.where(F.col("records").isNull()).select(
         "path", "file_id", "region_code", F.lit(None).cast("int").alias("record_index"), F.lit(MALFORMED_FILE).alias("reason")
     )
     bad = records.where(~record_is_valid()).select(
         "path", "file_id", "region_code", "record_index", F.lit(BAD_RECORD).alias("reason")
     )
-    return dropped.unionByName(malformed).unionByName(bad)
+    return malformed.unionByName(bad)
+
+
+def quarantine(files: DataFrame, kept: DataFrame, parsed: DataFrame, records: DataFrame) -> DataFrame:
+    """Every dropped delivery, malformed file and invalid record, with its reason."""
+    dropped = files.join(kept.select("path"), "path", "left_anti").select(
+        "path", "file_id", "region_code", F.lit(None).cast("int").alias("record_index"), F.lit(DUPLICATE_DELIVERY).alias("reason")
+    )
+    return dropped.unionByName(rejected_content(parsed, records))
 
 
 def as_history_rows(valid: DataFrame) -> DataFrame:

@@ -42,12 +42,26 @@ def new_hidden_dir(root: str, label: str) -> str:
     return path
 
 
+def adopt(path: str) -> None:
+    """Mark a folder that this process wrote under another name as its own."""
+    _OWNED.add(path.rstrip("/"))
+
+
+def _is_owned(path: str) -> bool:
+    norm = path.rstrip("/")
+    return any(norm == root or norm.startswith(root + "/") for root in _OWNED)
+
+
+def remove_if_owned(spark: SparkSession, path: str) -> bool:
+    """``remove_owned``, or False when another run created ``path``."""
+    return _is_owned(path) and remove_owned(spark, path)
+
+
 def remove_owned(spark: SparkSession, path: str) -> bool:
     """Delete ``path`` recursively, but only a folder, or inside one, that this process created."""
-    norm = path.rstrip("/")
-    if not any(norm == root or norm.startswith(root + "/") for root in _OWNED):
+    if not _is_owned(path):
         raise PermissionError(f"refusing to delete {path}: not created by this run")
-    fs, jpath = hadoop_fs(spark, norm)
+    fs, jpath = hadoop_fs(spark, path.rstrip("/"))
     return bool(fs.delete(jpath, True))
 
 

@@ -1,15 +1,13 @@
 """Continuous landing ingestion and arrival monitoring.
 
 Deliveries stream in arrival order. A delivery is late when its event time (the
-time stamped in its batch id) lies more than ``late_after`` before the greatest
-event time of the deliveries that arrived before it, this micro-batch's
-earlier ones included. The greatest event time of earlier micro-batches is
-carried as one value per epoch. On-time deliveries that repeat an earlier kept
-one (same batch, region and content) are dropped as duplicates; kept ones are
-parsed and validated exactly like batch ingestion.
-
-Ordering inside a micro-batch uses one window over that micro-batch, whose
-size the trigger bounds (``maxFilesPerTrigger``), never over the whole stream.
+time stamped in its batch id) lies more than ``late_after_hours`` before that of
+a delivery that arrived earlier. Whether one did is looked up in a small table
+with the first arrival of each event time, one row per batch stamp, so no
+delivery has to be sorted. On-time deliveries that repeat an earlier kept one
+(same batch, region and content) are dropped; kept ones are parsed and validated
+exactly like batch ingestion. Valid records, quarantine and hourly counts are
+written by the micro-batch itself, so readers only read them.
 """
 
 from __future__ import annotations
@@ -26,18 +24,26 @@ from keyfold.streaming.epochs import read_epochs, write_epoch
 LATE_AFTER_HOURS = 48
 LATE_DELIVERY = "late_delivery"
 
-_MAX_SCHEMA = T.StructType([T.StructField("max_event_time", T.TimestampNTZType())])
-_ON_TIME_SCHEMA = T.StructType(
+_ARRIVAL = T.StructType([T.StructField("received_at", T.TimestampNTZType()), T.StructField("path", T.StringType())])
+_STAMPS_SCHEMA = T.StructType([T.StructField("event_time", T.TimestampNTZType()), T.StructField("first", _ARRIVAL)])
+# What identifies a kept delivery: its folder values and its text, by hash and length.
+_KEPT_SCHEMA = T.StructType(
     [
-        T.StructField("path", T.StringType()),
         T.StructField("file_id", T.StringType()),
         T.StructField("region_code", T.StringType()),
-        T.StructField("received_at", T.TimestampNTZType()),
-        T.StructField("event_time", T.TimestampNTZType()),
-        T.StructField("content", T.StringType()),
         T.StructField("content_sha", T.StringType()),
         T.StructField("content_len", T.IntegerType()),
-        T.StructField("duplicate", T.BooleanType()),
+    ]
+)
+_RECORDS_SCHEMA = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("record_index", T.IntegerType()),
+        T.StructField("file_id", T.StringType()),
+        T.StructField("region_code", T.StringType()),
+        T.StructField("product_id", T.StringType()),
+        *[T.StructField(f, T.DateType()) for f in landing.DATE_FIELDS],
+        *[T.StructField(f, T.DoubleType()) for f in landing.NUMBER_FIELDS],
     ]
 )
 _HOURLY_SCHEMA = T.StructType(
@@ -59,55 +65,70 @@ _QUARANTINE_SCHEMA = T.StructType(
 )
 
 
+def _late_from(stamps: DataFrame, late_after_hours: int) -> DataFrame:
+    """Per event time, the arrival after which its deliveries are late.
+
+    That is the first arrival among event times more than the allowed hours newer.
+    """
+    firsts = stamps.where("event_time IS NOT NULL").groupBy("event_time").agg(F.min("first").alias("first"))
+    seconds = F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("event_time"))
+    # One row per batch stamp: small enough for a window without partitions.
+    newer = Window.orderBy("seconds").rangeBetween(late_after_hours * 3600 + 1, Window.unboundedFollowing)
+    return firsts.withColumn("seconds", seconds).select("event_time", F.min("first").over(newer).alias("late_from"))
+
+
+def _rejected(files: DataFrame, reason: str) -> DataFrame:
+    return files.select(
+        "path", "file_id", "region_code", F.lit(None).cast("int").alias("record_index"), F.lit(reason).alias("reason")
+    )
+
+
 def record_micro_batch(batch: DataFrame, epoch_id: int, root: str, late_after_hours: int = LATE_AFTER_HOURS) -> None:
-    """Classify one micro-batch of deliveries and write its per-epoch outputs."""
+    """Classify, parse and validate one micro-batch of deliveries and write its outputs."""
     spark = batch.sparkSession
     # The micro-batch feeds several outputs; keep it instead of reading the source again for each.
-    batch = batch.persist()
-    batch_ids = [r[0] for r in batch.select("file_id").distinct().collect()]
-    prior_max = read_epochs(spark, root, "maxima", _MAX_SCHEMA, before=epoch_id).agg(F.max("max_event_time")).first()[0]
-    rows = batch.withColumn("event_time", stamp_time("file_id"))
-    arrival = Window.orderBy("received_at", "path")
-    earlier = F.max("event_time").over(arrival.rowsBetween(Window.unboundedPreceding, -1))
-    if prior_max is not None:
-        earlier = F.greatest(earlier, F.lit(prior_max))
-    late = F.coalesce(F.col("event_time") < earlier - F.expr(f"INTERVAL {late_after_hours} HOURS"), F.lit(False))
-    marked = rows.withColumn("late", late).withColumn("content_sha", F.sha2("content", 256)).withColumn(
-        "content_len", F.length("content")
+    rows = (
+        batch.withColumn("event_time", stamp_time("file_id"))
+        .withColumn("content_sha", F.sha2("content", 256))
+        .withColumn("content_len", F.length("content"))
+        .persist()
     )
-    write_epoch(marked.agg(F.max("event_time").alias("max_event_time")), root, "maxima", epoch_id)
-
+    stamps = rows.groupBy("event_time").agg(F.min(F.struct("received_at", "path")).alias("first"))
+    write_epoch(stamps, root, "stamps", epoch_id)
+    late_from = _late_from(read_epochs(spark, root, "stamps", _STAMPS_SCHEMA, before=epoch_id + 1), late_after_hours)
+    late = F.coalesce(F.col("late_from") < F.struct("received_at", "path"), F.lit(False))
+    marked = rows.join(late_from, "event_time", "left").withColumn("late", late)
     on_time = marked.where(~F.col("late"))
-    # Copies compare batch, region and content exactly; the content hash and length only
-    # narrow the comparison. Earlier kept deliveries come from earlier epochs' outputs,
-    # read for this micro-batch's batch ids only (a literal set pushed into the scan).
-    delivery = ["file_id", "region_code", "content_sha", "content_len", "content"]
-    copies = Window.partitionBy(*delivery).orderBy("received_at", "path")
-    seen = (
-        read_epochs(spark, root, "on_time", _ON_TIME_SCHEMA, before=epoch_id)
-        .where(~F.col("duplicate") & F.col("file_id").isin(batch_ids))
-        .select(*delivery)
-        .distinct()
-    )
-    firsts = on_time.withColumn("__first", F.row_number().over(copies) == 1)
-    new_firsts = firsts.join(seen.withColumn("__seen", F.lit(True)), delivery, "left")
-    classified = new_firsts.withColumn("duplicate", ~F.col("__first") | F.col("__seen").isNotNull())
-    write_epoch(classified.select(*_ON_TIME_SCHEMA.fieldNames()), root, "on_time", epoch_id)
     hourly = (
         on_time.groupBy(F.window("event_time", "1 hour").alias("w"), "region_code")
-        .agg(F.count(F.lit(1)).alias("deliveries"), F.sum(F.length("content")).cast("bigint").alias("content_chars"))
+        .agg(F.count(F.lit(1)).alias("deliveries"), F.sum("content_len").cast("bigint").alias("content_chars"))
         .select(F.col("w.start").alias("window_start"), "region_code", "deliveries", "content_chars")
     )
     write_epoch(hourly, root, "hourly", epoch_id)
-    dropped = marked.where(F.col("late")).select(
-        "path", "file_id", "region_code", F.lit(None).cast("int").alias("record_index"), F.lit(LATE_DELIVERY).alias("reason")
-    ).unionByName(
-        classified.where(F.col("duplicate")).select(
-            "path", "file_id", "region_code", F.lit(None).cast("int").alias("record_index"), F.lit(landing.DUPLICATE_DELIVERY).alias("reason")
-        )
+
+    # The first of each text, found by hash and without moving the texts, unless an earlier
+    # micro-batch kept the same one.
+    seen = read_epochs(spark, root, "kept", _KEPT_SCHEMA, before=epoch_id).drop("epoch")
+    firsts = (
+        on_time.groupBy(*_KEPT_SCHEMA.names)
+        .agg(F.min(F.struct("received_at", "path")).alias("first"))
+        .join(seen, _KEPT_SCHEMA.names, "left_anti")
+        .select(*_KEPT_SCHEMA.names, F.col("first.path").alias("path"))
+        .persist()
+    )
+    write_epoch(firsts.drop("path"), root, "kept", epoch_id)
+    parsed = landing.parsed_deliveries(rows.join(firsts.select("path"), "path", "left_semi")).drop("content").persist()
+    records = landing.landing_records(parsed)
+    write_epoch(landing.typed_records(records), root, "records", epoch_id)
+    repeated = on_time.join(firsts.select("path"), "path", "left_anti")
+    quarantine = (
+        _rejected(marked.where("late"), LATE_DELIVERY)
+        .unionByName(_rejected(repeated, landing.DUPLICATE_DELIVERY))
+        .unionByName(landing.rejected_content(parsed, records))
     )
-    write_epoch(dropped, root, "dropped", epoch_id)
-    batch.unpersist()
+    write_epoch(quarantine, root, "quarantine", epoch_id)
+    for kept in (parsed, firsts, rows):
+        kept.unpersist()
 
 
 def start_landing_stream(
@@ -121,29 +142,14 @@ def start_landing_stream(
     return writer.start()
 
 
-def kept_deliveries(spark: SparkSession, root: str) -> DataFrame:
-    on_time = read_epochs(spark, root, "on_time", _ON_TIME_SCHEMA)
-    return on_time.where(~F.col("duplicate")).select("path", "file_id", "region_code", "received_at", "content")
-
-
 def ingested_records(spark: SparkSession, root: str) -> DataFrame:
     """Typed valid records of every kept delivery."""
-    parsed = landing.parsed_deliveries(kept_deliveries(spark, root))
-    return landing.typed_records(landing.landing_records(parsed))
+    return read_epochs(spark, root, "records", _RECORDS_SCHEMA).drop("epoch")
 
 
 def stream_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Late and repeated deliveries, malformed files and invalid records, with reasons."""
-    dropped = read_epochs(spark, root, "dropped", _QUARANTINE_SCHEMA).drop("epoch")
-    parsed = landing.parsed_deliveries(kept_deliveries(spark, root))
-    records = landing.landing_records(parsed)
-    malformed = parsed.where(F.col("records").isNull()).select(
-        "path", "file_id", "region_code", F.lit(None).cast("int").alias("record_index"), F.lit(landing.MALFORMED_FILE).alias("reason")
-    )
-    bad = records.where(~landing.record_is_valid()).select(
-        "path", "file_id", "region_code", "record_index", F.lit(landing.BAD_RECORD).alias("reason")
-    )
-    return dropped.unionByName(malformed).unionByName(bad)
+    return read_epochs(spark, root, "quarantine", _QUARANTINE_SCHEMA).drop("epoch")
 
 
 def hourly_counts(spark: SparkSession, root: str) -> DataFrame:

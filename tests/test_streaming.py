@@ -8,7 +8,7 @@ import tempfile
 import time
 
 from keyfold.sources.landing import stream_landing_folder
-from keyfold.streaming import landing_stream
+from keyfold.streaming import alerts_stream, landing_stream
 
 
 def _deliver(root: str, rel: str, records, when: float) -> None:
@@ -38,3 +38,30 @@ def test_landing_stream_drops_late_and_repeated_deliveries(spark):
     # A restart with nothing new adds nothing.
     landing_stream.start_landing_stream(stream_landing_folder(spark, landing), out, checkpoint).awaitTermination()
     assert landing_stream.ingested_records(spark, out).count() == 2
+
+
+def test_alerts_do_not_depend_on_how_a_batch_is_split(spark):
+    base = tempfile.mkdtemp(prefix="keyfold-test-")
+    # Made-up costs, one file each. The second batch comes in two parts; its
+    # second part raises an alert for b and takes one back for c.
+    parts = [
+        [("b", 10.0, "T1"), ("c", 20.0, "T1"), ("d", 4.0, "T1")],
+        [("b", 11.0, "T2"), ("c", 5.0, "T2"), ("d", 4.0, "T2")],
+        [("b", 30.0, "T2"), ("c", 21.0, "T2"), ("e", 1.0, "T2")],
+        [("b", 31.0, "T3"), ("c", 60.0, "T3"), ("d", None, "T3"), ("e", 2.0, "T3")],
+    ]
+    schema = "product_id string, cogs double, file_id string"
+    now = time.time() - 100
+    for i, rows in enumerate(parts):
+        frame = spark.createDataFrame(rows, schema).selectExpr("*", "cogs AS acogs", "cogs AS ocogs")
+        frame.coalesce(1).write.parquet(f"{base}/part{i}")
+        os.makedirs(f"{base}/source", exist_ok=True)
+        name = next(f for f in os.listdir(f"{base}/part{i}") if f.endswith(".parquet"))
+        os.rename(f"{base}/part{i}/{name}", f"{base}/source/{i}.parquet")
+        os.utime(f"{base}/source/{i}.parquet", (now + i, now + i))
+    wanted = [("b", "T2", "T1", 10.0, 30.0), ("c", "T3", "T2", 21.0, 60.0), ("e", "T3", "T2", 1.0, 2.0)]
+    key = [frame.schema["product_id"]]
+    for files in (1, 2, 4):
+        stream = spark.readStream.schema(frame.schema).option("maxFilesPerTrigger", files).parquet(f"{base}/source")
+        alerts_stream.start_cost_alerts(stream, ["product_id"], f"{base}/out{files}", f"{base}/ck{files}").awaitTermination()
+        assert sorted(map(tuple, alerts_stream.cost_alerts(spark, f"{base}/out{files}", key).collect())) == wanted
