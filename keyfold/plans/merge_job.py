@@ -35,6 +35,13 @@ from keyfold.sources.writers import append_checkpoint, partition_columns, write_
 STEPS = ("snapshot", "bad", "delta", "checkpoint")
 
 
+# The settings of a job file, by section.
+JOB_OPTIONS = {
+    "input": ("path", "file_type", "options", "pk_columns"),
+    "output": ("path", "path_bad", "path_delta", "file_type", "write_mode", "partition_column"),
+}
+
+
 class MergeStopped(RuntimeError):
     """Raised when a run is told to stop after a step, to rehearse recovery."""
 
@@ -65,6 +72,31 @@ class MergeSettings:
     id_col: str = "file_id"
     parent_col: str = "o_file_id"
 
+    @classmethod
+    def from_options(cls, options: Mapping[str, Mapping[str, object]], **further: object) -> MergeSettings:
+        """Settings of a job file: an ``input`` and an ``output`` section of ten settings, all required.
+
+        ``partition_column`` may be null for unpartitioned outputs. ``further`` sets what
+        job files do not name, such as ``history_schema``.
+        """
+        missing = [f"{part}.{name}" for part, names in JOB_OPTIONS.items() for name in names if name not in (options.get(part) or {})]
+        if missing:
+            raise ValueError(f"the job options lack {', '.join(missing)}")
+        source, target = options["input"], options["output"]
+        return cls(
+            history_path=source["path"],
+            history_format=source["file_type"],
+            history_options=source["options"] or {},
+            keys=partition_columns(source["pk_columns"]),
+            snapshot_path=target["path"],
+            bad_path=target["path_bad"],
+            delta_path=target["path_delta"],
+            output_format=target["file_type"],
+            write_mode=target["write_mode"],
+            partition_by=target["partition_column"],
+            **further,
+        )
+
 
 @dataclass
 class MergeResult:
@@ -84,18 +116,8 @@ def _read_back(spark: SparkSession, path: str, settings: MergeSettings, schema:
 
 
 def checkpoint_options_of(settings: MergeSettings) -> Mapping[str, object]:
-    """Reader and writer options of checkpoints.
-
-    Spark writes JSON as one record per line, so a history of multi-line JSON
-    arrays reads its checkpoints without ``multiLine``; other options carry over.
-    """
-    if settings.checkpoint_options is not None:
-        return settings.checkpoint_options
-    opts = dict(settings.history_options)
-    if settings.history_format == "json":
-        for k in [k for k in opts if k.lower() == "multiline"]:
-            del opts[k]
-    return opts
+    """Reader and writer options of checkpoints: those of the history unless set apart."""
+    return settings.history_options if settings.checkpoint_options is None else settings.checkpoint_options
 
 
 def read_settings_history(spark: SparkSession, settings: MergeSettings) -> DataFrame:
@@ -143,14 +165,14 @@ def run_merge_job(spark: SparkSession, settings: MergeSettings, stop_after: str
         nothing = empty_like(spark, schema)
         return MergeResult(plan.status, plan, nothing, nothing, nothing)
 
-    def write(df: DataFrame, path: str, cap: int | None = None) -> None:
+    def write(df: DataFrame, path: str, cap: int | None = None, spread: bool = True) -> None:
         if settings.write_mode == "append":
             # Each run's output is its own batch folder, published whole by one rename. One that a
             # stopped run left is replaced: more batches may have arrived since.
             cols = (settings.id_col, *partition_columns(settings.partition_by))
             append_checkpoint(spark, df, path, plan.snapshot_id, settings.output_format, cols, settings.output_options, cap, replace=True)
             return
-        write_table(df, path, settings.output_format, settings.write_mode, settings.partition_by, settings.output_options, cap)
+        write_table(df, path, settings.output_format, settings.write_mode, settings.partition_by, settings.output_options, cap, spread)
 
     def stop(step: str) -> None:
         if stop_after == step:
@@ -161,7 +183,7 @@ def run_merge_job(spark: SparkSession, settings: MergeSettings, stop_after: str
     stop("snapshot")
 
     bad = keyed.reject_rows(snapshot, settings.reject_rule)
-    write(bad, settings.bad_path)
+    write(bad, settings.bad_path, spread=False)
     bad = _read_back(spark, settings.bad_path, settings, schema, plan.snapshot_id)
     stop("bad")
 
@@ -174,7 +196,7 @@ def run_merge_job(spark: SparkSession, settings: MergeSettings, stop_after: str
         rejected = flagged if rejected is None else rejected.unionByName(flagged)
     if rejected is not None:
         delta = keyed.exclude_keys(delta, rejected, settings.keys)
-    write(delta, settings.delta_path)
+    write(delta, settings.delta_path, spread=False)
     delta = _read_back(spark, settings.delta_path, settings, schema, plan.snapshot_id)
     stop("delta")
 

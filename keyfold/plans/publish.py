@@ -1,4 +1,4 @@
-"""Publishing jobs: merge runs, checkpoints, retention and the daily refresh.
+"""Publishing jobs: merge runs, checkpoints, the daily refresh and its control totals.
 
 The cost history table is the read-only archive of a history whose live root
 (where checkpoints and new batches are appended) is a fresh folder under the
@@ -8,19 +8,25 @@ to the live root only.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfold.costs import COST_KEY, COST_TIE_ORDER, HISTORY_PARTITIONING, HISTORY_SCHEMA
+from keyfold.functions.batch_ids import is_full, is_snapshot, snapshot_id_of
 from keyfold.operators import keyed
-from keyfold.operators.catalog import plan_merge
+from keyfold.operators.landing import BAD_RECORD, DUPLICATE_DELIVERY, MALFORMED_FILE
+from keyfold.operators.merge import newest_row_per_key, stamp_provenance
 from keyfold.plans.inputs import cost_files, cost_history, table
-from keyfold.plans.io import import_history, read_stored_history
-from keyfold.plans.landing import ingest_landing
+from keyfold.plans.landing import IngestResult, ingest_landing
 from keyfold.plans.merge import BUILD_SNAPSHOT_SQL, STAMP_PROVENANCE_SQL, snapshot
 from keyfold.plans.merge_job import MergeResult, MergeSettings, MergeStopped, read_settings_history, run_merge_job
+from keyfold.sources.history import scan
 from keyfold.sources.tables import table_path
-from keyfold.sources.workspace import list_dir, new_run_dir, remove_owned
+from keyfold.sources.workspace import new_run_dir
+from keyfold.sources.writers import append_checkpoint, write_table
 
 
 def cost_reject_rule() -> Column:
@@ -39,18 +45,6 @@ MERGE_JOB_SQL = STAMP_PROVENANCE_SQL
 
 CHECKPOINT_APPEND_SQL = f"SELECT * FROM cost_history UNION ALL SELECT * FROM ({STAMP_PROVENANCE_SQL})"
 
-HISTORY_PRUNE_SQL = """
-WITH b AS (
-  SELECT max(file_id) FILTER (WHERE file_id LIKE '%.FULL%' AND file_id NOT LIKE '%.SNAPSHOT%') AS lf,
-         max(file_id) FILTER (WHERE file_id LIKE '%.SNAPSHOT%') AS ls
-  FROM cost_history
-), base AS (
-  SELECT CASE WHEN lf IS NULL THEN ls WHEN ls IS NULL THEN lf
-              WHEN split_part(lf, '.', 1) > split_part(ls, '.', 1) THEN lf ELSE ls END AS base FROM b
-)
-SELECT h.* FROM cost_history h, base WHERE base.base IS NULL OR h.file_id >= base.base
-"""
-
 PUBLISH_VALIDATED_DELTA_SQL = f"""
 WITH pub AS ({STAMP_PROVENANCE_SQL}),
 rejected AS (
@@ -142,21 +136,72 @@ def merge_rerun_after_failure(spark: SparkSession, tables_dir: str) -> DataFrame
     return whole_history(spark, settings).where(F.col("file_id") == F.lit(result.plan.snapshot_id))
 
 
-def history_prune(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Retention on a stored history: batch folders below the base are removed."""
-    history_path = import_history(spark, tables_dir, "prune")
-    plan = plan_merge(read_stored_history(spark, history_path))
-    if plan.base is not None:
-        for folder in list_dir(spark, history_path):
-            name = folder.rstrip("/").rsplit("/", 1)[-1]
-            if name.startswith("file_id=") and name[len("file_id=") :] < plan.base:
-                remove_owned(spark, f"{history_path}/{name}")
-    return read_stored_history(spark, history_path)
+@dataclass
+class RefreshResult:
+    ingested: IngestResult
+    merged: MergeResult
+    settings: MergeSettings
+
+
+def _refresh(spark: SparkSession, tables_dir: str, label: str) -> RefreshResult:
+    settings = live_history(spark, tables_dir, label)
+    run_root = settings.history_path.rsplit("/", 1)[0]
+    ingested = ingest_landing(spark, cost_files(spark, tables_dir), settings.history_path, run_root)
+    return RefreshResult(ingested, run_merge_job(spark, settings), settings)
 
 
 def daily_cost_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the landing files into the history, then merge and publish."""
-    settings = live_history(spark, tables_dir, "daily-refresh")
+    return _refresh(spark, tables_dir, "daily-refresh").merged.snapshot
+
+
+def landing_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Control totals of a daily refresh: per delivered batch and region, what became of its files.
+
+    Every source of rows is labelled with the total that it adds to, so that one
+    aggregate, reduced before its shuffle, counts them all.
+    """
+    run = _refresh(spark, tables_dir, "reconciliation")
+    quarantine = run.ingested.quarantine
+    history = whole_history(spark, run.settings)
+    if run.merged.plan.snapshot_id is not None:
+        history = history.where(F.col("file_id") != F.lit(run.merged.plan.snapshot_id))
+    sources = {
+        "deliveries": cost_files(spark, tables_dir),
+        "duplicate_deliveries": quarantine.where(F.col("reason") == DUPLICATE_DELIVERY),
+        "malformed_files": quarantine.where(F.col("reason") == MALFORMED_FILE),
+        "bad_records": quarantine.where(F.col("reason") == BAD_RECORD),
+        "accepted_records": run.ingested.records,
+        "history_rows": history,
+        "current_rows": run.merged.snapshot.select(F.col("o_file_id").alias("file_id"), "region_code"),
+    }
+    labelled = [rows.select("file_id", "region_code", F.lit(name).alias("total")) for name, rows in sources.items()]
+    totals = [F.count(F.when(F.col("total") == name, 1)).alias(name) for name in sources]
+    return reduce(DataFrame.unionAll, labelled).groupBy("file_id", "region_code").agg(*totals).where("deliveries > 0")
+
+
+def rebuild_with_late_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current costs from the source batches alone, so that batches that came too late count too.
+
+    The landing files join the history first. Then everything from the newest full load
+    on is replayed without later checkpoints; a history without full loads starts at
+    its oldest checkpoint. The result also becomes the history's newest checkpoint, the
+    base of the next merge.
+    """
+    settings = live_history(spark, tables_dir, "rebuild")
     run_root = settings.history_path.rsplit("/", 1)[0]
     ingest_landing(spark, cost_files(spark, tables_dir), settings.history_path, run_root)
-    return run_merge_job(spark, settings).snapshot
+    history = whole_history(spark, settings)
+    oldest_checkpoint = F.min(F.when(is_snapshot(), F.col("file_id")))
+    newest_full = F.max(F.when(is_full(), F.col("file_id")))
+    start, head = history.agg(F.coalesce(newest_full, oldest_checkpoint), F.max("file_id")).first()
+    if start is None:
+        return history.limit(0)
+    replayed = history.where((F.col("file_id") >= start) & (~is_snapshot() | (F.col("file_id") == start)))
+    rebuilt_path = f"{run_root}/rebuilt"
+    write_table(newest_row_per_key(replayed, COST_KEY, tie_cols=COST_TIE_ORDER), rebuilt_path, mode="errorifexists")
+    rebuilt = scan(spark, rebuilt_path, schema=HISTORY_SCHEMA)
+    # A checkpoint at the head is superseded by one whose id sorts right after it.
+    checkpoint_id = snapshot_id_of(head) or f"{head}.REBUILT"
+    append_checkpoint(spark, stamp_provenance(rebuilt, checkpoint_id), settings.history_path, checkpoint_id)
+    return rebuilt

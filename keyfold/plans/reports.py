@@ -7,9 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keyfold.costs import COST_KEY, COST_PAYLOAD
+from keyfold.costs import COST_KEY, COST_PAYLOAD, COST_TIE_ORDER
 from keyfold.operators.merge import representative_row_per_key
 from keyfold.operators.sizing import broadcast_if_small
+from keyfold.operators.timeline import timeline
 from keyfold.plans.inputs import cost_history, table
 from keyfold.plans.merge import BUILD_SNAPSHOT_SQL, snapshot
 
@@ -182,3 +183,33 @@ def cost_as_of_date(spark: SparkSession, tables_dir: str, day: dt.date = AS_OF_D
         .where(F.col("__keyfold_rank") == 1)
         .select("product_id", "region_code", "start_date", "end_date", *COST_PAYLOAD)
     )
+
+
+COST_TIMELINE_SQL = f"""
+WITH w AS (
+  SELECT * FROM ({BUILD_SNAPSHOT_SQL}) WHERE start_date <= end_date
+  QUALIFY row_number() OVER (PARTITION BY product_id, region_code, start_date, end_date ORDER BY cogs DESC NULLS LAST,
+                             acogs DESC NULLS LAST, ocogs DESC NULLS LAST, o_file_id DESC NULLS LAST) = 1
+), points AS (
+  SELECT product_id, region_code, start_date AS day FROM w UNION SELECT product_id, region_code, end_date + 1 FROM w
+), spans AS (
+  SELECT *, lead(day) OVER (PARTITION BY product_id, region_code ORDER BY day) AS next_day FROM points
+), in_force AS (
+  SELECT w.*, day, next_day FROM spans s JOIN w ON s.product_id IS NOT DISTINCT FROM w.product_id
+    AND s.region_code IS NOT DISTINCT FROM w.region_code AND day BETWEEN start_date AND end_date
+  QUALIFY row_number() OVER (PARTITION BY w.product_id, w.region_code, day ORDER BY start_date DESC, end_date) = 1
+), marked AS (
+  SELECT *, CASE WHEN lag(next_day) OVER o = day AND lag(start_date) OVER o = start_date AND lag(end_date) OVER o = end_date
+                 THEN 0 ELSE 1 END AS starts
+  FROM in_force WINDOW o AS (PARTITION BY product_id, region_code ORDER BY day)
+), runs AS (SELECT *, sum(starts) OVER (PARTITION BY product_id, region_code ORDER BY day) AS run FROM marked)
+SELECT product_id, region_code, min(day) AS valid_from, max(next_day) - 1 AS valid_to, start_date, end_date,
+       any_value(cogs) AS cogs, any_value(acogs) AS acogs, any_value(ocogs) AS ocogs
+FROM runs GROUP BY product_id, region_code, run, start_date, end_date
+"""
+
+
+def cost_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current costs as one timeline per product and region, for systems that take one cost a day."""
+    current = snapshot(cost_history(spark, tables_dir))
+    return timeline(current, ("product_id", "region_code"), "start_date", "end_date", COST_PAYLOAD, COST_TIE_ORDER)

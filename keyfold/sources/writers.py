@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from keyfold.sources.json_arrays import array_texts, is_multi_line
 from keyfold.sources.workspace import list_dir, new_hidden_dir, path_exists, remove_owned, rename
 
 
@@ -32,6 +33,7 @@ def write_table(
     partition_by: str | Sequence[str] | None = None,
     options: Mapping[str, object] | None = None,
     max_files_per_partition: int | None = None,
+    spread: bool = True,
 ) -> None:
     """Write ``df`` with a save mode, a format and optional partition columns.
 
@@ -44,6 +46,10 @@ def write_table(
     whole row, so a retried task rebuilds the same buckets) and each bucket goes
     to one task, so no folder gets more than N files and no single task has to
     take a whole large folder unless N is 1.
+
+    JSON with the ``multiLine`` option is written as arrays, so that the same
+    options read it back. With ``spread`` off, rows stay in the tasks they are in:
+    right for rows just read from files that are split by folder already.
     """
     cols = partition_columns(partition_by)
     out = df
@@ -54,12 +60,16 @@ def write_table(
             bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(max_files_per_partition))
             out = df.repartition(*[F.col(c) for c in cols], bucket)
         else:
-            out = df.coalesce(max_files_per_partition)
-    elif cols:
+            out = df.repartition(max_files_per_partition)
+    elif cols and spread:
         tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        spread = F.xxhash64(*[F.col(c) for c in df.columns])
-        out = df.repartitionByRange(tasks, *[F.col(c) for c in cols], spread)
-    writer = out.write.mode(mode).format(fmt).options(**_str_options(options))
+        row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
+        out = df.repartitionByRange(tasks, *[F.col(c) for c in cols], row_hash)
+    options = _str_options(options)
+    if is_multi_line(fmt, options):
+        # One text row is one array, and a file holds one of them.
+        out, fmt, options = array_texts(out, cols), "text", {"maxRecordsPerFile": "1"}
+    writer = out.write.mode(mode).format(fmt).options(**options)
     if cols:
         writer = writer.partitionBy(*cols)
     writer.save(path)

@@ -258,11 +258,14 @@ def test_pruned_history_merges_to_the_same_snapshot(spark, data_root, scale):
 
     from keyfold.operators.merge import merge_history
     from keyfold.plans.inputs import cost_history
-    from keyfold.plans.publish import history_prune
+    from keyfold.plans.io import import_history, read_stored_history
+    from keyfold.plans.stored import prune_history
 
     tables = os.path.join(data_root, scale)
     whole, _ = merge_history(cost_history(spark, tables), COST_KEY, tie_cols=COST_TIE_ORDER)
-    pruned_history = history_prune(spark, tables)
+    path = import_history(spark, tables)
+    assert prune_history(spark, path)
+    pruned_history = read_stored_history(spark, path)
     pruned, _ = merge_history(pruned_history, COST_KEY, tie_cols=COST_TIE_ORDER)
     assert Counter(map(tuple, pruned.collect())) == Counter(map(tuple, whole.select(*pruned.columns).collect()))
     assert pruned_history.count() < cost_history(spark, tables).count()

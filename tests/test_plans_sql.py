@@ -45,7 +45,6 @@ def _more_cases():
         ("bad_records", publish.bad_records, publish.BAD_RECORDS_SQL),
         ("publish_validated_delta", publish.publish_validated_delta, publish.PUBLISH_VALIDATED_DELTA_SQL),
         ("merge_rerun_after_failure", publish.merge_rerun_after_failure, publish.MERGE_JOB_SQL),
-        ("history_prune", publish.history_prune, publish.HISTORY_PRUNE_SQL),
         ("duplicate_deliveries", landing.duplicate_deliveries, landing.DUPLICATE_DELIVERIES_SQL),
         ("landing_arrival_lag", landing.landing_arrival_lag, landing.LANDING_ARRIVAL_LAG_SQL),
     ]
