@@ -25,6 +25,8 @@ SLICE = 1 << 18
 TREE_SAMPLE = 1 << 17
 # Fingerprints a shard should hold, and how many are compared directly.
 SHARD, LEAF = 20_000, 512
+# Fingerprints per block of a shard that holds more.
+BLOCK = 40_000
 # Links a task holds before it merges them into groups.
 PAIRS_HELD = 1 << 20
 
@@ -105,6 +107,21 @@ def close_pairs(prints: np.ndarray, reach: int):
             yield block[i], rest[at + j]
 
 
+def in_blocks(shards: DataFrame) -> DataFrame:
+    """``shards`` with low and high, which number the blocks compared in one task.
+
+    Distances don't divide a tight group, so its shard may hold any number of fingerprints.
+    Such a shard is dealt to blocks, and every two of them meet in a task.
+    """
+    # At most one row for each BLOCK fingerprints.
+    full = shards.groupBy("shard").agg(F.ceil(F.count("*") / BLOCK).alias("blocks")).where("blocks > 1")
+    dealt = shards.join(F.broadcast(full), "shard", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1).cast("long")))
+    dealt = dealt.withColumn("own", F.pmod(F.xxhash64("print"), F.col("blocks")))
+    dealt = dealt.withColumn("beside", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    met = dealt.where("blocks = 1 or own <> beside")
+    return met.select("shard", "print", F.least("own", "beside").alias("low"), F.greatest("own", "beside").alias("high"))
+
+
 def simhash_groups(docs: DataFrame, max_bits: int, shingle: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, fingerprint, component_id) for every row of ``docs``.
 
@@ -148,8 +165,8 @@ def simhash_groups(docs: DataFrame, max_bits: int, shingle: int, id_col: str = "
         linked = label != np.arange(len(own))
         return pd.DataFrame({"a": own[linked].view("int64"), "b": own[label[linked]].view("int64")})
 
-    shards = prints.select("print").mapInPandas(deal, "shard long, print long")
-    links = shards.groupBy("shard").applyInPandas(link, "a long, b long")
+    shards = staged(prints.select("print").mapInPandas(deal, "shard long, print long"), "simhash")
+    links = in_blocks(shards).groupBy("shard", "low", "high").applyInPandas(link, "a long, b long")
     groups = connected_components(links).withColumnRenamed("node", "print")
     keyed = prints.join(groups, "print", "left").withColumn("component", F.coalesce("component", "print"))
     smallest = keyed.groupBy("component").agg(F.min("first").alias("component_id"))

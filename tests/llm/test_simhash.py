@@ -33,7 +33,9 @@ def plain_groups(prints, max_bits):
     return smallest
 
 
-def test_groups_equal_a_comparison_of_all_pairs(spark):
+@pytest.mark.parametrize("block", [simhash.BLOCK, 9])
+def test_groups_equal_a_comparison_of_all_pairs(spark, monkeypatch, block):
+    monkeypatch.setattr(simhash, "BLOCK", block)
     rng = random.Random(1)
     words = [f"w{k}" for k in range(300)]
     texts = [None, "", " \n", "One", "one", "two words", "Ünï ünï ÜNÏ é"]
