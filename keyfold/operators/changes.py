@@ -1,9 +1,9 @@
 """Change tracking between states of a keyed table.
 
 Comparisons of two states are one null-safe full outer join on the key. Per-key
-sequences (a change feed, type-2 validity ranges) first reduce the history to
-one version per (key, batch) with map-side partial aggregation, then order each
-key's versions with a window; a key's window holds at most one row per batch.
+sequences (a change feed, type-2 validity ranges) shuffle the history by key once,
+reduce it there to one version per (key, batch), and order each key's versions with
+a window, which holds at most one row per batch.
 """
 
 from __future__ import annotations
@@ -59,6 +59,7 @@ def versions_per_batch(
 ) -> DataFrame:
     """One row per (key, batch): the batch's greatest row by ``tie_cols``, nulls lowest."""
     order = list(tie_cols) + [p for p in payload if p not in tie_cols]
+    rows = rows.select(*keys, id_col, *order).repartition(*keys)
     best = rows.groupBy(*keys, id_col).agg(F.max(F.struct(*[F.col(c) for c in order])).alias(_BEST))
     return best.select(*keys, id_col, *[F.col(f"{_BEST}.{c}").alias(c) for c in order])
 
