@@ -16,10 +16,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyfold.functions.batch_ids import SNAPSHOT_MARKER
+from keyfold.sources.workspace import list_dir
 
 # Read errors that mean "there is nothing there yet", as opposed to a broken input.
 NOTHING_TO_READ = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
+# A file of this name and a batch id says that the batch's folder is not complete yet.
+PENDING = "_pending-"
+
+
+def pending_batches(spark: SparkSession, path: str) -> list[str]:
+    """Batches of a stored history that are being moved into place, or were when a run stopped."""
+    names = (p.rstrip("/").rsplit("/", 1)[-1] for p in list_dir(spark, path.rstrip("/")))
+    return sorted(name.removeprefix(PENDING) for name in names if name.startswith(PENDING))
+
 
 def scan(
     spark: SparkSession,
@@ -49,7 +59,22 @@ def read_history(
     checkpoint_options: Mapping[str, object] | None = None,
     id_col: str = "file_id",
 ) -> DataFrame:
-    """Load a whole history.
+    """Load a whole history, without batches that are not complete yet."""
+    history = _read_batches(spark, path, fmt, schema, options, checkpoint_options, id_col)
+    pending = pending_batches(spark, path)
+    return history.where(~F.col(id_col).isin(pending)) if pending else history
+
+
+def _read_batches(
+    spark: SparkSession,
+    path: str,
+    fmt: str,
+    schema: T.StructType | None,
+    options: Mapping[str, object] | None,
+    checkpoint_options: Mapping[str, object] | None,
+    id_col: str,
+) -> DataFrame:
+    """All batch folders.
 
     Ingested batches and checkpoints may need different reader options: a
     landing feed of multi-line JSON arrays is read with ``multiLine``, while

@@ -77,6 +77,13 @@ def hadoop_fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def write_empty_file(spark: SparkSession, path: str) -> None:
+    """Create ``path``, which then is this run's own, also if an earlier run had left it."""
+    fs, jpath = hadoop_fs(spark, path)
+    fs.create(jpath, True).close()
+    _OWNED.add(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, jpath = hadoop_fs(spark, path)
     return bool(fs.exists(jpath))

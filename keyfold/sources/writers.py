@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from keyfold.sources.history import PENDING, pending_batches
 from keyfold.sources.json_arrays import array_texts, is_multi_line
-from keyfold.sources.workspace import list_dir, new_hidden_dir, path_exists, remove_owned, rename
+from keyfold.sources.workspace import list_dir, new_hidden_dir, path_exists, remove_owned, rename, write_empty_file
 
 
 def partition_columns(partition_by: str | Sequence[str] | None) -> list[str]:
@@ -90,10 +91,12 @@ def append_checkpoint(
 
     The rows are written to a hidden staging folder inside the history (Spark
     skips names starting with ``_``) and the finished batch folder is then
-    renamed into place, so readers see the whole checkpoint or none of it. If
-    the batch folder already exists nothing is written and False is returned:
-    appending the same checkpoint twice is a no-op. With ``replace`` an existing
-    folder is set aside under a hidden name instead, and the new one takes its place.
+    renamed into place, so readers see the whole checkpoint or none of it. Object
+    stores copy instead of renaming, so a small file marks the batch as pending
+    meanwhile, and ``read_history`` leaves it out. If the batch folder already exists
+    nothing is written and False is returned: appending the same checkpoint twice is a
+    no-op. With ``replace``, or when a stopped run has left the batch pending, the
+    existing folder is set aside under a hidden name, and the new one takes its place.
     The first partition column must be the batch id, so that one folder holds the
     whole batch.
     """
@@ -104,7 +107,7 @@ def append_checkpoint(
     root = history_path.rstrip("/")
     batch_rows = rows.withColumn(id_col, F.lit(batch_id))
     old = _batch_folder(spark, root, id_col, batch_id)
-    if old is not None and not replace:
+    if old is not None and not replace and batch_id not in pending_batches(spark, root):
         return False
     staging = new_hidden_dir(root, "staging")
     write_table(batch_rows, staging, fmt=fmt, mode="errorifexists", partition_by=cols, options=options, max_files_per_partition=max_files_per_partition)
@@ -115,8 +118,11 @@ def append_checkpoint(
         target = f"{root}/{written[0].rstrip('/').rsplit('/', 1)[-1]}"
         if path_exists(spark, target):
             return False
+        pending = f"{root}/{PENDING}{batch_id}"
+        write_empty_file(spark, pending)
         if not rename(spark, written[0], target):
             raise OSError(f"could not move checkpoint {batch_id} into {root}")
+        remove_owned(spark, pending)
     # An empty checkpoint leaves no folder: there is nothing to publish.
     remove_owned(spark, staging)
     return bool(written)

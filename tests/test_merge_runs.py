@@ -282,3 +282,36 @@ def test_append_mode_restart_takes_up_batches_that_arrived_meanwhile(spark):
     assert sorted((r["product_id"], r["cogs"]) for r in result.snapshot.collect()) == [("p1", 3.0), ("p2", 2.0)]
     checkpoint = read_settings_history(spark, settings).where(F.col("file_id") == result.plan.snapshot_id)
     assert sorted(r["product_id"] for r in checkpoint.collect()) == ["p1", "p2"]
+
+
+def test_a_checkpoint_that_a_stopped_run_left_half_moved_is_unseen_and_written_again(spark):
+    root = tempfile.mkdtemp(prefix="keyfold-test-")
+    settings = _settings(root, "parquet")
+    _append(_rows(spark, [("p1", "R", 1.0, "20240101T000000.FULL"), ("p2", "R", 3.0, "20240103T000000")]), settings)
+    checkpoint = "20240103T000000.SNAPSHOT"
+    # What an object store shows when the run stops between two copies.
+    write_table(_rows(spark, [("p1", "R", 1.0, checkpoint)]), settings.history_path, "parquet", "append", ("file_id", "region_code"))
+    pending = f"{settings.history_path}/_pending-{checkpoint}"
+    open(pending, "w").close()
+    assert read_settings_history(spark, settings).count() == 2
+    result = run_merge_job(spark, settings)
+    assert (result.status, result.plan.snapshot_id, result.checkpoint_written) == (READY, checkpoint, True)
+    assert not os.path.exists(pending)
+    stored = read_settings_history(spark, settings).where(F.col("file_id") == checkpoint)
+    assert sorted(r["product_id"] for r in stored.collect()) == ["p1", "p2"]
+    assert run_merge_job(spark, settings).status == UP_TO_DATE
+
+
+@pytest.mark.parametrize("job", ["trace", "feed"])
+def test_rows_of_a_history_are_shuffled_by_key_once(spark, job):
+    from keyfold.operators import changes
+
+    root = tempfile.mkdtemp(prefix="keyfold-test-")
+    s = _settings(root, "parquet")
+    _append(_rows(spark, [("a", "R1", 1.0, "T1.FULL"), ("a", "R1", 3.0, "T2")]), s)
+    history = read_settings_history(spark, s)
+    if job == "trace":
+        found = lineage.trace(lineage.versions_by_key(history, COST_KEY, COST_PAYLOAD, COST_TIE_ORDER), F.lit("T2"), COST_KEY)
+    else:
+        found = changes.change_feed(changes.versions_per_batch(history, COST_KEY, COST_TIE_ORDER, COST_PAYLOAD), COST_KEY, COST_PAYLOAD)
+    assert _plan(found).split("\n\n")[0].count("Exchange (") == 1
