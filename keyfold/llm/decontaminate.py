@@ -1,8 +1,7 @@
 """Benchmark items that leaked into training documents, also as edited copies.
 
-Word triples that items share with documents are counted over the whole corpus. The
-rarest triple of every few in an item is a seed; wherever a seed occurs in a document, the
-item is aligned with the words around it (Smith-Waterman), and the score decides.
+Wherever a document has three words in a row of an item, the item is aligned with the
+words around them (Smith-Waterman), and the score decides.
 """
 
 from __future__ import annotations
@@ -16,11 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyfold.llm.staging import staged
-
 GRAM = 3
-# Of so many triples in a row the rarest is a seed, so any four unedited words hold one.
-STRETCH = 2
 MATCH, MISMATCH, GAP = 2, -1, -1
 # Benchmark items searched for at once; more are searched in turns.
 ITEMS_HELD = 50_000
@@ -60,9 +55,6 @@ class Items:
         at = np.searchsorted(self.grams, triples[found])
         return found[(at < len(self.grams)) & (self.grams[np.minimum(at, len(self.grams) - 1)] == triples[found])]
 
-    def keep(self, seeds: np.ndarray) -> Items:
-        return Items(self.ids, self.words, self.texts, self.grams[seeds], self.item[seeds], self.place[seeds])
-
 
 def index_items(ids: list, texts: list[str | None]) -> Items:
     words: dict[bytes, int] = {}
@@ -98,26 +90,54 @@ def align(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
     return best, end
 
 
-def leaks(seeds: Items, passage: np.ndarray, least: float) -> Iterator[tuple[int, float, int, int]]:
+def most_added(length: int | np.ndarray, least: float) -> np.ndarray:
+    """Words that a copy may have besides an item's own and still reach ``least``."""
+    return np.int64(np.ceil(2 * (1 - least) * np.asarray(length)))
+
+
+def copies(item: np.ndarray, text: np.ndarray, least: float) -> Iterator[tuple[int, int, int]]:
+    """(score, start, end) of each copy of ``item`` in ``text``; copies don't overlap."""
+    needed, longest = least * MATCH * len(item), len(item) + most_added(len(item), least)
+    parts = [(0, len(text))]
+    while parts:
+        low, high = parts.pop()
+        # A copy that starts in the first half of a piece ends in it.
+        stop = min(high, low + 2 * longest)
+        piece = text[low:stop]
+        # No alignment matches more words than the item and the piece share.
+        shared = min(np.isin(item, piece).sum(), np.isin(piece, item).sum())
+        score, end = align(item, piece) if shared >= least * len(item) else (0, 0)
+        if score < needed or not score:
+            if stop < high:
+                parts.append((low + longest, high))
+            continue
+        start = end - align(item[::-1], piece[:end][::-1])[1]
+        if start >= longest and stop < high:
+            parts += [(low + start, high), (low, low + start)]
+            continue
+        yield score, low + start, low + end
+        parts += [(low + end, high), (low, low + start)]
+
+
+def leaks(items: Items, passage: np.ndarray, least: float) -> Iterator[tuple[int, float, int, int]]:
     """(item, score, start, end) of items whose alignment reaches ``least`` of a full match."""
-    triples = seeds.triples(passage)
-    first, last = np.searchsorted(seeds.grams, triples), np.searchsorted(seeds.grams, triples, side="right")
+    triples = items.triples(passage)
+    first, last = np.searchsorted(items.grams, triples), np.searchsorted(items.grams, triples, side="right")
     counts = np.where(triples >= 0, last - first, 0)
     at = np.repeat(np.arange(len(triples)), counts)
     hit = np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-    starts = at - seeds.place[hit]
-    order = np.lexsort((starts, seeds.item[hit]))
-    item, starts = seeds.item[hit][order], starts[order]
-    lengths = np.array([len(seeds.texts[i]) for i in item])
-    cut = np.flatnonzero((np.diff(item) != 0) | (np.diff(starts) > lengths[1:])) + 1 if len(item) else []
+    starts = at - items.place[hit]
+    order = np.lexsort((starts, items.item[hit]))
+    item, starts = items.item[hit][order], starts[order]
+    lengths = np.array([len(items.texts[i]) for i in item], dtype=np.int64)
+    added = most_added(lengths, least)
+    # Windows that overlap are searched as one, so no copy is found twice.
+    cut = np.flatnonzero((np.diff(item) != 0) | (np.diff(starts) > (lengths + 2 * added)[1:])) + 1
     for part in np.split(np.arange(len(item)), cut) if len(item) else []:
-        own = seeds.texts[item[part[0]]]
-        low = max(0, starts[part[0]] - len(own) // 2)
-        window = passage[low : starts[part[-1]] + len(own) + len(own) // 2 + 1]
-        score, end = align(own, window)
-        if score >= least * MATCH * len(own):
-            length = align(own[::-1], window[:end][::-1])[1]
-            yield int(item[part[0]]), score / (MATCH * len(own)), int(low + end - length), int(low + end)
+        own, more = items.texts[item[part[0]]], added[part[0]]
+        low = max(0, starts[part[0]] - more)
+        for score, start, end in copies(own, passage[low : starts[part[-1]] + len(own) + more], least):
+            yield int(item[part[0]]), score / (MATCH * len(own)), int(low + start), int(low + end)
 
 
 def find_leaks(
@@ -126,8 +146,8 @@ def find_leaks(
     """(id, item, score, start_word, end_word) for each benchmark item found in a document.
 
     ``score`` is the alignment's score as a part of a full match, at least ``least``.
-    Copies that an item has several times in a document give a row each. Null and
-    empty texts hold no item, items of fewer than three words are not searched for, and
+    Copies that an item has several times in a document give a row each. A copy that
+    keeps no three words in a row is not searched for. Null and empty texts hold no item, items of fewer than three words are not searched for, and
     repeated rows or items are reported each. Other columns are ignored.
     """
     spark, found = docs.sparkSession, None
@@ -137,55 +157,26 @@ def find_leaks(
     for turn in range(turns):
         own = rows.where(F.pmod(F.xxhash64("item", "text"), F.lit(turns)) == turn).orderBy("item", "text").toPandas()
         items = index_items(own["item"].tolist(), own["text"].tolist())
-        reach = 2 * max([len(text) for text in items.texts], default=0)
+        longest = max([len(text) for text in items.texts], default=0)
+        reach = longest + most_added(longest, least)
         shared = spark.sparkContext.broadcast(items)
 
-        def near(batches, shared=shared, reach=reach):
-            for batch in batches:
-                held = [(doc, *part) for doc, text in zip(batch["id"], batch["text"], strict=True) for part in passages(shared.value, shared.value.numbers(text), reach)]
-                yield pd.DataFrame(held, columns=["id", "start", "words"])
-
-        parts = staged(texts.mapInPandas(near, "id string, start long, words array<long>"), "passages")
-
-        def occurring(batches, shared=shared):
-            for batch in batches:
-                for at in range(0, len(batch), 200):
-                    # A word that no item has parts the passages.
-                    words = np.concatenate([np.append(own, -1) for own in batch["words"][at : at + 200]])
-                    grams = shared.value.triples(words)
-                    known = shared.value.known(grams)
-                    yield pd.DataFrame({"gram": grams[known]}).value_counts().reset_index(name="seen")
-
-        counts = parts.mapInPandas(occurring, "gram long, seen long").groupBy("gram").agg(F.sum("seen").alias("seen")).toPandas()
-        seeds = spark.sparkContext.broadcast(rare_seeds(items, dict(zip(counts["gram"], counts["seen"], strict=True))))
-
-        def search(batches, seeds=seeds):
+        def search(batches, shared=shared, reach=reach):
             for batch in batches:
                 held = [
-                    (doc, seeds.value.ids[item], score, start + first, start + end)
-                    for doc, start, words in zip(batch["id"], batch["start"], batch["words"], strict=True)
-                    for item, score, first, end in leaks(seeds.value, words, least)
+                    (doc, shared.value.ids[item], score, start + first, start + end)
+                    for doc, text in zip(batch["id"], batch["text"], strict=True)
+                    for start, words in passages(shared.value, shared.value.numbers(text), reach)
+                    for item, score, first, end in leaks(shared.value, words, least)
                 ]
                 yield pd.DataFrame(held, columns=["id", "item", "score", "start_word", "end_word"])
 
-        here = parts.mapInPandas(search, "id string, item string, score double, start_word long, end_word long")
+        here = texts.mapInPandas(search, "id string, item string, score double, start_word long, end_word long")
         found = here if found is None else found.union(here)
     named = F.col("id").cast(docs.schema[id_col].dataType).alias(id_col), F.col("item").cast(benchmark.schema[item_col].dataType).alias(item_col)
     return found.select(*named, "score", "start_word", "end_word")
 
 
-def rare_seeds(items: Items, counts: dict[int, int]) -> Items:
-    """Of each few triples in a row of an item, the one that occurs least."""
-    order = np.lexsort((items.place, items.item))
-    seen = np.array([counts.get(gram, 0) for gram in items.grams[order].tolist()], dtype=np.int64)
-    chosen = np.zeros(len(order), bool)
-    for own in np.split(np.arange(len(order)), np.flatnonzero(np.diff(items.item[order])) + 1):
-        for start in range(max(1, len(own) - STRETCH + 1) if len(own) else 0):
-            part = own[start : start + STRETCH]
-            chosen[part[seen[part].argmin()]] = True
-    return items.keep(np.sort(order[chosen]))
-
-
 def drop_leaking(docs: DataFrame, benchmark: DataFrame, least: float = 0.5, text_col: str = "text", **columns: str) -> DataFrame:
     """Rows of ``docs`` in which no benchmark item is found; all columns are kept.
 

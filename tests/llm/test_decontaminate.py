@@ -38,6 +38,18 @@ def test_exact_and_edited_copies_are_found_and_clean_documents_stay(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(doc for doc, _ in docs if doc is not None and not 100 <= doc < 300)
 
 
+def test_copies_with_every_fourth_word_replaced_and_copies_in_a_row_are_found(spark):
+    item = [f"w{k}" for k in range(24)]
+    edited = [word if k % 4 != 3 else f"x{k}" for k, word in enumerate(item)]
+    # The triples that the edits destroyed occur nowhere, the others in several documents.
+    docs = [(k, " ".join(["a"] * k + edited + ["b"] * 9)) for k in range(3)] + [(3, " ".join(item * 9 + edited))]
+    documents = spark.createDataFrame(docs, "doc_id long, text string")
+    found = find_leaks(documents, spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")).collect()
+    part = (2 * 18 - 5) / 48
+    expected = [(k, part, k, k + 23) for k in range(3)] + [(3, 1.0, 24 * k, 24 * k + 24) for k in range(9)] + [(3, part, 216, 239)]
+    assert sorted((r.doc_id, r.score, r.start_word, r.end_word) for r in found) == sorted(expected)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c d")], "doc_id long, text string")
     benchmark = spark.createDataFrame([(1, "a b c d")], "item_id long, text string")
