@@ -107,6 +107,25 @@ def close_pairs(prints: np.ndarray, reach: int):
             yield block[i], rest[at + j]
 
 
+def local_groups(prints: np.ndarray, reach: int) -> np.ndarray:
+    """For each of the sorted ``prints``, the place of the first that links lead to."""
+    label, found, held = np.arange(len(prints)), [], 0
+
+    def merge() -> np.ndarray:
+        i, j = (np.concatenate(side) for side in zip(*found, strict=True))
+        return local_components(len(prints), i, j)[label]
+
+    for a, b in close_pairs(prints, reach):
+        i, j = label[np.searchsorted(prints, a)], label[np.searchsorted(prints, b)]
+        # After a merge, the later of two fingerprints may have the smaller label.
+        apart = i != j
+        found.append((i[apart], j[apart]))
+        held += apart.sum()
+        if held > PAIRS_HELD:
+            label, found, held = merge(), [], 0
+    return merge() if found else label
+
+
 def in_blocks(shards: DataFrame) -> DataFrame:
     """``shards`` with low and high, which number the blocks compared in one task.
 
@@ -147,21 +166,7 @@ def simhash_groups(docs: DataFrame, max_bits: int, shingle: int, id_col: str = "
     def link(shard: pd.DataFrame) -> pd.DataFrame:
         """Each linked fingerprint with one of its group in this shard."""
         own = np.sort(shard["print"].to_numpy("int64").view("uint64"))
-        label, found, held = np.arange(len(own)), [], 0
-
-        def merge() -> np.ndarray:
-            i, j = (np.concatenate(side) for side in zip(*found, strict=True))
-            return local_components(len(own), i, j)[label]
-
-        for a, b in close_pairs(own, max_bits):
-            i, j = label[np.searchsorted(own, a)], label[np.searchsorted(own, b)]
-            apart = i < j
-            found.append((i[apart], j[apart]))
-            held += apart.sum()
-            if held > PAIRS_HELD:
-                label, found, held = merge(), [], 0
-        if found:
-            label = merge()
+        label = local_groups(own, max_bits)
         linked = label != np.arange(len(own))
         return pd.DataFrame({"a": own[linked].view("int64"), "b": own[label[linked]].view("int64")})
 

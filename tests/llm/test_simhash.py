@@ -1,12 +1,14 @@
 """Fingerprints and groups against a plain comparison of all pairs."""
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
 import xxhash
 
 from keyfold.llm import simhash
+from keyfold.llm.graph import local_components
 
 SCHEMA = "doc_id long, text string, fingerprint string, shard int"
 
@@ -33,9 +35,10 @@ def plain_groups(prints, max_bits):
     return smallest
 
 
-@pytest.mark.parametrize("block", [simhash.BLOCK, 9])
-def test_groups_equal_a_comparison_of_all_pairs(spark, monkeypatch, block):
+@pytest.mark.parametrize(("block", "held"), [(simhash.BLOCK, simhash.PAIRS_HELD), (9, 3)])
+def test_groups_equal_a_comparison_of_all_pairs(spark, monkeypatch, block, held):
     monkeypatch.setattr(simhash, "BLOCK", block)
+    monkeypatch.setattr(simhash, "PAIRS_HELD", held)
     rng = random.Random(1)
     words = [f"w{k}" for k in range(300)]
     texts = [None, "", " \n", "One", "one", "two words", "Ünï ünï ÜNÏ é"]
@@ -77,6 +80,18 @@ def test_the_tree_finds_every_close_pair(reach):
     assert shards | {(j, i) for i, j in shards} == expected
 
 
+def test_a_tight_group_keeps_all_links_when_they_are_merged_in_turns(monkeypatch):
+    monkeypatch.setattr(simhash, "PAIRS_HELD", 50)
+    rng = np.random.default_rng(3)
+    for _ in range(8):
+        bits = rng.permutation(64)[:24].tolist()
+        near = [sum(1 << bit for bit in some) for size in range(6) for some in combinations(bits, size)]
+        prints = np.unique(rng.choice(np.array(near, dtype=np.uint64), 1200, replace=False))
+        assert len(prints) > simhash.LEAF and simhash.split(prints, 2) is None
+        i, j = np.nonzero(np.bitwise_count(prints[:, None] ^ prints[None]) <= 2)
+        assert np.array_equal(simhash.local_groups(prints, 2), local_components(len(prints), i, j))
+
+
 def test_a_long_text_is_hashed_in_slices(monkeypatch):
     text = " ".join(f"w{k % 37} x{k % 11}" for k in range(400))
     monkeypatch.setattr(simhash, "SLICE", 50)
