@@ -2,9 +2,10 @@
 
 A first graph joins vectors on the same side of random planes. Each round then compares
 all that stand in a common neighbourhood, and every vector keeps its best finds. Lists
-that hold only links may hide more, so they grow. What the links connect is a component,
-and within components all links are counted exactly, in blocks. Rounds go on until a
-brute-force count for a sample of vectors confirms the links.
+that hold only links may hide more, so they grow. Links that no list has room for still
+join what they connect: a component. Within components all links are counted exactly, in
+blocks. Rounds go on until a brute-force count for a sample of vectors confirms the
+links; if none does, all vectors are compared.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyfold.llm.graph import connected_components
+from keyfold.llm.graph import connected_components, local_components
 from keyfold.llm.staging import staged, task_count
 
 # Neighbours a list starts with and grows to.
@@ -24,8 +25,8 @@ TREES, PLANES = 6, 30
 LEAF, TOGETHER = 64, 256
 # Vectors per block when links are counted.
 BLOCK = 2048
-# Vectors that the audit counts links for by brute force, what it asks for, and rounds at most.
-AUDITED, RECALL, ROUNDS = 1024, 0.99, 8
+# Vectors that the audit counts links for by brute force, and rounds at most.
+AUDITED, ROUNDS = 1024, 8
 
 
 def unit(vectors: pd.Series) -> np.ndarray:
@@ -46,10 +47,20 @@ def in_chunks(rows: DataFrame, keys: list[str], member: str) -> DataFrame:
     return rows.join(sizes, keys).withColumn("chunk", F.pmod(F.xxhash64(member, *keys), F.col("chunks"))).drop("chunks")
 
 
+def joined(ids: np.ndarray, i: np.ndarray, j: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The fewest pairs of ``ids`` that connect what the links ``i[k]-j[k]`` connect."""
+    first = local_components(len(ids), i, j)
+    later = np.flatnonzero(first != np.arange(len(ids)))
+    return ids[later], ids[first[later]]
+
+
 def best_pairs(rows: pd.DataFrame, keys: list[str], threshold: float) -> pd.DataFrame:
-    """For each vector of a neighbourhood, those beside it that beat its list's last entry."""
-    out = []
-    rows = rows.drop_duplicates([*keys, "id"])
+    """For each vector of a neighbourhood, those beside it that beat its list's last entry.
+
+    Rows that are not ``listed`` tell what all links of the neighbourhood connect.
+    """
+    out, joins = [], []
+    rows = rows.drop_duplicates([*keys, "id"]).sort_values("id", ignore_index=True)
     matrix, ids, size, least = unit(rows["vector"]), rows["id"].to_numpy(), rows["size"].to_numpy(), rows["least"].to_numpy()
     for at in rows.groupby(keys, sort=False).indices.values():
         if len(at) < 2:
@@ -61,19 +72,26 @@ def best_pairs(rows: pd.DataFrame, keys: list[str], threshold: float) -> pd.Data
         own = np.take_along_axis(near, best, axis=1)
         i, j = np.nonzero(own > least[at][:, None])
         out.append((ids[at[i]], ids[at[best[i, j]]], own[i, j]))
+        joins.append(joined(ids[at], *np.nonzero(near >= threshold)))
     a, b, near = (np.concatenate(x) for x in zip(*out, strict=True)) if out else (ids[:0], ids[:0], least[:0])
-    return pd.DataFrame({"id": a, "near": np.round(near, 6), "other": b, "linked": near >= threshold})
+    listed = pd.DataFrame({"id": a, "near": np.round(near, 6), "other": b, "linked": near >= threshold, "listed": True})
+    a, b = (np.concatenate(x) for x in zip(*joins, strict=True)) if joins else (ids[:0], ids[:0])
+    return pd.concat([listed, pd.DataFrame({"id": a, "near": 0.0, "other": b, "linked": True, "listed": False}).drop_duplicates()])
 
 
 def merged(found: DataFrame, sizes: DataFrame) -> DataFrame:
-    """(id, size, least, list): each vector's best finds; a list of links only may be twice as long next."""
-    lists = found.groupBy("id").agg(F.sort_array(F.collect_set(F.struct("near", "other", "linked")), asc=False).alias("list"))
+    """(id, size, least, list, joined): each vector's best finds, and others of its component.
+
+    A list of links only may be twice as long next.
+    """
+    best = F.collect_set(F.when(F.col("listed"), F.struct("near", "other", "linked")))
+    lists = found.groupBy("id").agg(F.sort_array(best, asc=False).alias("list"), F.collect_set(F.when(~F.col("listed"), F.col("other"))).alias("joined"))
     lists = sizes.select("id", "size").join(lists, "id").withColumn("list", F.slice("list", F.lit(1), F.col("size")))
     full = F.size("list") == F.col("size")
     last = F.element_at("list", -1)
     grows = full & last["linked"] & (F.col("size") < MOST)
     least = F.when(full & ~grows, last["near"]).otherwise(F.lit(-2.0))
-    return lists.select("id", F.when(grows, F.col("size") * 2).otherwise(F.col("size")).alias("size"), least.alias("least"), "list")
+    return lists.select("id", F.when(grows, F.col("size") * 2).otherwise(F.col("size")).alias("size"), least.alias("least"), "list", "joined")
 
 
 def first_graph(nodes: DataFrame, threshold: float) -> DataFrame:
@@ -100,7 +118,7 @@ def compared(rows: DataFrame, keys: list[str], threshold: float) -> DataFrame:
     calls = max(task_count(rows), 64)
     rows = rows.withColumn("call", F.pmod(F.xxhash64(*keys), F.lit(calls)))
     return rows.groupBy("call").applyInPandas(
-        lambda part: best_pairs(part, keys, threshold), "id long, near double, other long, linked boolean"
+        lambda part: best_pairs(part, keys, threshold), "id long, near double, other long, linked boolean, listed boolean"
     )
 
 
@@ -111,18 +129,44 @@ def refined(nodes: DataFrame, graph: DataFrame, threshold: float) -> DataFrame:
     around = around.union(graph.selectExpr("id centre", "id")).distinct()
     members = nodes.select("id", "vector").join(graph.select("id", "size", "least"), "id")
     finds = compared(in_chunks(around, ["centre"], "id").join(members, "id"), ["centre", "chunk"], threshold)
-    return staged(merged(finds.union(edges.select("id", "near", "other", "linked")), graph), "neighbours")
+    known = edges.select("id", "near", "other", "linked", F.lit(True)).union(
+        graph.select("id", F.lit(0.0), F.explode("joined"), F.lit(True), F.lit(False))
+    )
+    return staged(merged(finds.union(known), graph), "neighbours")
+
+
+def links_of(graph: DataFrame) -> DataFrame:
+    """Pairs (a, b) that connect the components found so far."""
+    listed = graph.select("id", F.explode("list").alias("entry")).where("entry.linked").selectExpr("id a", "entry.other b")
+    return listed.union(graph.select("id", F.explode("joined")))
 
 
-def counted_links(nodes: DataFrame, graph: DataFrame, threshold: float) -> DataFrame:
+def in_blocks(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """``rows`` with low and high, which number two blocks; every two rows of a key meet in some."""
+    sizes = rows.groupBy(keys).agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    rows = rows.join(sizes, keys).withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")))
+    rows = rows.withColumn("beside", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    return rows.withColumns({"low": F.least("own", "beside"), "high": F.greatest("own", "beside")})
+
+
+def all_links(nodes: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (a, b) that connect all components, from comparing all vectors of a label and length."""
+
+    def compare(part: pd.DataFrame) -> pd.DataFrame:
+        matrix, own = unit(part["vector"]), part["own"].to_numpy()
+        a, b = np.flatnonzero(own == part["low"].iloc[0]), np.flatnonzero(own == part["high"].iloc[0])
+        i, j = np.nonzero(matrix[a] @ matrix[b].T >= threshold)
+        return pd.DataFrame(dict(zip("ab", joined(part["id"].to_numpy(), a[i], b[j]), strict=True)))
+
+    keys = ["label", "length"]
+    return in_blocks(nodes, keys).groupBy(*keys, "low", "high").applyInPandas(compare, "a long, b long")
+
+
+def counted_links(nodes: DataFrame, edges: DataFrame, threshold: float) -> DataFrame:
     """(id, component, n_links) of linked vectors; links are counted among all of a component."""
-    edges = graph.select("id", F.explode("list").alias("entry")).where("entry.linked").selectExpr("id a", "entry.other b")
     of = connected_components(edges).withColumnRenamed("node", "id")
-    sizes = of.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    rows = of.join(sizes, "component").join(nodes.select("id", "copies", "vector"), "id")
-    rows = rows.withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")))
-    rows = rows.withColumn("beside", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    rows = rows.withColumns({"low": F.least("own", "beside"), "high": F.greatest("own", "beside"), "call": F.pmod(F.xxhash64("component"), F.lit(task_count(nodes)))})
+    rows = in_blocks(of, ["component"]).join(nodes.select("id", "copies", "vector"), "id")
+    rows = rows.withColumn("call", F.pmod(F.xxhash64("component"), F.lit(task_count(nodes))))
 
     def count(part: pd.DataFrame) -> pd.DataFrame:
         matrix, copies, own = unit(part["vector"]), part["copies"].to_numpy(), part["own"].to_numpy()
@@ -178,9 +222,11 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.98, id_col: str = "vec
     graph = staged(merged(first_graph(nodes, threshold), start), "neighbours")
     for _ in range(ROUNDS):
         graph = refined(nodes, graph, threshold)
-        links = counted_links(nodes, graph, threshold)
-        if audited_recall(nodes, links, threshold) >= RECALL:
+        links = counted_links(nodes, links_of(graph), threshold)
+        if audited_recall(nodes, links, threshold) == 1:
             break
+    else:
+        links = counted_links(nodes, all_links(nodes, threshold), threshold)
     found = nodes.join(links, "id", "left").select(
         "label", "vector", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id")
     )

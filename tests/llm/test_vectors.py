@@ -1,13 +1,17 @@
 """Links between vectors against all cosines."""
 
 import numpy as np
+import pytest
 
+from keyfold.llm import vectors as module
 from keyfold.llm.vectors import link_vectors
 
 SCHEMA = "vec_id long, embedding array<float>, label int, id long, component string"
 
 
-def test_links_equal_a_comparison_of_all_pairs(spark):
+@pytest.mark.parametrize("rounds", [module.ROUNDS, 0])
+def test_links_equal_a_comparison_of_all_pairs(spark, monkeypatch, rounds):
+    monkeypatch.setattr(module, "ROUNDS", rounds)
     rng = np.random.default_rng(6)
     base = rng.normal(size=(150, 16))
     near = base[:40] + rng.normal(scale=0.05, size=(40, 16))
@@ -31,5 +35,18 @@ def test_links_equal_a_comparison_of_all_pairs(spark):
     assert found == expected
 
 
+def test_links_between_clusters_that_fill_all_neighbour_lists_are_kept(spark):
+    rng = np.random.default_rng(4)
+    centres = np.zeros((2, 16))
+    centres[:, 0], centres[1, 1] = 1, np.tan(np.arccos(0.978))
+    vectors = np.vstack([centre + rng.normal(scale=0.004, size=(150, 16)) for centre in centres]).astype("float32")
+    unit = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.98
+    assert linked[:150, :150].all() and linked[150:, 150:].all() and 0 < linked[:150, 150:].mean() < 0.1
+    rows = [(k, vector.tolist(), 0, 0, "x") for k, vector in enumerate(vectors)]
+    found = {r.vec_id: (r.n_links, r.component_id) for r in link_vectors(spark.createDataFrame(rows, SCHEMA), 0.98).collect()}
+    assert found == {k: (int(linked[k].sum()) - 1, 0) for k in range(300)}
+
+
 def test_an_empty_table(spark):
     assert link_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
