@@ -14,15 +14,18 @@ from pyspark.sql import functions as F
 from keyfold.llm.staging import staged
 
 # Titles that announce a name, by the gender they tell.
-MEN = ["Mr", "Herr", "Señor", "Sr", "Monsieur", "Господин"]
-WOMEN = ["Mrs", "Ms", "Miss", "Frau", "Señora", "Sra", "Madame", "Mme", "Госпожа"]
-NAME = r"\p{Lu}[\p{L}'’-]{1,40}"
+MEN = ["Mr", "Mister", "Sir", "Herr", "Herrn", "Señor", "Sr", "Don", "Monsieur", "Господин"]
+WOMEN = ["Mrs", "Ms", "Miss", "Madam", "Lady", "Frau", "Señora", "Señorita", "Sra", "Srta", "Dra", "Doña", "Madame", "Mademoiselle", "Mme", "Mlle", "Госпожа"]
+ANYONE = ["Mx", "Dr", "Doctor", "Doktor", "Docteur", "Prof", "Professor", "Profesor", "Professeur", "Доктор", "Профессор"]
+TITLES = rf"(?:(?:{'|'.join(MEN + WOMEN + ANYONE)})\.? )"
+# A possessive s is no part of a name.
+NAME = r"\p{Lu}(?:\p{L}|['’-](?!s(?!\p{L}))(?=\p{L})){1,40}"
 OUTSIDE = r"(?<![\p{L}\p{N}])"
 BETWEEN = r"[^\p{L}\p{N}]{1,8}"
 
 KINDS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}+@[\p{L}\p{N}-]{1,63}(?:\.[\p{L}\p{N}-]{1,63}){1,8}",
-    "name": rf"{OUTSIDE}(?:{'|'.join(MEN + WOMEN)})\.? {NAME}(?: {NAME})?",
+    "name": rf"{OUTSIDE}{TITLES}{{1,4}}{NAME}(?: {NAME})?",
     "key": rf"{OUTSIDE}(?:(?=[a-fA-F]{{0,64}}[0-9])[0-9a-fA-F]{{32,128}}|AKIA[0-9A-Z]{{16}}|gh[pousr]_[A-Za-z0-9]{{36}}|sk-[A-Za-z0-9-]{{20,90}})(?![\p{{L}}\p{{N}}])",
     "address": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
     "number": rf"\+\d{{1,3}}{BETWEEN}\d{{2,4}}(?:{BETWEEN}\d{{2,4}}){{1,3}}(?!\d)|\+\d{{8,15}}(?!\d)|(?<!\d)(?:\(\d{{3}}\) ?|\d{{3}}-)\d{{3}}-\d{{4}}(?!\d)"
@@ -31,12 +34,18 @@ KINDS = {
 }
 ANY = "|".join(KINDS.values())
 # What every kind needs, and most texts lack.
-HINT = rf"[0-9@]|AKIA|gh[pousr]_|sk-|(?:{'|'.join(MEN + WOMEN)})\.? \p{{Lu}}"
+HINT = rf"[0-9@]|AKIA|gh[pousr]_|sk-|{TITLES}\p{{Lu}}"
+# Words that may stand for a name where no title announces one.
+MENTION = rf"{OUTSIDE}{NAME}(?![\p{{L}}\p{{N}}])"
+# Sentences start with these, so without a title they are no names, even if one follows "Sr." or "Dr.".
+OPENERS = ["The", "He", "She", "It", "They", "We", "You", "This", "That", "His", "Her", "In", "On", "At", "And", "But", "El", "La", "Der", "Die", "Das", "Er", "Sie", "Le", "Les", "Il", "Elle"]
+# Kinds of names, in the order in which a mention is looked up.
+NAMES = ["family", "woman", "man", "person"]
 
 # Syllables and endings that made-up names are composed of, by script.
 LATIN = ["ba", "de", "fi", "go", "lu", "ma", "ne", "ri", "so", "tu", "va", "be", "di", "ka", "lo", "mi"]
 CYRILLIC = ["ба", "де", "фи", "го", "лу", "ма", "не", "ри", "со", "ту", "ва", "бе", "ди", "ка", "ло", "ми"]
-ENDINGS = {"latin": {"man": "n", "woman": "a", "family": "sen"}, "cyrillic": {"man": "н", "woman": "на", "family": "нко"}}
+ENDINGS = {"latin": {"man": "n", "woman": "a", "family": "sen", "person": "l"}, "cyrillic": {"man": "н", "woman": "на", "family": "нко", "person": "л"}}
 
 
 def parts_of(match: Column) -> Column:
@@ -48,12 +57,17 @@ def parts_of(match: Column) -> Column:
     def part(kind: str, value: Column) -> Column:
         return F.struct(F.lit(kind).alias("kind"), value.alias("value"))
 
-    words = F.split(match, " ")
+    words = F.split(F.regexp_replace(match, f"^{TITLES}{{1,4}}", ""), " ")
     family = part("family", F.element_at(words, -1))
-    first = F.when(match.rlike(f"^(?:{'|'.join(WOMEN)})\\b"), part("woman", F.get(words, F.lit(1)))).otherwise(part("man", F.get(words, F.lit(1))))
+
+    def told(titles: list[str]) -> Column:
+        return match.rlike(rf"^{TITLES}{{0,3}}(?:{'|'.join(titles)})\.? ")
+
+    kind = F.when(told(WOMEN), "woman").when(told(MEN), "man").otherwise("person")
+    first = F.struct(kind.alias("kind"), words[0].alias("value"))
     return (
         F.when(match.contains("@"), F.array(part("email", F.lower(match))))
-        .when(match.rlike(f"^(?:{KINDS['name']})$"), F.when(F.size(words) > 2, F.array(first, family)).otherwise(F.array(family)))
+        .when(match.rlike(f"^(?:{KINDS['name']})$"), F.when(F.size(words) > 1, F.array(first, family)).otherwise(F.array(family)))
         .when(match.rlike(f"^(?:{KINDS['key']})$"), F.array(part("key", match)))
         .when(match.rlike(f"^(?:{KINDS['address']})$"), F.array(part("address", match)))
         .otherwise(F.array(part("number", F.regexp_replace(match, r"\D", ""))))
@@ -137,16 +151,45 @@ def rewritten(match: Column, surrogates: Column) -> Column:
     kind = parts[0]["kind"]
     return (
         F.when(kind == "number", F.aggregate(F.split(match, ""), F.lit(""), fill))
-        .when(kind.isin("man", "woman", "family"), F.concat(F.substring_index(match, " ", 1), F.lit(" "), F.array_join(new, " ")))
+        .when(kind.isin(NAMES), F.concat(F.regexp_extract(match, f"^{TITLES}{{1,4}}", 0), F.array_join(new, " ")))
         .otherwise(new[0])
     )
 
 
+def filled(between: Column, new: Column) -> Column:
+    """The pieces of a split text with ``new`` between them."""
+    return F.array_join(F.transform(between, lambda part, at: F.concat(part, F.coalesce(F.get(new, at), F.lit("")))), "")
+
+
+def mention(word: Column, surrogates: Column) -> Column:
+    """The surrogate of a word that is a name in the same text, or null."""
+    return F.when(~word.isin(OPENERS), F.coalesce(*(surrogates[F.struct(F.lit(kind).alias("kind"), word.alias("value"))] for kind in NAMES)))
+
+
+def without_mentions(text: Column, surrogates: Column) -> Column:
+    """``text`` with surrogates also for names that stand without a title."""
+    new = F.transform(F.regexp_extract_all(text, F.lit(MENTION), F.lit(0)), lambda word: F.coalesce(mention(word, surrogates), word))
+    return filled(F.split(text, MENTION, -1), new)
+
+
+def mentions(text: Column, surrogates: Column) -> Column:
+    """How many names ``without_mentions`` replaces."""
+    return F.size(F.filter(F.regexp_extract_all(text, F.lit(MENTION), F.lit(0)), lambda word: mention(word, surrogates).isNotNull()))
+
+
+def same_person(table: DataFrame) -> DataFrame:
+    """``table`` with one surrogate for a first name, whether or not its title tells a gender."""
+    told = table.where(F.col("kind").isin("man", "woman")).groupBy("value").agg(F.max_by("surrogate", "kind").alias("told"))
+    known = F.when(F.col("kind") == "person", F.col("told"))
+    return table.join(told, "value", "left").select("kind", "value", F.coalesce(known, "surrogate").alias("surrogate"))
+
+
 def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """``docs`` with surrogates in ``text_col`` and a column n_replaced.
 
     Found are mail addresses, network addresses, phone, card, account and social
-    security numbers, access keys, and names after a title. ``key`` decides the
+    security numbers, access keys, and names after a title, which are then also replaced
+    wherever else they stand as whole words in the same text. ``key`` decides the
     surrogates; whoever lacks it can't repeat them. Null and empty texts stay as they
     are with n_replaced 0, repeated rows are treated alike, and all columns are kept
     (one named n_replaced is replaced).
@@ -157,7 +200,7 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
     # Texts are told apart by a hash: ids may be null or repeat. Two texts of one hash only share a map.
     found = docs.where(has_any).select(F.xxhash64(text).alias("of_text"), F.explode(F.array_distinct(matches)).alias("match"))
     found = staged(found.distinct().select("of_text", F.explode(parts_of(F.col("match"))).alias("part")).distinct(), "personal")
-    table = surrogate_table(found.select("part.kind", "part.value").distinct(), key)
+    table = same_person(surrogate_table(found.select("part.kind", "part.value").distinct(), key))
     named = found.select("of_text", "part.kind", "part.value").join(table, ["kind", "value"])
     entry = F.struct(F.struct("kind", "value").alias("part"), F.col("surrogate"))
     maps = named.groupBy("of_text").agg(F.map_from_entries(F.collect_list(entry)).alias("surrogates"))
@@ -165,9 +208,11 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
     touched = docs.where(has_any).select(F.struct("*").alias("doc"), text.alias("text"), F.xxhash64(text).alias("of_text")).join(maps, "of_text")
     matches = F.regexp_extract_all("text", F.lit(ANY), F.lit(0))
     new = F.transform(matches, lambda match: rewritten(match, F.col("surrogates")))
-    between = F.split("text", ANY, -1)
-    joined = F.array_join(F.transform(between, lambda part, at: F.concat(part, F.coalesce(F.get(new, at), F.lit("")))), "")
+    between, surrogates = F.split("text", ANY, -1), F.col("surrogates")
+    named = F.exists(F.map_keys(surrogates), lambda part: part["kind"].isin(NAMES))
+    rest = F.when(named, F.transform(between, lambda part: without_mentions(part, surrogates))).otherwise(between)
+    again = F.when(named, F.aggregate(between, F.lit(0), lambda n, part: n + mentions(part, surrogates))).otherwise(0)
     columns = [c for c in docs.columns if c != "n_replaced"]
-    own = [joined.alias(c) if c == text_col else F.col("doc")[c].alias(c) for c in columns]
+    own = [filled(rest, new).alias(c) if c == text_col else F.col("doc")[c].alias(c) for c in columns]
     clean = docs.where(~has_any).withColumn("n_replaced", F.lit(0)).select(*columns, "n_replaced")
-    return clean.union(touched.select(*own, F.size(matches).alias("n_replaced")))
+    return clean.union(touched.select(*own, (F.size(matches) + again).alias("n_replaced")))

@@ -34,6 +34,23 @@ def test_surrogates_keep_kind_format_and_identity(spark):
     assert all(other[k] != new[k] for k in range(4))
 
 
+def test_names_are_also_replaced_where_no_title_stands(spark):
+    texts = [
+        "Mrs. Ann Smith called. Ann Smith said that Smith's car and Annex 5 are fine, Ann.",
+        "Frau Prof. Dr. Eva Maier und Dr. Ann Smith. Maier ging.",
+        "He met John Gray Sr. He and Dr. Lee's dog left. He saw Lee.",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    rows = pii.replace_personal_data(docs, "secret").orderBy("doc_id").collect()
+    assert [row.n_replaced for row in rows] == [5, 3, 3]
+    first = re.fullmatch(r"Mrs\. (\w+a) (\w+sen) called\. (\w+) (\w+) said that (\w+)'s car and Annex 5 are fine, (\w+)\.", rows[0].text)
+    assert first and first[1] == first[3] == first[6] and first[2] == first[4] == first[5]
+    second = re.fullmatch(r"Frau Prof\. Dr\. (\w+a) (\w+sen) und Dr\. (\w+) (\w+)\. (\w+) ging\.", rows[1].text)
+    assert second and second[2] == second[5] and (second[3], second[4]) == (first[1], first[2])
+    third = re.fullmatch(r"He met John Gray Sr\. \w+sen and Dr\. (\w+sen)'s dog left\. He saw (\w+)\.", rows[2].text)
+    assert third and third[1] == third[2]
+
+
 def test_surrogates_are_distinct_where_the_first_draw_collides(spark):
     values = spark.range(12_000).select(F.lit("family").alias("kind"), F.concat(F.lit("Name"), "id").alias("value"))
     drawn = values.withColumn("surrogate", pii.drawn(F.col("kind"), F.col("value"), F.lit(0), "secret"))
