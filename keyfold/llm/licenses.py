@@ -22,7 +22,7 @@ IN_WORD = np.array([c >= 0x80 or chr(c).isdigit() or chr(c).islower() for c in r
 # Phrases whose words must stand consecutively, and the labels they give.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-# Licence families: label, a word every statement of it holds, pattern of its name, versions.
+# Licence families: label, a word that every spelling of the pattern holds, pattern of its name, versions.
 FAMILIES = [
     ("agpl", "affero", r"(?:gnu )?affero general public licen[sc]e", ["1.0", "3.0"]),
     ("apache", "apache", r"apache(?: software)?(?: licen[sc]e)?", ["1.0", "1.1", "2.0"]),
@@ -32,41 +32,95 @@ FAMILIES = [
     ("bsd-3-clause", "bsd", r"(?:bsd[ -]3[ -]clause|3[ -]clause bsd|(?:new|revised|modified) bsd)(?: licen[sc]e)?", []),
     ("bsd-4-clause", "bsd", r"(?:bsd[ -]4[ -]clause|4[ -]clause bsd|original bsd)(?: licen[sc]e)?", []),
     ("bsl", "boost", r"boost software licen[sc]e", ["1.0"]),
-    ("busl", "business source", r"business source licen[sc]e", ["1.0", "1.1"]),
-    ("cc-by", "by", r"(?:cc[ -]by|creative commons attribution)", ["1.0", "2.0", "2.5", "3.0", "4.0"]),
+    ("busl", "business", r"business source licen[sc]e", ["1.0", "1.1"]),
+    ("cc-by", "by", r"cc[ -]by", ["1.0", "2.0", "2.5", "3.0", "4.0"]),
     ("cc-by-nc", "nc", r"cc[ -]by[ -]nc", ["1.0", "2.0", "2.5", "3.0", "4.0"]),
     ("cc-by-nc-nd", "nd", r"cc[ -]by[ -]nc[ -]nd", ["1.0", "2.0", "2.5", "3.0", "4.0"]),
     ("cc-by-nc-sa", "sa", r"cc[ -]by[ -]nc[ -]sa", ["1.0", "2.0", "2.5", "3.0", "4.0"]),
     ("cc-by-nd", "nd", r"cc[ -]by[ -]nd", ["1.0", "2.0", "2.5", "3.0", "4.0"]),
     ("cc-by-sa", "sa", r"cc[ -]by[ -]sa", ["1.0", "2.0", "2.5", "3.0", "4.0"]),
     ("cc0", "cc0", r"cc0", ["1.0"]),
-    ("cddl", "common development", r"common development and distribution licen[sc]e", ["1.0", "1.1"]),
-    ("cpl", "common public", r"common public licen[sc]e", ["1.0"]),
+    ("cddl", "development", r"common development and distribution licen[sc]e", ["1.0", "1.1"]),
+    ("cpl", "common", r"common public licen[sc]e", ["1.0"]),
     ("epl", "eclipse", r"eclipse public licen[sc]e", ["1.0", "2.0"]),
-    ("eupl", "european union", r"european union public licen[sc]e", ["1.0", "1.1", "1.2"]),
-    ("gfdl", "free documentation", r"(?:gnu )?free documentation licen[sc]e", ["1.1", "1.2", "1.3"]),
-    ("gpl", "general public", r"(?:gnu )?general public licen[sc]e", ["1.0", "2.0", "3.0"]),
+    ("eupl", "european", r"european union public licen[sc]e", ["1.0", "1.1", "1.2"]),
+    ("gfdl", "documentation", r"(?:gnu )?free documentation licen[sc]e", ["1.1", "1.2", "1.3"]),
+    ("gpl", "general", r"(?:gnu )?general public licen[sc]e", ["1.0", "2.0", "3.0"]),
     ("isc", "isc", r"isc(?: licen[sc]e)?", []),
     ("lgpl", "lesser", r"(?:gnu )?lesser general public licen[sc]e", ["2.0", "2.1", "3.0"]),
     ("lppl", "latex", r"latex project public licen[sc]e", ["1.0", "1.2", "1.3"]),
     ("mit", "mit", r"mit(?: licen[sc]e)?", []),
     ("mpl", "mozilla", r"mozilla public licen[sc]e", ["1.0", "1.1", "2.0"]),
     ("ms-pl", "microsoft", r"microsoft public licen[sc]e", []),
-    ("odbl", "open database", r"open (?:data commons open )?database licen[sc]e", ["1.0"]),
-    ("ofl", "open font", r"(?:sil )?open font licen[sc]e", ["1.0", "1.1"]),
-    ("osl", "open software", r"open software licen[sc]e", ["1.0", "2.0", "2.1", "3.0"]),
+    ("odbl", "database", r"open (?:data commons open )?database licen[sc]e", ["1.0"]),
+    ("ofl", "font", r"(?:sil )?open font licen[sc]e", ["1.0", "1.1"]),
+    ("osl", "software", r"open software licen[sc]e", ["1.0", "2.0", "2.1", "3.0"]),
     ("psf", "python", r"python software foundation licen[sc]e", ["2.0"]),
     ("unlicense", "unlicense", r"unlicense", []),
     ("wtfpl", "wtfpl", r"wtfpl", ["1.0", "2.0"]),
     ("zlib", "zlib", r"zlib(?: licen[sc]e)?", []),
     ("zpl", "zope", r"zope public licen[sc]e", ["1.1", "2.0", "2.1"]),
+    # Other spellings and abbreviations.
+    ("agpl", "agpl", r"(?:gnu )?agpl(?: licen[sc]e)?", ["1.0", "3.0"]),
+    ("bsd", "bsd", r"bsd(?:[ -](?:style|like))?(?: licen[sc]e)?", []),
+    ("cc-by", "creative", r"creative commons[ -]attribution", ["1.0", "2.0", "2.5", "3.0", "4.0"]),
+    ("cc-by-nc", "creative", r"creative commons[ -]attribution[ -]non-?commercial", ["1.0", "2.0", "2.5", "3.0", "4.0"]),
+    ("cc-by-nc-nd", "creative", r"creative commons[ -]attribution[ -]non-?commercial[ -]no-?deriv(?:ative)?s?(?: works)?", ["1.0", "2.0", "2.5", "3.0", "4.0"]),
+    ("cc-by-nc-sa", "creative", r"creative commons[ -]attribution[ -]non-?commercial[ -]share[ -]?alike", ["1.0", "2.0", "2.5", "3.0", "4.0"]),
+    ("cc-by-nd", "creative", r"creative commons[ -]attribution[ -]no-?deriv(?:ative)?s?(?: works)?", ["1.0", "2.0", "2.5", "3.0", "4.0"]),
+    ("cc-by-sa", "creative", r"creative commons[ -]attribution[ -]share[ -]?alike", ["1.0", "2.0", "2.5", "3.0", "4.0"]),
+    ("cddl", "cddl", r"cddl(?: licen[sc]e)?", ["1.0", "1.1"]),
+    ("epl", "epl", r"epl(?: licen[sc]e)?", ["1.0", "2.0"]),
+    ("eupl", "eupl", r"eupl(?: licen[sc]e)?", ["1.0", "1.1", "1.2"]),
+    ("gfdl", "fdl", r"(?:gnu fdl|gfdl)(?: licen[sc]e)?", ["1.1", "1.2", "1.3"]),
+    ("gpl", "gpl", r"(?:gnu )?gpl(?: licen[sc]e)?", ["1.0", "2.0", "3.0"]),
+    ("isc", "internet", r"internet (?:systems|software) consortium licen[sc]e", []),
+    ("lgpl", "lgpl", r"(?:gnu )?lgpl(?: licen[sc]e)?", ["2.0", "2.1", "3.0"]),
+    ("lgpl", "library", r"(?:gnu )?library general public licen[sc]e", ["2.0"]),
+    ("mit", "expat", r"expat(?: licen[sc]e)?", []),
+    ("mpl", "mpl", r"mpl(?: licen[sc]e)?", ["1.0", "1.1", "2.0"]),
+    ("odbl", "odbl", r"odbl(?: licen[sc]e)?", ["1.0"]),
+    ("ofl", "ofl", r"(?:sil )?ofl(?: licen[sc]e)?", ["1.0", "1.1"]),
 ]
+# Sentences of licence texts and standard headers: label, a word they hold, pattern. They name no licence, or name it elsewhere.
+BSD = r"redistribution and use in source and binary forms,? with or without modification,? (?:are|is) permitted"
+BSD_REST = r"(?:(?!redistribution and use|advertising materials)(?s:.)){0,1200}?"
+PUBLISHED = r",? as published by the free software foundation[,;:]? (?:either )?version "
+BODIES = [
+    ("0bsd", "hereby", r"permission to use, copy, modify,? and(?:/or)? distribute this software for any purpose with or without fee is hereby granted\."),
+    ("agpl-3.0", "affero", rf"(?:gnu )?affero general public licen[sc]e{PUBLISHED}3"),
+    ("apache-2.0", "apache", r"apache\.org/licenses/license-2\.0"),
+    ("beerware", "retain", r"as long as you retain this notice you can do whatever you want with this stuff"),
+    ("bsd-2-clause", "redistribution", rf"{BSD}(?!{BSD_REST}(?:endorse or promote|advertising materials))"),
+    ("bsd-3-clause", "redistribution", rf"{BSD}{BSD_REST}endorse or promote"),
+    ("bsd-4-clause", "advertising", rf"{BSD}{BSD_REST}advertising materials mentioning features or use"),
+    ("bsl-1.0", "hereby", r"permission is hereby granted, free of charge, to any person or organi[sz]ation obtaining a copy of the software and accompanying documentation"),
+    ("cc0-1.0", "waived", r"waived all copyright and related or neighbou?ring rights"),
+    ("cc0-1.0", "creativecommons", r"creativecommons\.org/publicdomain/zero/1\.0"),
+    *[(f"cc-{kind}-{v}", "creativecommons", rf"creativecommons\.org/licenses/{kind}/{re.escape(v)}") for kind in ("by", "by-nc", "by-nc-nd", "by-nc-sa", "by-nd", "by-sa") for v in ("1.0", "2.0", "2.5", "3.0", "4.0")],
+    *[(f"gpl-{v}.0", "general", rf"(?:gnu )?general public licen[sc]e{PUBLISHED}{v}") for v in "123"],
+    ("hpnd", "hereby", r"permission to use, copy, modify,? (?:and )?distribute(?:,? and sell)? this software and its documentation for any purpose (?:and|is hereby granted) without fee"),
+    ("isc", "hereby", r"permission to use, copy, modify,? and(?:/or)? distribute this software for any purpose with or without fee is hereby granted, provided"),
+    ("json", "evil", r"the software shall be used for good, not evil"),
+    *[(f"lgpl-{v}", "general", rf"(?:gnu )?(?:lesser|library) general public licen[sc]e{PUBLISHED}{re.escape(v).removesuffix(chr(92) + '.0')}") for v in ("2.0", "2.1", "3.0")],
+    ("mit", "hereby", r"permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
+    ("mit", "opensource", r"opensource\.org/licenses?/mit"),
+    ("mpl-2.0", "mozilla", r"mozilla\.org/mpl/2\.0"),
+    ("postgresql", "hereby", r"for any purpose, without fee, and without a written agreement is hereby granted"),
+    ("public-domain", "domain", r"(?:released|placed|dedicated) (?:in|into|to) the public domain"),
+    ("unlicense", "unencumbered", r"this is free and unencumbered software released into the public domain"),
+    ("wtfpl", "fuck", r"do what the fuck you want to public licen[sc]e"),
+    ("zlib", "as-is", r"this software is provided ['\"‘“]as-is['\"’”],? without any express or implied warranty\. in no event will the authors? be held liable"),
+]
+BODY_SCORE = 0.9
+# Signs that begin the lines of a comment.
+COMMENT = re.compile(r"^[ \t]*(?:[*#;%]+|//+|/\*+|--+)", re.MULTILINE)
 # Ways to state a licence: words to look for first, pattern around the name, priority and how sure it is.
-GRANT = r"(?:licen[sc]ed|released|distributed|published|available|provided)\s+under\s+(?:the\s+)?(?:terms\s+of\s+)?(?:the\s+)?"
+GRANT = r"(?:licen[sc]ed|released|distributed|published|available|provided)\s+under\s+(?:(?:the|an?)\s+)?(?:terms\s+of\s+)?(?:(?:the|an?)\s+)?"
 STATEMENTS = [
     ("spdx", r"spdx-license-identifier:\s*{spdx}(?![\w.-])", 3, 1.0),
-    ("under", GRANT + r"{name}(?![\w-])", 2, 0.9),
-    ("licen", r"(?<![\w-]){title}(?![\w-])", 1, 0.6),
+    ("under", GRANT + r"{name}(?![\w-]|\.\d)", 2, 0.9),
+    ("licen", r"(?<![\w-])(?:{title}|{name}\s+licen[sc]e)(?![\w-]|\.\d)", 1, 0.6),
 ]
 PHRASE_SCORE = 0.5
 
@@ -81,12 +135,12 @@ class Rule:
 
 
 def signature_rules() -> list[Rule]:
-    """Every family and version in every way to state it, in order of priority."""
-    rules = []
+    """Licence texts, and every family and version in every way to state it, in order of priority."""
+    rules = [Rule(label, (word,), re.compile(re.sub(r" (?![^\[\]]*\])", r"\\s+", body)), 3, BODY_SCORE) for label, word, body in BODIES]
     for label, word, name, versions in FAMILIES:
         for version in [None, *versions]:
             number = re.escape(version).removesuffix(r"\.0") + (r"(?:\.0)?" if version.endswith(".0") else "") if version else ""
-            written = name.replace(" ", r"\s+") + (rf",?\s*(?:version\s*|v\.?\s*)?{number}" if version else "")
+            written = name.replace(" ", r"\s+") + (rf",?[\s-]*(?:version\s*|v\.?\s*)?{number}" if version else "")
             full = f"{label}-{version}" if version else label
             for need, around, priority, score in STATEMENTS:
                 spdx = re.escape(full) + r"(?:-only|-or-later)?"
@@ -98,13 +152,18 @@ def signature_rules() -> list[Rule]:
     return sorted(rules, key=lambda rule: -rule.priority)
 
 
-def detections(text: str, rules: list[Rule]) -> list[tuple[str, int, int, float]]:
-    """(label, start, end, score) of the statements in a lower-case text, without contained ones."""
-    present = {word: word in text for rule in rules for word in rule.needs} if "licen" in text or "under" in text or "spdx" in text else {}
+def detections(text: str, rules: list[Rule], words: set[str]) -> list[tuple[str, int, int, float]]:
+    """(label, start, end, score) of the statements in a lower-case text, without contained ones.
+
+    ``words`` are all that the rules need.
+    """
+    present = {word for word in words if word in text}
+    if present:
+        text = COMMENT.sub(lambda signs: " " * len(signs[0]), text)
     found = [
         (match.start(), -match.end(), -rule.priority, rule)
         for rule in rules
-        if present and all(present[word] for word in rule.needs)
+        if present.issuperset(rule.needs)
         for match in rule.pattern.finditer(text)
     ]
     kept: list[tuple[str, int, int, float]] = []
@@ -146,9 +205,10 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, id_col: st
 
     def scan(texts: pd.Series) -> pd.DataFrame:
         rules, rows = signature_rules(), []
+        words = {word for rule in rules for word in rule.needs}
         for text in texts:
             text = text.encode().lower().decode()  # A-Z only
-            places, found = list(phrase_places(text, phrases)), detections(text, rules)
+            places, found = list(phrase_places(text, phrases)), detections(text, rules, words)
             score = max([PHRASE_SCORE * bool(places), *(x[3] for x in found)])
             rows.append((count_words(text), places, [x[:3] for x in found], score))
         return pd.DataFrame(rows, columns=["n_words", "phrases", "statements", "score"])

@@ -35,6 +35,7 @@ def test_the_longest_rule_decides(spark):
         RuleTrie(["no-path"], [])
 
 
+BSD = "/*\n * Redistribution and use in source and binary forms, with or without\n * modification, are permitted"
 # Text, its labels by statement, and its phrases as (word, label).
 LICENSED = [
     ("Licensed under the Apache License, Version 2.0.", ["apache-2.0"], []),
@@ -45,6 +46,13 @@ LICENSED = [
     ("GNU Lesser General Public License v2.1", ["lgpl-2.1"], [(2, "gpl")]),
     ("Wir fahren mit dem Zug; Apache is under fire", [], []),
     ("all all rights reserved éé", [], [(1, "reserved")]),
+    ("It is released under the GPL v2.", ["gpl-2.0"], []),
+    ("See the BSD license", ["bsd"], []),
+    ("Creative Commons Attribution 4.0 International License", ["cc-by-4.0"], []),
+    ("# GNU Lesser General\n# Public License", ["lgpl"], [(2, "gpl")]),
+    (f"{BSD} provided that the following conditions are met:", ["bsd-2-clause"], []),
+    (f"{BSD} provided that ... Neither the name of X may be used to endorse or promote products", ["bsd-3-clause"], []),
+    ("Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files", ["mit"], []),
     (None, [], []),
     ("", [], []),
 ]
