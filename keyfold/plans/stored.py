@@ -18,12 +18,10 @@ from pyspark.sql import types as T
 from keyfold.functions.batch_ids import FULL, SNAPSHOT, kind_of
 from keyfold.operators import lineage
 from keyfold.operators.catalog import choose_base
-from keyfold.sources.history import read_history
+from keyfold.sources.history import pending_batches, read_history
 from keyfold.sources.workspace import list_dir, new_hidden_dir, path_exists, remove_owned, rename
-from keyfold.sources.writers import write_table
+from keyfold.sources.writers import TARGET_FILE_BYTES, write_table
 
-# Data files of a compacted history hold about this much.
-TARGET_FILE_BYTES = 256 * 1024 * 1024
 _PARALLEL_MOVES = 16
 
 
@@ -56,9 +54,10 @@ def trace_stored_key(
 
 
 def _batches(spark: SparkSession, path: str) -> dict[str, str]:
-    """Stored batch ids and their folders."""
+    """Ids and folders of the complete batches; no reader sees others, so none can be a base."""
+    pending = pending_batches(spark, path)
     folders = {f.rstrip("/").rsplit("/", 1)[-1]: f for f in list_dir(spark, path)}
-    return {name.removeprefix("file_id="): f for name, f in folders.items() if name.startswith("file_id=")}
+    return {name.removeprefix("file_id="): f for name, f in folders.items() if name.startswith("file_id=") and name.removeprefix("file_id=") not in pending}
 
 
 def _set_aside(spark: SparkSession, path: str, batch_ids: Sequence[str], label: str) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from multiprocessing.pool import ThreadPool
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,12 @@ from keyfold.sources.history import PENDING, pending_batches
 from keyfold.sources.json_arrays import array_texts, is_multi_line
 from keyfold.sources.workspace import list_dir, new_hidden_dir, path_exists, remove_owned, rename, write_empty_file
 
+# Data read per write task, and so about the size of a large folder's files.
+TARGET_FILE_BYTES = 256 * 1024 * 1024
+# Small tables may have thousands of folders, whose files one task would write in turn.
+FEWEST_WRITE_TASKS = 16
+_PARALLEL_MOVES = 16
+
 
 def partition_columns(partition_by: str | Sequence[str] | None) -> list[str]:
     """``None``, a comma-separated string or a sequence of column names."""
@@ -26,6 +33,24 @@ def _str_options(options: Mapping[str, object] | None) -> dict[str, str]:
     return {k: (str(v).lower() if isinstance(v, bool) else str(v)) for k, v in (options or {}).items()}
 
 
+def input_bytes(df: DataFrame) -> int | None:
+    """Stored size of what ``df`` reads, after partition pruning; None if a source doesn't tell.
+
+    Only sources count: Spark's estimates of joins and filters may be far off.
+    """
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size())]
+    return None if any(size >= 2**62 for size in sizes) else sum(sizes)
+
+
+def write_tasks(df: DataFrame, target_bytes: int = TARGET_FILE_BYTES) -> int:
+    """Tasks for a write of ``df``: one for each ``target_bytes`` that it reads."""
+    size = input_bytes(df)
+    if size is None:
+        return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(FEWEST_WRITE_TASKS, -(-size // target_bytes))
+
+
 def write_table(
     df: DataFrame,
     path: str,
@@ -35,14 +60,15 @@ def write_table(
     options: Mapping[str, object] | None = None,
     max_files_per_partition: int | None = None,
     spread: bool = True,
+    target_bytes: int = TARGET_FILE_BYTES,
 ) -> None:
     """Write ``df`` with a save mode, a format and optional partition columns.
 
     Without a cap, rows are range-partitioned on the partition columns and a
     hash of the whole row: neighbouring small folders share one task (one file
     each), while a folder holding a large share of the rows spans several hash
-    ranges and so several tasks, instead of landing on one. The number of
-    write tasks is the session's shuffle partition count. With ``max_files_per_partition``
+    ranges and so several tasks, instead of landing on one. There is one write
+    task for each ``target_bytes`` of input. With ``max_files_per_partition``
     = N, rows are hashed into N buckets per folder (a deterministic hash of the
     whole row, so a retried task rebuilds the same buckets) and each bucket goes
     to one task, so no folder gets more than N files and no single task has to
@@ -63,9 +89,8 @@ def write_table(
         else:
             out = df.repartition(max_files_per_partition)
     elif cols and spread:
-        tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
-        out = df.repartitionByRange(tasks, *[F.col(c) for c in cols], row_hash)
+        out = df.repartitionByRange(write_tasks(df, target_bytes), *[F.col(c) for c in cols], row_hash)
     options = _str_options(options)
     if is_multi_line(fmt, options):
         # One text row is one array, and a file holds one of them.
@@ -150,7 +175,7 @@ def append_once(
     Both are staged in a hidden folder, which one rename then commits. From there on the
     append will be completed: every staged file is moved into its partition folder, and
     what a stopped run has left to move, ``finish_appends`` moves later. So new files join
-    existing folders, and nothing is added twice. Returns the files added.
+    existing folders, and nothing is added twice. Returns the new folders and files.
     """
     root = table_path.rstrip("/")
     staging = new_hidden_dir(root, "staging")
@@ -162,23 +187,34 @@ def append_once(
 
 
 def finish_appends(spark: SparkSession, table_path: str) -> list[str]:
-    """Move the files of committed appends into the table; returns those moved."""
+    """Move committed appends into the table; returns the new folders and files.
+
+    A folder that the table lacks is moved whole, else its files are moved.
+    """
     root, moved = table_path.rstrip("/"), []
 
-    def place(source: str, target: str) -> None:
+    def moves(source: str, target: str) -> list[tuple[str, str]]:
+        found = []
         for child in list_dir(spark, source):
             name = child.rstrip("/").rsplit("/", 1)[-1]
-            if "=" in name:
-                place(child, f"{target}/{name}")
+            if "=" in name and path_exists(spark, f"{target}/{name}"):
+                found += moves(child, f"{target}/{name}")
             elif not name.startswith(("_", ".")):
-                if not rename(spark, child, f"{target}/{name}"):
-                    raise OSError(f"could not move {name} into {target}")
-                moved.append(f"{target}/{name}")
+                found.append((child, f"{target}/{name}"))
+        return found
+
+    def place(pair: tuple[str, str]) -> None:
+        # File names are unique, so one already there was copied before a stop.
+        if not rename(spark, *pair) and not path_exists(spark, pair[1]):
+            raise OSError(f"could not move {pair[0]}")
 
     for folder in list_dir(spark, root):
         name = folder.rstrip("/").rsplit("/", 1)[-1]
         if name.startswith("_commit-"):
-            place(f"{folder}/rows", root)
+            pairs = moves(f"{folder}/rows", root)
+            with ThreadPool(_PARALLEL_MOVES) as pool:
+                pool.map(place, pairs)
+            moved += [target for _, target in pairs]
             # The record keeps the commit's deliveries; its name says that nothing is left to move.
             if not rename(spark, folder, f"{root}/_done-{name.removeprefix('_commit-')}"):
                 raise OSError(f"could not close {name}")

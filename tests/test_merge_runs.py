@@ -302,6 +302,31 @@ def test_a_checkpoint_that_a_stopped_run_left_half_moved_is_unseen_and_written_a
     assert run_merge_job(spark, settings).status == UP_TO_DATE
 
 
+@pytest.mark.parametrize("upkeep", ["prune", "withdraw"])
+def test_upkeep_takes_no_half_moved_checkpoint_for_a_base(spark, upkeep):
+    from keyfold.plans import stored
+
+    snapshots = []
+    for kept in (True, False):
+        settings = _settings(tempfile.mkdtemp(prefix="keyfold-test-"), "parquet")
+        rows = [("p0", "R", 9.0, "20240101T000000"), ("p1", "R", 1.0, "20240102T000000.FULL"), ("p2", "R", 3.0, "20240103T000000")]
+        _append(_rows(spark, rows), settings)
+        with contextlib.suppress(MergeStopped):
+            run_merge_job(spark, settings, stop_after="delta")
+        # What an object store shows when the run stops while it copies the checkpoint.
+        _append(_rows(spark, [("p1", "R", 1.0, "20240103T000000.SNAPSHOT")]), settings)
+        open(f"{settings.history_path}/_pending-20240103T000000.SNAPSHOT", "w").close()
+        if upkeep == "withdraw":
+            # The full load is the only base left, so it can't be withdrawn.
+            assert stored.withdraw_from_history(spark, settings.history_path, "20240102T000000.FULL") == []
+        elif not kept:
+            assert stored.prune_history(spark, settings.history_path) == ["20240101T000000"]
+        result = run_merge_job(spark, settings)
+        assert (result.status, result.plan.base) == (READY, "20240102T000000.FULL")
+        snapshots.append(sorted(map(str, result.snapshot.collect())))
+    assert snapshots[0] == snapshots[1] and len(snapshots[0]) == 2
+
+
 @pytest.mark.parametrize("job", ["trace", "feed"])
 def test_rows_of_a_history_are_shuffled_by_key_once(spark, job):
     from keyfold.operators import changes

@@ -50,13 +50,10 @@ def test_appends_join_existing_folders_and_are_completed_after_a_stop(spark, mon
     write_table(_rows(spark, [("a", 1.0, "T1", "R1")]), root, "parquet", "errorifexists", ("file_id", "region_code"))
     new = _rows(spark, [("x", 9.0, "T1", "R1"), ("b", 2.0, "T1", "R2"), ("c", 3.0, "T2", "R1")])
     record = new.select("file_id")
-    moves = []
 
     def stops_half_way(session, source, target):
-        if "/_commit-" in source:
-            moves.append(source)
-            if len(moves) == 2:
-                raise OSError("stopped")
+        if "/_commit-" in source and "file_id=T1" in source:
+            raise OSError("stopped")
         return rename(session, source, target)
 
     monkeypatch.setattr(writers, "rename", stops_half_way)
@@ -70,6 +67,21 @@ def test_appends_join_existing_folders_and_are_completed_after_a_stop(spark, mon
     assert writers.recorded_deliveries(spark, root, record.schema).count() == 3
 
 
+def test_write_tasks_follow_from_the_data_and_not_from_shuffle_settings(spark):
+    root = tempfile.mkdtemp(prefix="keyfold-test-")
+    spark.range(200_000).selectExpr("cast(id % 3 as string) part", "uuid() text").write.parquet(f"{root}/in")
+    table = spark.read.parquet(f"{root}/in")
+    stored = sum(os.path.getsize(f"{root}/in/{name}") for name in os.listdir(f"{root}/in") if name.endswith(".parquet"))
+    assert writers.input_bytes(table.groupBy("part").count()) == stored
+    write_table(table, f"{root}/out", partition_by="part", target_bytes=stored // 40)
+    files = [name for _, _, names in os.walk(f"{root}/out") for name in names if name.endswith(".parquet")]
+    assert 38 <= len(files) <= 46
+    assert spark.read.parquet(f"{root}/out").count() == 200_000
+    assert writers.write_tasks(table) == writers.FEWEST_WRITE_TASKS
+    # Rows that come from an RDD have no known size.
+    assert writers.write_tasks(spark.createDataFrame(spark.sparkContext.parallelize([(1,)]), "x int")) == 8
+
+
 def _plans(df) -> str:
     import contextlib
     import io
