@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyfold.llm import decontaminate, language, licenses, packing, pii, quality, repeats, simhash, url_rules, vectors
+from keyfold.llm import decontaminate, language, licenses, packing, pii, quality, repeats, search, simhash, url_rules, vectors
 from keyfold.llm.samples import fold
 from keyfold.sources.tables import read_table
 
@@ -24,6 +24,8 @@ REPEATED_BYTES = 50
 LINKED_COSINE = 0.98
 GOOD_ENOUGH = 0.3
 LANGUAGE_FOLDS, QUALITY_FOLDS = 3, 5
+# Searches: every so many-th vector asks for its best matches, by components in 256ths.
+ASKING, MATCHES, COMPONENT_SCALE = 50, 5, 256
 
 
 def tokenizer_file() -> str:
@@ -112,3 +114,9 @@ def pseudonymised_documents(spark: SparkSession, tables: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
     """Benchmark items found in documents."""
     return decontaminate.find_leaks(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))
+
+
+def best_matches(spark: SparkSession, tables: str) -> DataFrame:
+    """The vectors with the highest inner products, for every fiftieth vector."""
+    rows = read_table(spark, tables, "embeddings")
+    return search.top_products(rows, rows.where(F.col("vec_id") % ASKING == 0), MATCHES, COMPONENT_SCALE)
