@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from keyfold.llm.staging import task_count
 
-# Vectors of a block at most, and queries and vectors scored at a time.
-BLOCK, QUERIES, ROWS = 32_768, 256, 8_192
+# Vectors of a block at most, and those worth a task of their own; each block lists its own best.
+BLOCK, WORTH = 32_768, 2_048
+# Queries and vectors scored at a time.
+QUERIES, ROWS = 256, 8_192
 # Bounds of scores.
 MOST, LEAST = 2**62, -(2**62)
 
@@ -74,7 +76,8 @@ def in_blocks(queries: DataFrame, rows: DataFrame, score: Callable[[pa.Table, pa
     blocks in turn, whatever they hold, so repeated or alike rows crowd no task.
     """
     down = max(1, -(-queries.count() // BLOCK))
-    across = max(task_count(rows), -(-rows.count() // BLOCK))
+    count = rows.count()
+    across = max(1, min(task_count(rows), count // WORTH), -(-count // BLOCK))
 
     def dealt(side: DataFrame, own: str, parts: int, other: str, others: int) -> DataFrame:
         block = F.pmod(F.monotonically_increasing_id(), F.lit(parts))
