@@ -15,7 +15,6 @@ import hashlib
 import heapq
 import re
 from collections.abc import Iterable, Iterator, Sequence
-from functools import cache
 
 import pandas as pd
 import pyarrow as pa
@@ -51,7 +50,6 @@ TABLE = "array<struct<before: int, after: int, cost: int, audit: string>>"
 EDITS = f"task int, part int, edits string, speaker int, {REPORT}"
 
 
-@cache
 def edits(role: str, fault: str) -> tuple[tuple[str, int, int, int], ...]:
     """Edits of one turn as (letter, cost, last speaker before, and after)."""
     found = [("D", DELETE, last, last) for last in NEXT]
@@ -63,6 +61,9 @@ def edits(role: str, fault: str) -> tuple[tuple[str, int, int, int], ...]:
     return tuple(found)
 
 
+EDITS_OF = {(role, fault): edits(role, fault) for role in "suax" for fault in (BLANK, DUPLICATE, TRUNCATED, FINE)}
+
+
 def cheapest(roles: str, faults: str, entry: int, exits: Iterable[int]) -> tuple[int, str] | None:
     """Cost and letters of the cheapest edits that lead from one last speaker to one of ``exits``.
 
@@ -75,7 +76,7 @@ def cheapest(roles: str, faults: str, entry: int, exits: Iterable[int]) -> tuple
     def steps(side: int, place: tuple[int, int]) -> Iterator[tuple[str, int, tuple[int, int]]]:
         done, last = place
         at, onward = (done, 1) if side == 0 else (done - 1, -1)
-        for letter, cost, before, after in edits(roles[at], faults[at]) if 0 <= at < turns else ():
+        for letter, cost, before, after in EDITS_OF[roles[at], faults[at]] if 0 <= at < turns else ():
             if last == (before, after)[side]:
                 yield letter, cost, (done + onward, (after, before)[side])
         for letter, cost, before, after in INSERTS:

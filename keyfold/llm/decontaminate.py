@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyfold.llm.staging import Shared
+
 GRAM = 3
 MATCH, MISMATCH, GAP = 2, -1, -1
 # Benchmark items searched for at once; more are searched in turns.
@@ -159,7 +161,7 @@ def find_leaks(
         items = index_items(own["item"].tolist(), own["text"].tolist())
         longest = max([len(text) for text in items.texts], default=0)
         reach = longest + most_added(longest, least)
-        shared = spark.sparkContext.broadcast(items)
+        shared = Shared(spark, items)
 
         def search(batches, shared=shared, reach=reach):
             for batch in batches:

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyfold.llm.samples import labelled_sample
+from keyfold.llm.staging import Shared
 
 UNKNOWN = "und"
 BUCKETS, DIMENSIONS = 1 << 16, 16
-# Letters of a training passage; letters of a text handled at a time.
-PASSAGE, SLICE = 400, 1 << 18
+# Letters of a text handled at a time.
+SLICE = 1 << 18
 
 
 def subwords(text: str) -> np.ndarray:
@@ -62,8 +63,11 @@ class LanguageModel:
         return self.languages[best := int(chances.argmax())], float(chances[best])
 
 
-def train(texts: list[str], labels: list[str], epochs: int = 4, rate: float = 20.0, seed: int = 7) -> LanguageModel:
-    """Fit by stochastic gradient descent; a fifth of the texts sets the temperature."""
+def train(texts: list[str], labels: list[str], passage: int = 400, epochs: int = 4, rate: float = 20.0, seed: int = 7) -> LanguageModel:
+    """Fit by stochastic gradient descent; a fifth of the texts sets the temperature.
+
+    Every epoch takes another random ``passage`` of each text, given in characters.
+    """
     languages = sorted(set(labels))
     if not languages:
         return LanguageModel([], np.zeros((BUCKETS, 0)), np.zeros(0))
@@ -77,8 +81,8 @@ def train(texts: list[str], labels: list[str], epochs: int = 4, rate: float = 20
     for epoch in range(epochs):
         step = rate * (1 - epoch / epochs)
         for part in np.array_split(rng.permutation(learn), max(1, len(learn) // 16)):
-            starts = [int(rng.integers(max(1, len(texts[i]) - PASSAGE))) for i in part]
-            found = [subwords(texts[i][at : at + PASSAGE]) for i, at in zip(part, starts, strict=True)]
+            starts = [int(rng.integers(max(1, len(texts[i]) - passage))) for i in part]
+            found = [subwords(texts[i][at : at + passage]) for i, at in zip(part, starts, strict=True)]
             sizes = np.array([max(1, len(x)) for x in found])
             mean = np.array([embedding[x].sum(axis=0) for x in found]) / sizes[:, None]
             wrong = softmax(mean @ layer + bias)
@@ -94,10 +98,10 @@ def train(texts: list[str], labels: list[str], epochs: int = 4, rate: float = 20
     return model
 
 
-def fit_language_model(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", per_language: int = 600) -> LanguageModel:
-    """Train on up to ``per_language`` documents of each language in ``labelled``."""
+def fit_language_model(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", per_language: int = 600, passage: int = 400) -> LanguageModel:
+    """Train on passages of ``passage`` characters from up to ``per_language`` documents of each language."""
     sample = labelled_sample(labelled, labelled, per_language, id_col, text_col, lang_col)
-    return train(sample["text"].tolist(), sample["label"].tolist())
+    return train(sample["text"].tolist(), sample["label"].tolist(), passage)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, reject_below: float = 0.5, text_col: str = "text") -> DataFrame:
@@ -107,7 +111,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, reject_below: floa
     Null texts, texts without letters, and all texts if the model has seen no labels,
     get ``und``, score 0 and are rejected. Columns of these names are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = Shared(docs.sparkSession, model)
 
     def predict(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([shared.value.predict(text) for text in texts], columns=["lang_pred", "score"])

@@ -11,7 +11,6 @@ reaches the wanted range are scored.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +24,6 @@ CODED = "id long, label string, vector array<double>, length int, code binary, n
 FOUND = "anchor_id long, place int, vec_id long, score long"
 
 
-@cache
 def rotation(length: int) -> np.ndarray:
     return np.linalg.qr(np.random.default_rng(length).normal(size=(length, length)))[0]
 

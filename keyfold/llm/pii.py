@@ -1,9 +1,10 @@
 """Personal data in texts, replaced by keyed surrogates of the same kind and format.
 
-The same person, number or address gets the same surrogate in every document, two
-different ones never share a surrogate, and no surrogate is a value that occurs in the
-texts. All steps are DataFrame functions; only found values are shuffled, and texts
-without any stay where they are.
+The same person, number or address gets the same surrogate in every document, and two
+different ones never share a surrogate. A number's surrogate is the next one of its length
+in an order that only the key tells, so there always is one. Other surrogates are drawn, and
+none is a value that occurs in the texts. All steps are DataFrame functions; only found
+values are shuffled, and texts without any stay where they are.
 """
 
 from __future__ import annotations
@@ -13,32 +14,48 @@ from pyspark.sql import functions as F
 
 from keyfold.llm.staging import staged
 
-# Titles that announce a name, by the gender they tell.
+# Titles that announce a name, by the gender they tell, and other words that do.
 MEN = ["Mr", "Mister", "Sir", "Herr", "Herrn", "Señor", "Sr", "Don", "Monsieur", "Господин"]
 WOMEN = ["Mrs", "Ms", "Miss", "Madam", "Lady", "Frau", "Señora", "Señorita", "Sra", "Srta", "Dra", "Doña", "Madame", "Mademoiselle", "Mme", "Mlle", "Госпожа"]
 ANYONE = ["Mx", "Dr", "Doctor", "Doktor", "Docteur", "Prof", "Professor", "Profesor", "Professeur", "Доктор", "Профессор"]
-TITLES = rf"(?:(?:{'|'.join(MEN + WOMEN + ANYONE)})\.? )"
+INTRODUCED = ["[Nn]ame is", "[Nn]ame:", "[Nn]ame ist", "heiße", "m’appelle", "m'appelle", "llamo", "зовут"]
+MEN, WOMEN, ANYONE = ([*titles, *(title.upper() for title in titles)] for titles in (MEN, WOMEN, ANYONE))
+TITLES = rf"(?:(?:{'|'.join(MEN + WOMEN + ANYONE + INTRODUCED)})\.? )"
 # A possessive s is no part of a name.
 NAME = r"\p{Lu}(?:\p{L}|['’-](?!s(?!\p{L}))(?=\p{L})){1,40}"
 OUTSIDE = r"(?<![\p{L}\p{N}])"
 BETWEEN = r"[^\p{L}\p{N}]{1,8}"
 
+
+def digits(least: int) -> str:
+    """What has at least so many digits, with few signs between them, lies ahead."""
+    return rf"(?=(?:[^\p{{L}}\p{{N}}]{{0,8}}\d){{{least}}})"
+
+
+SUMS = r"(?<!(?:(?:sha|SHA)-?(?:1|256|512)|md5|MD5|commit)[ :=]{1,3})"
+VERSIONS = r"(?<!(?:[Vv]ersion|release) )"
+STREETS = "Street|St\\.|Avenue|Ave\\.|Road|Rd\\.|Lane|Drive|Boulevard|Blvd\\.|Square"
 KINDS = {
-    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}+@[\p{L}\p{N}-]{1,63}(?:\.[\p{L}\p{N}-]{1,63}){1,8}",
-    "name": rf"{OUTSIDE}{TITLES}{{1,4}}{NAME}(?: {NAME})?",
-    "key": rf"{OUTSIDE}(?:(?=[a-fA-F]{{0,64}}[0-9])[0-9a-fA-F]{{32,128}}|AKIA[0-9A-Z]{{16}}|gh[pousr]_[A-Za-z0-9]{{36}}|sk-[A-Za-z0-9-]{{20,90}})(?![\p{{L}}\p{{N}}])",
-    "address": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
-    "number": rf"\+\d{{1,3}}{BETWEEN}\d{{2,4}}(?:{BETWEEN}\d{{2,4}}){{1,3}}(?!\d)|\+\d{{8,15}}(?!\d)|(?<!\d)(?:\(\d{{3}}\) ?|\d{{3}}-)\d{{3}}-\d{{4}}(?!\d)"
-    r"|(?<!\d)\d{3}-\d{2}-\d{4}(?!\d)|(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
-    rf"|{OUTSIDE}[A-Z]{{2}}\d{{2}}(?: ?\d{{4}}){{3,7}}(?: ?\d{{1,3}})?(?![\p{{L}}\p{{N}}])",
+    "email": r"[\p{L}\p{N}._%+-]{1,64}+@[\p{L}\p{N}-]{1,63}(?:\.[\p{L}\p{N}-]{1,63}){1,8}",
+    "name": rf"{TITLES}{{1,4}}{NAME}(?: {NAME})?",
+    "key": rf"(?:(?=[a-fA-F]{{0,64}}[0-9])(?=[0-9a-fA-F]{{32}}){SUMS}[0-9a-fA-F]{{32,128}}|AKIA[0-9A-Z]{{16}}|gh[pousr]_[A-Za-z0-9]{{36}}|sk-[A-Za-z0-9-]{{20,90}})(?![\p{{L}}\p{{N}}])",
+    "host": r"(?:[0-9a-fA-F]{1,4}:){7}[0-9a-fA-F]{1,4}(?![\p{L}\p{N}:])|(?:[0-9a-fA-F]{1,4}:){2,6}(?::[0-9a-fA-F]{1,4}){1,5}(?![\p{L}\p{N}:])",
+    "address": rf"(?<!\.){VERSIONS}\d{{1,3}}(?:\.\d{{1,3}}){{3}}(?!\.?\d)",
+    "street": rf"\d{{1,5}} (?:{NAME} ){{1,2}}(?:{STREETS})(?!\p{{L}})",
+    "iban": r"[A-Z]{2}\d{2}(?: ?\d{4}){3,7}(?: ?\d{1,3})?(?![\p{L}\p{N}])",
+    # Phone numbers, social security numbers, and card numbers, which start with 2 to 6 unless they have 16 digits.
+    "number": rf"\+{digits(8)}(?:\d{{8,15}}(?!\d)|\d{{1,3}}{BETWEEN}\d{{2,4}}(?:{BETWEEN}\d{{2,4}}){{1,3}}(?!\d))"
+    r"|(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?!\d)|0\d{2,4}[ /-]\d{6,8}(?!\d)|\d{3}-\d{2}-\d{4}(?!\d)"
+    r"|(?:\d(?:[ -]?\d){15}|[2-6]\d{3}(?:[ -]?\d){9,15})(?![ -]?\d)",
 }
-ANY = "|".join(KINDS.values())
+# All start outside of words, so a search passes over the rest of each word.
+ANY = rf"{OUTSIDE}(?:{'|'.join(KINDS.values())})"
 # What every kind needs, and most texts lack.
 HINT = rf"[0-9@]|AKIA|gh[pousr]_|sk-|{TITLES}\p{{Lu}}"
 # Words that may stand for a name where no title announces one.
 MENTION = rf"{OUTSIDE}{NAME}(?![\p{{L}}\p{{N}}])"
 # Sentences start with these, so without a title they are no names, even if one follows "Sr." or "Dr.".
-OPENERS = ["The", "He", "She", "It", "They", "We", "You", "This", "That", "His", "Her", "In", "On", "At", "And", "But", "El", "La", "Der", "Die", "Das", "Er", "Sie", "Le", "Les", "Il", "Elle"]
+OPENERS = ["The", "He", "She", "It", "They", "We", "You", "This", "That", "His", "Her", "In", "On", "At", "And", "But", "El", "La", "Der", "Die", "Das", "Er", "Sie", "Le", "Les", "Il", "Elle", "March", "April", "May", "June", "July", "August", "Sunday"]
 # Kinds of names, in the order in which a mention is looked up.
 NAMES = ["family", "woman", "man", "person"]
 
@@ -65,11 +82,18 @@ def parts_of(match: Column) -> Column:
 
     kind = F.when(told(WOMEN), "woman").when(told(MEN), "man").otherwise("person")
     first = F.struct(kind.alias("kind"), words[0].alias("value"))
+
+    def only(kind: str) -> Column:
+        return match.rlike(f"^(?:{KINDS[kind]})$")
+
     return (
         F.when(match.contains("@"), F.array(part("email", F.lower(match))))
-        .when(match.rlike(f"^(?:{KINDS['name']})$"), F.when(F.size(words) > 1, F.array(first, family)).otherwise(F.array(family)))
-        .when(match.rlike(f"^(?:{KINDS['key']})$"), F.array(part("key", match)))
-        .when(match.rlike(f"^(?:{KINDS['address']})$"), F.array(part("address", match)))
+        .when(only("name"), F.when(F.size(words) > 1, F.array(first, family)).otherwise(F.array(family)))
+        .when(only("key"), F.array(part("key", match)))
+        .when(only("host"), F.array(part("host", F.lower(match))))
+        .when(only("address"), F.array(part("address", match)))
+        .when(only("street"), F.array(part("street", match)))
+        .when(only("iban"), F.array(part("iban", F.replace(match, F.lit(" "), F.lit("")))))
         .otherwise(F.array(part("number", F.regexp_replace(match, r"\D", ""))))
     )
 
@@ -89,6 +113,66 @@ def scrambled(value: Column, digits: Column, letters: Column) -> Column:
     return F.array_join(F.transform(F.split(value, ""), other), "")
 
 
+def next_in_secret_order(value: Column, key: str) -> Column:
+    """The digits that follow ``value`` among all of its length, in an order that only ``key`` tells.
+
+    The order is a Feistel network: each half is shifted by a hash of the other in turn.
+    """
+    low = F.length(value) - F.floor(F.length(value) / 2)
+    sizes = [F.rpad(F.lit("1"), (n + 1).cast("int"), F.lit("0")).cast("long") for n in (F.length(value) - low, low)]
+
+    def shifted(halves: Column, turn: Column, sign: int) -> Column:
+        def half(name: str, other: str, size: Column, own: int) -> Column:
+            mixed = F.sha2(F.concat_ws("|", F.lit(key), turn.cast("string"), F.length(value).cast("string"), halves[other].cast("string")), 256)
+            shift = F.conv(F.substring(mixed, 1, 15), 16, 10).cast("long") % size
+            return F.when(turn % 2 == own, F.pmod(halves[name] + sign * shift, size)).otherwise(halves[name]).alias(name)
+
+        return F.struct(half("high", "low", sizes[0], 0), half("low", "high", sizes[1], 1))
+
+    start = F.struct(
+        F.coalesce(F.nullif(F.substring(value, F.lit(1), (F.length(value) - low).cast("int")), F.lit("")).cast("long"), F.lit(0).cast("long")).alias("high"),
+        F.substring(value, (F.length(value) - low + 1).cast("int"), low.cast("int")).cast("long").alias("low"),
+    )
+
+    def onward(halves: Column) -> Column:
+        after = (halves["low"] + 1) % sizes[1]
+        return F.struct(((halves["high"] + F.when(after == 0, 1).otherwise(0)) % sizes[0]).alias("high"), after.alias("low"))
+
+    turns = F.array(*map(F.lit, range(4)))
+    placed = F.aggregate(turns, start, lambda halves, turn: shifted(halves, turn, 1), onward)
+    found = F.aggregate(F.reverse(turns), placed, lambda halves, turn: shifted(halves, turn, -1))
+
+    def padded(name: str, length: Column) -> Column:
+        return F.lpad(found[name].cast("string"), length.cast("int"), F.lit("0"))
+
+    return F.concat(F.when(low < F.length(value), padded("high", F.length(value) - low)).otherwise(""), padded("low", low))
+
+
+def card_check(body: Column) -> Column:
+    """The check digit that card numbers have after ``body``."""
+    doubled = F.transform(F.split(F.reverse(body), ""), lambda digit, at: digit.cast("int") * F.when(at % 2 == 0, 2).otherwise(1))
+    return F.pmod(-F.aggregate(doubled, F.lit(0), lambda total, n: total + n - F.when(n > 9, 9).otherwise(0)), F.lit(10))
+
+
+def account_check(country: Column, body: Column) -> Column:
+    """The two check digits of an international account number."""
+    letters = [(F.ascii(F.substring(country, at, 1)) - 55).cast("string") for at in (1, 2)]
+    rest = F.aggregate(F.split(F.concat(body, *letters, F.lit("00")), ""), F.lit(0), lambda total, digit: (total * 10 + digit.cast("int")) % 97)
+    return 98 - rest
+
+
+def renumbered(kind: Column, value: Column, key: str) -> Column:
+    """Another number of the same length and beginning; its check digits are right if those of ``value`` are."""
+    middle = F.substring(value, F.lit(2), F.length(value) - 2)
+    other = next_in_secret_order(middle, key)
+    first, last = F.substring(value, 1, 1), F.substring(value, -1, 1).cast("int")
+    digit = F.pmod(last - card_check(F.concat(first, middle)) + card_check(F.concat(first, other)), F.lit(10))
+    country, check, body = F.substring(value, 1, 2), F.substring(value, 3, 2).cast("int"), F.substring(value, F.lit(5), F.length(value))
+    account = next_in_secret_order(body, key)
+    checks = F.pmod(check - account_check(country, body) + account_check(country, account), F.lit(100))
+    return F.when(kind == "iban", F.concat(country, F.lpad(checks.cast("string"), 2, "0"), account)).otherwise(F.concat(first, other, digit.cast("string")))
+
+
 def drawn(kind: Column, value: Column, attempt: Column, key: str) -> Column:
     """The surrogate that ``key`` gives a value at this attempt."""
     mixed = F.sha2(F.concat_ws("|", F.lit(key), kind, value, attempt.cast("string")), 256)
@@ -99,20 +183,25 @@ def drawn(kind: Column, value: Column, attempt: Column, key: str) -> Column:
         return F.conv(F.substring(mixed, at, 2), 16, 10).cast("int")
 
     def name(script: str, syllables: list[str]) -> Column:
-        ending = F.create_map(*(F.lit(x) for pair in ENDINGS[script].items() for x in pair))
+        endings = ENDINGS[script] | {"street": ENDINGS[script]["person"]}
+        ending = F.create_map(*(F.lit(x) for pair in endings.items() for x in pair))
         made = [F.element_at(F.array(*map(F.lit, syllables)), byte(at) % len(syllables) + 1) for at in (1, 3, 5)]
         # Later attempts draw from longer names, so there is always a free one.
         more = F.translate(F.substring(digits, F.lit(7), F.greatest(attempt, F.lit(0))), "0123456789", "aeiouaeiou" if script == "latin" else "аеиоуаеиоу")
         return F.concat(*made, more, ending[kind])
 
     person = F.when(value.rlike(r"\p{IsCyrillic}"), name("cyrillic", CYRILLIC)).otherwise(name("latin", LATIN))
+    # Later attempts at short mail addresses get more digits.
+    more = F.substring(digits, F.lit(1), F.greatest(attempt - 2, F.lit(0)))
     local, host = F.substring_index(value, "@", 1), F.substring_index(F.substring_index(value, "@", -1), ".", 1)
     return (
-        F.when(kind == "email", F.concat(scrambled(local, digits, letters), F.lit("@"), scrambled(host, F.reverse(digits), F.reverse(letters)), F.lit(".example.com")))
+        F.when(kind == "email", F.concat(scrambled(local, digits, letters), more, F.lit("@"), scrambled(host, F.reverse(digits), F.reverse(letters)), F.lit(".example.com")))
         .when(kind == "key", scrambled(value, digits, F.when(value.rlike("^[0-9a-fA-F]+$"), hexes).otherwise(letters)))
         # From 240 on, addresses belong to nobody.
         .when(kind == "address", F.concat_ws(".", byte(1) % 15 + 240, byte(3), byte(5), byte(7)))
-        .when(kind == "number", F.concat(F.substring(value, 1, 1), F.substring(digits, F.lit(1), F.length(value) - 1)))
+        # These are set aside for examples.
+        .when(kind == "host", F.concat_ws(":", F.lit("2001:db8"), *(F.substring(mixed, at, 4) for at in range(1, 25, 4))))
+        .when(kind == "street", F.concat(byte(1) + 1, F.lit(" "), F.initcap(name("latin", LATIN)), F.lit(" "), F.regexp_extract(value, rf"({STREETS})$", 1)))
         .otherwise(F.when(value == F.upper(value), F.upper(person)).otherwise(F.initcap(person)))
     )
 
@@ -120,11 +209,13 @@ def drawn(kind: Column, value: Column, attempt: Column, key: str) -> Column:
 def surrogate_table(values: DataFrame, key: str) -> DataFrame:
     """(kind, value, surrogate) for distinct ``values`` (kind, value), with all surrogates distinct.
 
-    Of values that drew the same surrogate one keeps it and the others draw again, as do
-    those whose surrogate is itself a value.
+    Numbers follow a secret order. Of other values that drew the same surrogate one keeps it
+    and the rest draw again, as do those whose surrogate is itself a value.
     """
     kind, value, attempt = F.col("kind"), F.col("value"), F.col("attempt")
-    table = values.withColumn("attempt", F.lit(0))
+    numbered = kind.isin("number", "iban")
+    numbers = values.where(numbered).select("kind", "value", renumbered(kind, value, key).alias("surrogate"))
+    table = values.where(~numbered).withColumn("attempt", F.lit(0))
     table = staged(table.withColumn("surrogate", drawn(kind, value, attempt, key)), "surrogates")
     real = table.select(F.col("kind").alias("of"), F.lower("value").alias("real")).distinct()
     while True:
@@ -133,7 +224,7 @@ def surrogate_table(values: DataFrame, key: str) -> DataFrame:
         checked = checked.withColumn("again", (F.col("owner") != value) | F.col("real").isNotNull())
         checked = staged(checked.select("kind", "value", "attempt", "surrogate", "again"), "surrogates")
         if checked.where("again").isEmpty():
-            return checked.select("kind", "value", "surrogate")
+            return checked.select("kind", "value", "surrogate").union(numbers)
         redrawn = F.when(F.col("again"), drawn(kind, value, attempt + 1, key)).otherwise(F.col("surrogate"))
         table = checked.select("kind", "value", (attempt + F.col("again").cast("int")).alias("attempt"), redrawn.alias("surrogate"))
 
@@ -143,14 +234,16 @@ def rewritten(match: Column, surrogates: Column) -> Column:
     parts = parts_of(match)
     new = F.transform(parts, lambda part: surrogates[part])
 
+    kind = parts[0]["kind"]
+    signs = F.when(kind == "iban", r"[^A-Z\d]").otherwise(r"\D")
+
     def fill(text: Column, char: Column) -> Column:
-        """The next digit of the new number in place of each digit."""
-        at = F.length(F.regexp_replace(text, r"\D", "")) + 1
-        return F.concat(text, F.when(char.between("0", "9"), F.substring(new[0], at, F.lit(1))).otherwise(char))
+        """The next sign of the new number in place of each one that counts."""
+        at = F.length(F.regexp_replace(text, signs, F.lit(""))) + 1
+        return F.concat(text, F.when(char.rlike("[A-Z0-9]"), F.substring(new[0], at, F.lit(1))).otherwise(char))
 
-    kind = parts[0]["kind"]
     return (
-        F.when(kind == "number", F.aggregate(F.split(match, ""), F.lit(""), fill))
+        F.when(kind.isin("number", "iban"), F.aggregate(F.split(match, ""), F.lit(""), fill))
         .when(kind.isin(NAMES), F.concat(F.regexp_extract(match, f"^{TITLES}{{1,4}}", 0), F.array_join(new, " ")))
         .otherwise(new[0])
     )
@@ -187,13 +280,16 @@ def same_person(table: DataFrame) -> DataFrame:
 def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """``docs`` with surrogates in ``text_col`` and a column n_replaced.
 
-    Found are mail addresses, network addresses, phone, card, account and social
-    security numbers, access keys, and names after a title, which are then also replaced
-    wherever else they stand as whole words in the same text. ``key`` decides the
-    surrogates; whoever lacks it can't repeat them. Null and empty texts stay as they
+    Found are mail, network and street addresses, phone, card, account and social security
+    numbers, access keys, and names after a title or an introduction, which are then also
+    replaced wherever else they stand as whole words in the same text. Check digits stay as
+    right or wrong as they were. ``key`` decides the surrogates; whoever lacks it can't repeat
+    them. Null and empty texts stay as they
     are with n_replaced 0, repeated rows are treated alike, and all columns are kept
     (one named n_replaced is replaced).
     """
+    if not key:
+        raise ValueError("surrogates need a secret key")
     text = F.col(text_col)
     has_any = F.coalesce(text.rlike(HINT) & text.rlike(ANY), F.lit(False))
     matches = F.regexp_extract_all(text, F.lit(ANY), F.lit(0))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from keyfold.llm.language import fitted_temperature, softmax
 from keyfold.llm.samples import labelled_sample
+from keyfold.llm.staging import Shared
 
 TOKEN = re.compile(r"[^\W\d_]+|\d+|[^\w\s]+|_+")
 SHAPES = ["<again>", "<capitals>", "<capital>", "<word>", "<number>", "<signs>"]
@@ -135,7 +136,7 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.3,
     Null texts count as empty and are scored too. If the model has not seen both
     labels, every score is 0.5. Columns of these names are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = Shared(docs.sparkSession, model)
 
     def score(texts: pd.Series) -> pd.Series:
         if texts.empty:

@@ -7,6 +7,7 @@ result.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,8 +34,8 @@ def tokenizer_file() -> str:
 
 
 def surrogate_key(spark: SparkSession) -> str:
-    """The secret behind surrogates; without the setting, a known one that suits trials only."""
-    return spark.conf.get("spark.keyfold.surrogateKey", "trial")
+    """The secret behind surrogates; without the setting, a random one for this run."""
+    return spark.conf.get("spark.keyfold.surrogateKey", None) or secrets.token_hex(16)
 
 
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:

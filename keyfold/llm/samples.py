@@ -6,7 +6,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Longer texts are left out of samples (not of predictions), so a sample's size is bounded.
+# Of a longer text, a passage of this many characters is taken, so a sample's size is bounded.
 LONGEST = 100_000
 PARTS = 64
 
@@ -15,7 +15,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int, id_col:
     """Rows (text, label) for up to ``per_label`` ids of each label, chosen by a hash of the id.
 
     ``labels`` has the id and label columns; null labels, null texts and ids without a
-    document are left out. Only ids are sorted, and only chosen texts are moved.
+    document are left out. Of texts over ``LONGEST`` characters, a passage that a hash of the
+    id chooses is taken. Only ids are sorted, and only chosen texts are moved.
     """
     rows = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")).where(F.col("label").isNotNull())
     # One label may hold most ids, so its parts are cut to size before they meet.
@@ -25,7 +26,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int, id_col:
         rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
         ids = ids.withColumn("rank", rank).where(F.col("rank") <= per_label)
     ids = ids.select("id", "label")
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.length("text") <= LONGEST)
+    start = F.pmod(F.xxhash64(id_col), F.greatest(F.length(text_col) - LONGEST + 1, F.lit(1))).cast("int") + 1
+    texts = docs.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("id"), F.substr(text_col, start, F.lit(LONGEST)).alias("text"))
     chosen = texts.join(F.broadcast(ids.distinct()), "id").select("id", "text", "label").toPandas()
     return chosen.sort_values(["id", "text"], ignore_index=True)[["text", "label"]]
 

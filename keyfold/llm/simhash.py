@@ -141,17 +141,11 @@ def in_blocks(shards: DataFrame) -> DataFrame:
     return met.select("shard", "print", F.least("own", "beside").alias("low"), F.greatest("own", "beside").alias("high"))
 
 
-def simhash_groups(docs: DataFrame, max_bits: int, shingle: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, fingerprint, component_id) for every row of ``docs``.
-
-    ``fingerprint`` is 16 hex digits; ``component_id`` is the smallest id reachable
-    over links of at most ``max_bits`` differing bits. Null and empty texts have
-    fingerprint zero and are linked like others. Repeated rows are all returned. A
-    null id gets the smallest id of its group, or null if the group has none. Other
-    columns are ignored; an empty table gives no rows.
-    """
+def linked_texts(docs: DataFrame, max_bits: int, shingle: int, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
+    """(id, of_text, print) for every row, with a hash of its text, and the component of each print."""
     hashed = F.pandas_udf(lambda texts: pd.Series([fingerprint(t, shingle) for t in texts], dtype="int64"), "long")
-    rows = staged(docs.select(F.col(id_col).alias("id"), hashed(F.col(text_col).cast("binary")).alias("print")), "simhash")
+    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("of_text"), hashed(F.col(text_col).cast("binary")).alias("print"))
+    rows = staged(rows, "simhash")
     prints = staged(rows.groupBy("print").agg(F.min("id").alias("first")), "simhash")
 
     sample = prints.orderBy(F.xxhash64("print")).limit(TREE_SAMPLE).select("print").toPandas()["print"].to_numpy("int64")
@@ -174,6 +168,19 @@ def simhash_groups(docs: DataFrame, max_bits: int, shingle: int, id_col: str = "
     links = in_blocks(shards).groupBy("shard", "low", "high").applyInPandas(link, "a long, b long")
     groups = connected_components(links).withColumnRenamed("node", "print")
     keyed = prints.join(groups, "print", "left").withColumn("component", F.coalesce("component", "print"))
+    return rows, keyed
+
+
+def simhash_groups(docs: DataFrame, max_bits: int, shingle: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(id, fingerprint, component_id) for every row of ``docs``.
+
+    ``fingerprint`` is 16 hex digits; ``component_id`` is the smallest id reachable
+    over links of at most ``max_bits`` differing bits. Null and empty texts have
+    fingerprint zero and are linked like others. Repeated rows are all returned. A
+    null id gets the smallest id of its group, or null if the group has none. Other
+    columns are ignored; an empty table gives no rows.
+    """
+    rows, keyed = linked_texts(docs, max_bits, shingle, id_col, text_col)
     smallest = keyed.groupBy("component").agg(F.min("first").alias("component_id"))
     named = keyed.join(smallest, "component").select("print", "component_id")
     return rows.join(named, "print").select(
@@ -182,11 +189,16 @@ def simhash_groups(docs: DataFrame, max_bits: int, shingle: int, id_col: str = "
 
 
 def drop_near_copies(docs: DataFrame, max_bits: int, shingle: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Rows of ``docs`` without near copies: of each group the row with the smallest id stays.
+    """``docs`` without near copies: exactly one row of each group stays, with all its columns.
 
-    All columns are kept. Rows that repeat an id count as one document, and rows with
-    a null id are dropped, since no group can keep them.
+    It is the one with the smallest id, nulls last. Texts tell documents apart, so null ids
+    and ids that several documents share do no harm.
     """
-    groups = simhash_groups(docs, max_bits, shingle, id_col, text_col)
-    kept = groups.where(F.col(id_col) == F.col("component_id")).select(F.col(id_col)).distinct()
-    return docs.join(kept, id_col, "left_semi").dropDuplicates([id_col]).select(docs.columns)
+    rows, keyed = linked_texts(docs, max_bits, shingle, id_col, text_col)
+    order = F.struct(F.col("id").isNull().alias("unnamed"), "id", "of_text")
+    prints = rows.groupBy("print").agg(F.min(order).alias("first"))
+    kept = prints.join(keyed.select("print", "component"), "print").groupBy("component").agg(F.min("first").alias("first"))
+    kept = kept.select(F.col("first.id").alias("kept_id"), F.col("first.of_text").alias("kept_text"))
+    own = docs.select(F.struct("*").alias("doc"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("of_text"))
+    left = own.join(kept, F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("of_text") == F.col("kept_text")), "left_semi")
+    return left.dropDuplicates(["id", "of_text"]).select("doc.*")

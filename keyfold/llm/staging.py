@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfold.sources.workspace import new_run_dir
@@ -35,3 +36,19 @@ def held_id(name: str) -> Column:
 
 def given_id(held: str) -> Column:
     return F.nullif(held, F.lit(NO_ID))
+
+
+class Shared:
+    """An object of this package for all tasks, sent once to each executor.
+
+    It travels by value: a plain broadcast would look for the package's modules on executors.
+    """
+
+    def __init__(self, spark: SparkSession, value: object):
+        self.packed, self.held = spark.sparkContext.broadcast(cloudpickle.dumps(value)), None
+
+    @property
+    def value(self) -> object:
+        if self.held is None:
+            self.held = cloudpickle.loads(self.packed.value)
+        return self.held

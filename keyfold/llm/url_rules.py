@@ -10,6 +10,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyfold.llm.staging import Shared
+
 LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
 ADDRESS = re.compile(r"([^/?#]*)([^?#]*)")
 JUDGED = "host string, path string, rule string, verdict string"
@@ -75,7 +77,7 @@ def judge_urls(
     are judged each; other columns are ignored. The rules come as a list from the
     caller, so every task gets a copy of the trie.
     """
-    trie = pages.sparkSession.sparkContext.broadcast(RuleTrie(allow, block))
+    trie = Shared(pages.sparkSession, RuleTrie(allow, block))
 
     def judge(urls: pd.Series) -> pd.DataFrame:
         parts = [host_and_path(url) for url in urls]

@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from keyfold.llm import language, quality, queries
+from keyfold.llm import language, quality, queries, samples
 
 
 def test_languages_of_held_out_documents(spark, sf01):
@@ -32,6 +32,16 @@ def test_odd_texts_get_a_defined_language(spark):
     assert {r.lang_pred for r in language.identify_languages(asked, untaught).collect()} == {"und"}
 
 
+def test_labels_whose_texts_are_all_very_long_are_learned(spark, monkeypatch):
+    monkeypatch.setattr(samples, "LONGEST", 300)
+    rows = [(k, " ".join(words * 60), label) for k in range(20) for words, label in [(["der", "und", "ist"], "de"), (["the", "of"], "en")]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    sample = samples.labelled_sample(docs, docs, 9, "doc_id", "text", "lang")
+    assert len(sample) == 18 * 2 and set(sample["text"].str.len()) == {300} and sample["text"].nunique() > 2
+    model = language.fit_language_model(docs)
+    assert model.predict("und der ist " * 9)[0] == "de" and model.predict("of the of " * 9)[0] == "en"
+
+
 def test_odd_texts_get_a_score(spark):
     rng = random.Random(8)
 

@@ -60,5 +60,39 @@ def test_surrogates_are_distinct_where_the_first_draw_collides(spark):
     assert table.join(values, table["surrogate"] == values["value"]).isEmpty()
 
 
+# What must be replaced, and what is no personal data.
+PRIVATE = [
+    "My name is John Smith", "MR. SMITH", "Call 030 1234567", "Call 555.123.4567", "At 221 Baker Street", "From 2001:db8:0:0:1:0:0:7", "From fe80:1:2::7",
+    "GB82 1234 5698 7654 32", "4111-1111-1111-1111", "sk-abcdefghijklmnopqrstuv", "a@b.c",
+]
+PUBLIC = [
+    "ISBN 978-3-16-148410-0", "at 1700000000000 ms", "sha256: " + "ab12" * 16, "version 1.2.3.4", "+5 10 20", "at 12:30:45", "+1 12 15",
+    "1.2.3.4.5", "2024-01-02 03:04:05",
+]
+
+
+def test_what_is_replaced_and_what_stays(spark):
+    docs = spark.createDataFrame(list(enumerate([*PRIVATE, *PUBLIC, "Mrs. May came in May"])), "doc_id int, text string")
+    new = [row.text for row in pii.replace_personal_data(docs, "secret").orderBy("doc_id").collect()]
+    assert [a for a, b in zip(PRIVATE, new, strict=False) if a == b] == []
+    assert new[len(PRIVATE) : -1] == PUBLIC
+    assert re.fullmatch(r"Mrs\. (?!May)\w+ came in May", new[-1])
+
+
+def luhn(number):
+    return sum(sum(divmod(int(d) * (1 + k % 2), 10)) for k, d in enumerate(reversed(number))) % 10
+
+
+def test_every_number_of_a_length_gets_a_surrogate_and_keeps_its_check_digits(spark):
+    short = spark.range(10_000).select(F.lit("number").alias("kind"), (F.col("id") + 10_000).cast("string").alias("value"))
+    table = pii.surrogate_table(short, "secret").collect()
+    assert len({row.surrogate for row in table}) == 10_000 and all(row.surrogate != row.value and row.surrogate[0] == "1" and len(row.surrogate) == 5 for row in table)
+    values = [("number", "4111111111111111"), ("number", "4111111111111112"), ("number", "12345678"), ("iban", "GB82123456987654320012"), ("iban", "DE89370400440532013000")]
+    found = {row.value: row.surrogate for row in pii.surrogate_table(spark.createDataFrame(values, "kind string, value string"), "secret").collect()}
+    assert all(luhn(value) == luhn(new) for value, new in found.items() if value.isdigit())
+    account = found["DE89370400440532013000"]
+    assert account[:2] == "DE" and int(account[4:] + "1314" + account[2:4]) % 97 == 1
+
+
 def test_an_empty_table(spark):
     assert pii.replace_personal_data(spark.createDataFrame([], SCHEMA), "secret").count() == 0

@@ -104,3 +104,11 @@ def test_empty_tables_and_repeated_rows(spark):
     twice = spark.createDataFrame([(4, "a b c d", "", 0)] * 2 + [(None, "a b c d", "", 0)], SCHEMA)
     assert [row.component_id for row in simhash.simhash_groups(twice, 2, 3).collect()] == [4, 4, 4]
     assert simhash.drop_near_copies(twice, 2, 3).count() == 1
+
+
+def test_documents_without_an_id_of_their_own_are_kept(spark):
+    texts = ["one two three four five", "six seven eight nine ten", "red green blue pink grey", "one two three four five"]
+    ids = [None, None, 7, 7]
+    docs = spark.createDataFrame([(i, text, "", 0) for i, text in zip(ids, texts, strict=True)] * 2, SCHEMA)
+    kept = simhash.drop_near_copies(docs, 2, 3)
+    assert sorted(row.text for row in kept.collect()) == sorted(set(texts)) and kept.columns == docs.columns
