@@ -20,7 +20,8 @@ WOMEN = ["Mrs", "Ms", "Miss", "Madam", "Lady", "Frau", "Señora", "Señorita", "
 ANYONE = ["Mx", "Dr", "Doctor", "Doktor", "Docteur", "Prof", "Professor", "Profesor", "Professeur", "Доктор", "Профессор"]
 INTRODUCED = ["[Nn]ame is", "[Nn]ame:", "[Nn]ame ist", "heiße", "m’appelle", "m'appelle", "llamo", "зовут"]
 MEN, WOMEN, ANYONE = ([*titles, *(title.upper() for title in titles)] for titles in (MEN, WOMEN, ANYONE))
-TITLES = rf"(?:(?:{'|'.join(MEN + WOMEN + ANYONE + INTRODUCED)})\.? )"
+# Their first letters, tested first: few words go further.
+TITLES = rf"(?:(?:(?=\p{{Lu}})(?:{'|'.join(MEN + WOMEN + ANYONE)})|(?=[Nnhmlз])(?:{'|'.join(INTRODUCED)}))\.? )"
 # A possessive s is no part of a name.
 NAME = r"\p{Lu}(?:\p{L}|['’-](?!s(?!\p{L}))(?=\p{L})){1,40}"
 OUTSIDE = r"(?<![\p{L}\p{N}])"
@@ -51,7 +52,7 @@ KINDS = {
 # All start outside of words, so a search passes over the rest of each word.
 ANY = rf"{OUTSIDE}(?:{'|'.join(KINDS.values())})"
 # What every kind needs, and most texts lack.
-HINT = rf"[0-9@]|AKIA|gh[pousr]_|sk-|{TITLES}\p{{Lu}}"
+HINT = rf"[0-9@]|AKIA|gh[pousr]_|sk-|(?=[\p{{Lu}}Nnhmlз]){OUTSIDE}{TITLES}\p{{Lu}}"
 # Words that may stand for a name where no title announces one.
 MENTION = rf"{OUTSIDE}{NAME}(?![\p{{L}}\p{{N}}])"
 # Sentences start with these, so without a title they are no names, even if one follows "Sr." or "Dr.".

@@ -34,10 +34,11 @@ def test_odd_texts_get_a_defined_language(spark):
 
 def test_labels_whose_texts_are_all_very_long_are_learned(spark, monkeypatch):
     monkeypatch.setattr(samples, "LONGEST", 300)
-    rows = [(k, " ".join(words * 60), label) for k in range(20) for words, label in [(["der", "und", "ist"], "de"), (["the", "of"], "en")]]
+    texts = [(" ".join(["der", "und", "ist"] * 60), "de"), (" ".join(["the", "of"] * 60), "en")] * 60
+    rows = [(k, *text) for k, text in enumerate(texts)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
-    sample = samples.labelled_sample(docs, docs, 9, "doc_id", "text", "lang")
-    assert len(sample) == 18 * 2 and set(sample["text"].str.len()) == {300} and sample["text"].nunique() > 2
+    sample = samples.labelled_sample(docs, docs, 18, "doc_id", "text", "lang")
+    assert len(sample) == 36 and set(sample["text"].str.len()) == {300} and sample["text"].nunique() > 2
     model = language.fit_language_model(docs)
     assert model.predict("und der ist " * 9)[0] == "de" and model.predict("of the of " * 9)[0] == "en"
 
