@@ -15,11 +15,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keyfold.functions.batch_ids import FULL, SNAPSHOT, kind_of
+from keyfold.functions.batch_ids import FULL, SNAPSHOT, batch_kind, kind_of
 from keyfold.operators import lineage
 from keyfold.operators.catalog import choose_base
 from keyfold.sources.history import pending_batches, read_history
-from keyfold.sources.workspace import list_dir, new_hidden_dir, path_exists, remove_owned, rename
+from keyfold.sources.workspace import list_dir, new_hidden_dir, new_run_dir, path_exists, remove_owned, rename
 from keyfold.sources.writers import TARGET_FILE_BYTES, write_table
 
 _PARALLEL_MOVES = 16
@@ -77,6 +77,47 @@ def prune_history(spark: SparkSession, path: str) -> list[str]:
     return old
 
 
+def batches_to_keep(history: DataFrame, keys: Sequence[str], id_col: str = "file_id", parent_col: str = "o_file_id") -> set[str]:
+    """Batches that a merge or a trace still needs.
+
+    These are the newest full load or checkpoint and all after it, and every batch that one
+    of them takes a row from, on through earlier checkpoints. A pointer counts if the older
+    batch holds the row's key. What reaches Spark's driver are pairs of batch ids.
+    """
+    ids = {row[0] for row in history.select(id_col).distinct().collect()}
+    base = max((b for b in ids if kind_of(b) in (FULL, SNAPSHOT)), default=None)
+    if base is None:
+        return ids
+    version = F.struct(F.col(id_col).alias("child"), F.col(parent_col).alias("parent"))
+    held = history.groupBy(*keys).agg(F.collect_set(version).alias("versions"))
+    found = F.filter("versions", lambda v: (v["parent"] < v["child"]) & (v["parent"] < F.lit(base)) & F.array_contains(F.col("versions.child"), v["parent"]))
+    parents: dict[str, set[str]] = {}
+    for child, parent in held.select(F.inline(found)).distinct().collect():
+        parents.setdefault(child, set()).add(parent)
+    kept = {b for b in ids if b >= base}
+    # A parent sorts below its child, so each batch is settled before its parents are.
+    for batch in sorted(parents, reverse=True):
+        if batch in kept:
+            kept |= parents[batch]
+    return kept
+
+
+def retain_lineage(spark: SparkSession, path: str, history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Take out the stored batches that no merge and no trace needs.
+
+    ``history`` is what the folder holds. Returns (file_id, kind, row_count, removable) for every
+    batch, as before. A stopped run can be started again: what it left is judged the same way.
+    """
+    kept = batches_to_keep(history, keys)
+    counts = history.groupBy("file_id").agg(F.count("*").alias("row_count"))
+    report = counts.select("file_id", batch_kind("file_id").alias("kind"), "row_count", (~F.col("file_id").isin(list(kept))).alias("removable"))
+    # One row a batch, written down before the batches go.
+    reported = f"{new_run_dir(spark, 'retention')}/report"
+    report.write.parquet(reported)
+    _set_aside(spark, path, sorted(set(_batches(spark, path)) - kept), "expired")
+    return spark.read.schema(report.schema).parquet(reported)
+
+
 def batches_to_withdraw(batch_ids: Sequence[str], batch_id: str) -> list[str]:
     """``batch_id`` and the checkpoints that may contain it: those up to the next full load.
 

@@ -164,3 +164,42 @@ def test_rebuild_equals_a_replay_of_source_batches(spark, sf001):
         if key not in newest or rank > newest[key][0]:
             newest[key] = (rank, r)
     assert Counter(map(tuple, publish.rebuild_with_late_batches(spark, sf001).collect())) == Counter(r for _, r in newest.values())
+
+
+def test_retention_keeps_merges_and_traces_also_when_stopped_half_way(spark, monkeypatch):
+    from keyfold.costs import COST_KEY, COST_PAYLOAD
+    from keyfold.operators import lineage
+    from keyfold.operators.merge import merge_history
+
+    rows = [
+        ("a", 1.0, None, "T1.FULL", "R"), ("b", 1.0, None, "T1.FULL", "R"), ("c", 1.0, None, "T2", "R"), ("a", 9.0, None, "T3", "R"),
+        ("a", 9.0, "T3", "T3.SNAPSHOT", "R"), ("b", 1.0, "T1.FULL", "T3.SNAPSHOT", "R"), ("a", 5.0, None, "T4", "R"),
+        # T3 is named by a row whose key it lacks, T0 is long gone.
+        ("a", 5.0, "T4", "T5.SNAPSHOT", "R"), ("b", 1.0, "T1.FULL", "T5.SNAPSHOT", "R"), ("c", 3.0, "T3", "T5.SNAPSHOT", "R"),
+        ("e", 3.0, "T0", "T5.SNAPSHOT", "R"), ("d", 2.0, None, "T6", "R"),
+    ]
+    path = _history(spark, rows)
+
+    def read():
+        return read_history(spark, path, schema=HISTORY_SCHEMA)
+
+    def state():
+        chains = lineage.versions_by_key(read(), COST_KEY, COST_PAYLOAD, COST_TIE_ORDER)
+        traces = lineage.trace(chains, F.lit("T5.SNAPSHOT"), COST_KEY).select("product_id", F.col("visited.file_id"))
+        return sorted(map(str, merge_history(read(), COST_KEY)[0].collect() + traces.collect()))
+
+    before, rename = state(), stored.rename
+
+    def stops(session, source, target):
+        if "T3.SNAPSHOT" in source:
+            raise OSError("stopped")
+        return rename(session, source, target)
+
+    monkeypatch.setattr(stored, "rename", stops)
+    with pytest.raises(OSError):
+        stored.retain_lineage(spark, path, read(), COST_KEY)
+    monkeypatch.undo()
+    report = stored.retain_lineage(spark, path, read(), COST_KEY)
+    assert {r["file_id"] for r in report.where("removable").collect()} == {"T3.SNAPSHOT"}
+    assert {r[0] for r in read().select("file_id").distinct().collect()} == {"T1.FULL", "T4", "T5.SNAPSHOT", "T6"} and state() == before
+    assert not stored.retain_lineage(spark, path, read(), COST_KEY).where("removable").count()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 import tempfile
@@ -65,3 +66,29 @@ def test_alerts_do_not_depend_on_how_a_batch_is_split(spark):
         stream = spark.readStream.schema(frame.schema).option("maxFilesPerTrigger", files).parquet(f"{base}/source")
         alerts_stream.start_cost_alerts(stream, ["product_id"], f"{base}/out{files}", f"{base}/ck{files}").awaitTermination()
         assert sorted(map(tuple, alerts_stream.cost_alerts(spark, f"{base}/out{files}", key).collect())) == wanted
+
+
+def test_a_silent_region_raises_one_alert_also_across_restarts(spark):
+    from keyfold.streaming.silence_stream import silence_alerts, start_silence_alerts
+
+    root = tempfile.mkdtemp(prefix="keyfold-test-")
+    start = dt.datetime(2024, 1, 1)
+    # Hours at which made-up files arrive: one region falls silent twice, one is too new, one never stops.
+    runs = [
+        [("R1", 0), ("R1", 24), ("R1", 48), ("R2", 49), ("R2", 50), ("R3", 0), ("R3", 30), ("R3", 60), ("R3", 96)],
+        [("R3", 97), ("R3", 140)],
+        [("R1", 150), ("R3", 180), ("R3", 198)],
+        [("R3", 199), ("R1", 198), ("R3", 240)],
+        [("R3", 246), ("R3", 250)],
+    ]
+    seen = []
+    for run, arrivals in enumerate(runs):
+        rows = [(region, start + dt.timedelta(hours=hour)) for region, hour in arrivals]
+        spark.createDataFrame(rows, "region_code string, received_at timestamp_ntz").coalesce(1).write.mode("append").parquet(f"{root}/in/{run}")
+        stream = spark.readStream.schema("region_code string, received_at timestamp_ntz").parquet(f"{root}/in/*")
+        start_silence_alerts(stream, f"{root}/alerts", f"{root}/checkpoint").awaitTermination()
+        seen.append(sorted((r.region_code, int((r.silent_since - start).total_seconds()) // 3600, r.alert_at - r.silent_since) for r in silence_alerts(spark, f"{root}/alerts").collect()))
+    two_days = dt.timedelta(hours=48)
+    first, second = ("R1", 48, two_days), ("R1", 198, two_days)
+    # At hour 246 exactly 48 hours have passed; the alert comes once it is more.
+    assert seen == [[], [first], [first], [first], [first, second]]
