@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from keyfold.costs import COST_KEY, COST_PAYLOAD, COST_TIE_ORDER
 from keyfold.operators.merge import representative_row_per_key
-from keyfold.operators.sizing import broadcast_if_small
 from keyfold.operators.timeline import timeline
 from keyfold.plans.inputs import cost_history, table
 from keyfold.plans.merge import BUILD_SNAPSHOT_SQL, snapshot
@@ -94,8 +93,7 @@ def costs_without_product(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
     current = snapshot(cost_history(spark, tables_dir))
     products = products_current(spark, tables_dir).select("product_id", "product_name", "category")
-    # The region table is a small, fixed dimension; its size is still checked before broadcasting.
-    regions = broadcast_if_small(table(spark, tables_dir, "cost_regions").select("region_code", "country_code", "currency"))
+    regions = table(spark, tables_dir, "cost_regions").select("region_code", "country_code", "currency")
     return current.join(products, "product_id", "left").join(regions, "region_code", "left")
 
 

@@ -93,7 +93,7 @@ def _plans(df) -> str:
 
 
 def test_broadcast_only_below_the_bound(spark):
-    hinted = broadcast_if_small(spark.range(5), max_rows=10)
-    plain = broadcast_if_small(spark.range(50), max_rows=10)
+    hinted = broadcast_if_small(spark.range(5), max_bytes=100)
+    plain = broadcast_if_small(spark.range(50), max_bytes=100)
     assert "strategy=broadcast" in _plans(hinted)
     assert "strategy=broadcast" not in _plans(plain)
