@@ -1,7 +1,10 @@
 """Benchmark items that leaked into training documents, also as edited copies.
 
-Wherever a document has three words in a row of an item, the item is aligned with the
-words around them (Smith-Waterman), and the score decides.
+An edited copy that scores high enough keeps many pairs of neighbouring words, at most one
+word apart: otherwise its edits would cost more than its matches earn. So of an item's pairs,
+the most common ones can be left out, and every copy still has some of the rare ones, which
+are the seeds. Where several seeds of an item stand together, it is aligned with the words
+around them (Smith-Waterman), and the score decides.
 """
 
 from __future__ import annotations
@@ -17,10 +20,15 @@ from pyspark.sql import functions as F
 
 from keyfold.llm.staging import Shared
 
-GRAM = 3
+# Items of fewer words are searched for as whole texts only.
+SHORTEST = 3
+# Seeds that every copy keeps at least.
+SEEDS = 2
 MATCH, MISMATCH, GAP = 2, -1, -1
-# Benchmark items searched for at once; more are searched in turns.
-ITEMS_HELD = 50_000
+# More than any text has words.
+SPAN = 1 << 40
+# Text of the benchmark items searched for at once, in bytes; more are searched in turns.
+HELD_BYTES = 64 * 1024 * 1024
 # White space and signs separate words.
 SPLIT = bytes(c if c >= 0x80 or chr(c).isalnum() else 0x20 for c in range(256))
 
@@ -31,54 +39,52 @@ def words_of(text: str | None) -> list[bytes]:
 
 @dataclass
 class Items:
-    """Benchmark items as word numbers, and where each triple occurs in them."""
+    """Benchmark items as word numbers, and where their seeds stand in them."""
 
     ids: list
     words: dict[bytes, int]
     texts: list[np.ndarray]
-    grams: np.ndarray  # sorted; item and place follow
+    seeds: np.ndarray  # sorted; item and place follow
     item: np.ndarray
     place: np.ndarray
+    needed: np.ndarray  # seeds that a copy of each item keeps
+    short: dict[tuple[bytes, ...], list[int]]
 
-    def numbers(self, text: str | None) -> np.ndarray:
+    def numbers(self, words: list[bytes]) -> np.ndarray:
         """Word numbers of a text, -1 for words that no item has."""
-        words = words_of(text)
         return np.fromiter(map(self.words.get, words, repeat(-1)), np.int64, len(words))
 
-    def triples(self, numbers: np.ndarray) -> np.ndarray:
-        """One number for each three words in a row, -1 if an item lacks one of them."""
-        a, b, c = numbers[:-2], numbers[1:-1], numbers[2:]
-        size = len(self.words)
-        return np.where((a < 0) | (b < 0) | (c < 0), -1, (a * size + b) * size + c)
-
-    def known(self, triples: np.ndarray) -> np.ndarray:
-        """Where the triples are those of some item."""
-        found = np.flatnonzero(triples >= 0)
-        at = np.searchsorted(self.grams, triples[found])
-        return found[(at < len(self.grams)) & (self.grams[np.minimum(at, len(self.grams) - 1)] == triples[found])]
-
-
-def index_items(ids: list, texts: list[str | None]) -> Items:
-    words: dict[bytes, int] = {}
-    numbers = [np.array([words.setdefault(word, len(words)) for word in words_of(text)], dtype=np.int64) for text in texts]
-    items = Items(ids, words, numbers, *[np.zeros(0, np.int64)] * 3)
-    grams = [items.triples(own) for own in numbers]
-    item, place = np.repeat(np.arange(len(grams)), [len(g) for g in grams]), np.concatenate([np.arange(len(g)) for g in grams] or [items.item])
-    order = np.argsort(flat := np.concatenate(grams or [items.grams]), kind="stable")
-    items.grams, items.item, items.place = flat[order], item[order], place[order]
+    def pairs(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """One number for each two words that are neighbours or have one word between them, and their places."""
+        both = [(numbers[:-apart], numbers[apart:]) for apart in (1, 2)]
+        found = [np.where((a < 0) | (b < 0), -1, a * len(self.words) + b) for a, b in both]
+        return np.concatenate(found), np.concatenate([np.arange(len(part)) for part in found])
+
+
+def index_items(ids: list, texts: list[str | None], least: float) -> Items:
+    split, words, short = [words_of(text) for text in texts], {}, {}
+    numbers = [np.array([words.setdefault(word, len(words)) for word in text], dtype=np.int64) for text in split]
+    for k, text in enumerate(split):
+        if 0 < len(text) < SHORTEST:
+            short.setdefault(tuple(text), []).append(k)
+    none = np.zeros(0, np.int64)
+    items = Items(ids, words, numbers, none, none, none, none, short)
+    found = [items.pairs(own) if len(own) >= SHORTEST else (none, none) for own in numbers]
+    item = np.repeat(np.arange(len(found)), [len(pairs) for pairs, _ in found])
+    seeds, place = (np.concatenate([none, *side]) for side in zip(*found, strict=True)) if found else (none, none)
+    _, own, times = np.unique(seeds, return_inverse=True, return_counts=True)
+    # With m matches, a score of least * 2n leaves at most 2m - 2 * least * n edits, so at least
+    # least * n - 1 of the m - 1 stretches between matches have one edit or none.
+    kept = np.maximum(1, np.ceil(least * np.array([len(text) for text in numbers], dtype=np.float64) - 1)).astype(np.int64)
+    items.needed = np.minimum(SEEDS, kept)
+    order = np.lexsort((-times[own], item))
+    rank = np.arange(len(order)) - np.searchsorted(item[order], item[order])
+    order = order[rank >= (kept - items.needed)[item[order]]]
+    order = order[np.argsort(seeds[order], kind="stable")]
+    items.seeds, items.item, items.place = seeds[order], item[order], place[order]
     return items
 
 
-def passages(items: Items, numbers: np.ndarray, reach: int) -> Iterator[np.ndarray]:
-    """Stretches of a text's word numbers that hold a triple of some item, with ``reach`` words around."""
-    if len(numbers) < GRAM or not len(items.grams):
-        return
-    at = items.known(items.triples(numbers))
-    for part in np.split(at, np.flatnonzero(np.diff(at) > 2 * reach) + 1) if len(at) else []:
-        start = max(0, part[0] - reach)
-        yield start, numbers[start : part[-1] + GRAM + reach]
-
-
 def align(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
     """Best local alignment score, and where it ends in ``text``."""
     steps = np.arange(len(text) + 1) * -GAP
@@ -121,24 +127,40 @@ def copies(item: np.ndarray, text: np.ndarray, least: float) -> Iterator[tuple[i
         parts += [(low + end, high), (low, low + start)]
 
 
-def leaks(items: Items, passage: np.ndarray, least: float) -> Iterator[tuple[int, float, int, int]]:
+def leaks(items: Items, words: list[bytes], least: float) -> Iterator[tuple[int, float, int, int]]:
     """(item, score, start, end) of items whose alignment reaches ``least`` of a full match."""
-    triples = items.triples(passage)
-    first, last = np.searchsorted(items.grams, triples), np.searchsorted(items.grams, triples, side="right")
-    counts = np.where(triples >= 0, last - first, 0)
-    at = np.repeat(np.arange(len(triples)), counts)
+    for item in items.short.get(tuple(words), ()) if len(words) < SHORTEST else ():
+        yield item, 1.0, 0, len(words)
+    if len(words) < 2 or not len(items.seeds):
+        return
+    text = items.numbers(words)
+    pairs, at = items.pairs(text)
+    known = pairs >= 0
+    pairs, at = pairs[known], at[known]
+    first = np.searchsorted(items.seeds, pairs)
+    counts = np.searchsorted(items.seeds, pairs, side="right") - first
+    at = np.repeat(at, counts)
     hit = np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
     starts = at - items.place[hit]
     order = np.lexsort((starts, items.item[hit]))
     item, starts = items.item[hit][order], starts[order]
-    lengths = np.array([len(items.texts[i]) for i in item], dtype=np.int64)
+    lengths = np.array([len(own) for own in items.texts], dtype=np.int64)[item]
     added = most_added(lengths, least)
+    # Seeds of one copy start within its added words of each other.
+    near = np.searchsorted(item * SPAN + starts, item * SPAN + starts + added, side="right") - np.arange(len(item))
+    enough = near >= items.needed[item]
+    # All seeds near enough to one that starts a full set belong to it.
+    covered = np.zeros(len(item) + 1, np.int64)
+    np.add.at(covered, np.flatnonzero(enough), 1)
+    np.add.at(covered, (np.arange(len(item)) + near)[enough], -1)
+    held = np.cumsum(covered)[:-1] > 0
+    item, starts, lengths, added = item[held], starts[held], lengths[held], added[held]
     # Windows that overlap are searched as one, so no copy is found twice.
     cut = np.flatnonzero((np.diff(item) != 0) | (np.diff(starts) > (lengths + 2 * added)[1:])) + 1
     for part in np.split(np.arange(len(item)), cut) if len(item) else []:
         own, more = items.texts[item[part[0]]], added[part[0]]
         low = max(0, starts[part[0]] - more)
-        for score, start, end in copies(own, passage[low : starts[part[-1]] + len(own) + more], least):
+        for score, start, end in copies(own, text[low : starts[part[-1]] + len(own) + more], least):
             yield int(item[part[0]]), score / (MATCH * len(own)), int(low + start), int(low + end)
 
 
@@ -148,28 +170,26 @@ def find_leaks(
     """(id, item, score, start_word, end_word) for each benchmark item found in a document.
 
     ``score`` is the alignment's score as a part of a full match, at least ``least``.
-    Copies that an item has several times in a document give a row each. A copy that
-    keeps no three words in a row is not searched for. Null and empty texts hold no item, items of fewer than three words are not searched for, and
-    repeated rows or items are reported each. Other columns are ignored.
+    Copies that an item has several times in a document give a row each. Items of fewer than
+    three words are found only where they are the whole text. Null and empty texts hold no
+    item, and repeated rows or items are reported each. Other columns are ignored.
     """
     spark, found = docs.sparkSession, None
     texts = docs.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"))
     rows = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).alias("text"))
-    turns = max(1, -(-rows.count() // ITEMS_HELD))
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    turns = max(1, -(-size // HELD_BYTES))
     for turn in range(turns):
         own = rows.where(F.pmod(F.xxhash64("item", "text"), F.lit(turns)) == turn).orderBy("item", "text").toPandas()
-        items = index_items(own["item"].tolist(), own["text"].tolist())
-        longest = max([len(text) for text in items.texts], default=0)
-        reach = longest + most_added(longest, least)
-        shared = Shared(spark, items)
+        shared = Shared(spark, index_items(own["item"].tolist(), own["text"].tolist(), least))
 
-        def search(batches, shared=shared, reach=reach):
+        def search(batches, shared=shared):
+            items = shared.value
             for batch in batches:
                 held = [
-                    (doc, shared.value.ids[item], score, start + first, start + end)
+                    (doc, items.ids[item], *found)
                     for doc, text in zip(batch["id"], batch["text"], strict=True)
-                    for start, words in passages(shared.value, shared.value.numbers(text), reach)
-                    for item, score, first, end in leaks(shared.value, words, least)
+                    for item, *found in leaks(items, words_of(text), least)
                 ]
                 yield pd.DataFrame(held, columns=["id", "item", "score", "start_word", "end_word"])
 

@@ -2,7 +2,7 @@
 
 import random
 
-from keyfold.llm.decontaminate import drop_leaking, find_leaks
+from keyfold.llm.decontaminate import align, drop_leaking, find_leaks, index_items, leaks
 
 
 def test_exact_and_edited_copies_are_found_and_clean_documents_stay(spark):
@@ -50,6 +50,38 @@ def test_copies_with_every_fourth_word_replaced_and_copies_in_a_row_are_found(sp
     assert sorted((r.doc_id, r.score, r.start_word, r.end_word) for r in found) == sorted(expected)
 
 
+def test_every_edited_copy_that_aligns_well_enough_is_found():
+    rng = random.Random(5)
+    words = [f"w{min(int(rng.expovariate(0.05)), 300)}" for _ in range(4000)]
+    items = [[rng.choice(words) for _ in range(rng.randint(3, 40))] for _ in range(40)]
+    own = index_items(list(range(40)), [" ".join(item) for item in items], 0.5)
+    reached = 0
+    for k in range(1500):
+        item = rng.randrange(40)
+        edited, odds = [], rng.choice([0.1, 0.3, 0.45])
+        for word in items[item]:
+            if k % 5 == 0:
+                # A word put in after every second one leaves no three in a row.
+                edited += [word, "x"] if len(edited) % 3 == 1 else [word]
+            elif rng.random() > odds:
+                edited.append(word)
+            elif rng.random() < 0.6:
+                edited += rng.sample([word, "x", rng.choice(words)], rng.randint(0, 3))
+        text = [rng.choice(words) for _ in range(60)] + edited + [rng.choice(words) for _ in range(60)]
+        # Every item is aligned with the whole text, without looking for seeds.
+        numbers = own.numbers([word.encode() for word in text])
+        expected = {n for n, number in enumerate(own.texts) if align(number, numbers)[0] >= len(number)}
+        assert {n for n, *_ in leaks(own, [word.encode() for word in text], 0.5)} == expected
+        reached += item in expected
+    assert 700 < reached < 1500
+
+
+def test_short_items_are_found_as_whole_texts(spark):
+    docs = spark.createDataFrame([(1, "Yes, please!"), (2, "yes please do"), (3, "no")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, "yes please"), (8, "NO."), (9, "!")], "item_id long, text string")
+    assert sorted(tuple(row) for row in find_leaks(docs, benchmark).collect()) == [(1, 7, 1.0, 0, 2), (3, 8, 1.0, 0, 1)]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c d")], "doc_id long, text string")
     benchmark = spark.createDataFrame([(1, "a b c d")], "item_id long, text string")
