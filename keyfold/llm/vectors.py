@@ -1,7 +1,8 @@
 """Near-duplicate vectors by NN-descent: neighbours of neighbours are likely neighbours.
 
 A first graph joins vectors on the same side of random planes. Each round then compares
-all that stand in a common neighbourhood, and every vector keeps its best finds. Lists
+all that stand in a common neighbourhood, and every vector keeps its best finds. Later rounds
+also draw new planes, since a pair that stands apart from all others has no neighbours. Lists
 that hold only links may hide more, so they grow. Links that no list has room for still
 join what they connect: a component. Within components all links are counted exactly, in
 blocks. Rounds go on until a brute-force count for a sample of vectors confirms the
@@ -23,8 +24,8 @@ FEWEST, MOST = 8, 64
 TREES, PLANES = 6, 30
 # Vectors that stand together at first, and that are compared in one go at most.
 LEAF, TOGETHER = 64, 256
-# Vectors per block when links are counted.
-BLOCK = 2048
+# Vectors per block when links are counted, and vectors whose neighbourhoods share a task's call.
+BLOCK, CALL = 2048, 2048
 # Vectors that the audit counts links for by brute force, and rounds at most.
 AUDITED, ROUNDS = 1024, 8
 
@@ -94,13 +95,13 @@ def merged(found: DataFrame, sizes: DataFrame) -> DataFrame:
     return lists.select("id", F.when(grows, F.col("size") * 2).otherwise(F.col("size")).alias("size"), least.alias("least"), "list", "joined")
 
 
-def first_graph(nodes: DataFrame, threshold: float) -> DataFrame:
-    """Neighbours among vectors on the same side of some random planes."""
+def beside(nodes: DataFrame, threshold: float, calls: int, turn: int = 0) -> DataFrame:
+    """Pairs of vectors on the same side of some random planes, others for each ``turn``."""
 
     def sides(vectors: pd.Series) -> pd.Series:
         codes = []
         for vector in vectors:
-            rng = PLANES_OF.setdefault(len(vector), np.random.default_rng(len(vector)).normal(size=(TREES, PLANES, len(vector))))
+            rng = PLANES_OF.setdefault(len(vector), np.random.default_rng([turn, len(vector)]).normal(size=(TREES, PLANES, len(vector))))
             codes.append(((rng @ np.nan_to_num(np.asarray(vector, np.float64)) > 0) @ (1 << np.arange(PLANES))).tolist())
         return pd.Series(codes)
 
@@ -110,25 +111,26 @@ def first_graph(nodes: DataFrame, threshold: float) -> DataFrame:
     dealt = coded.select("id", "label", "length", "vector", "depth", F.posexplode("codes").alias("tree", "code"))
     dealt = dealt.withColumn("code", F.expr("code & (shiftleft(1L, depth) - 1)")).drop("depth")
     keys = ["label", "length", "tree", "code"]
-    return compared(in_chunks(dealt, keys, "id").withColumn("size", F.lit(FEWEST)).withColumn("least", F.lit(-2.0)), [*keys, "chunk"], threshold)
+    return compared(in_chunks(dealt, keys, "id").withColumn("size", F.lit(FEWEST)).withColumn("least", F.lit(-2.0)), [*keys, "chunk"], threshold, calls)
 
 
-def compared(rows: DataFrame, keys: list[str], threshold: float) -> DataFrame:
-    """Pairs from every group of ``keys``; many small groups share a task's call."""
-    calls = max(task_count(rows), 64)
+def compared(rows: DataFrame, keys: list[str], threshold: float, calls: int) -> DataFrame:
+    """Pairs from every group of ``keys``; many small groups share one of the ``calls``."""
     rows = rows.withColumn("call", F.pmod(F.xxhash64(*keys), F.lit(calls)))
     return rows.groupBy("call").applyInPandas(
         lambda part: best_pairs(part, keys, threshold), "id long, near double, other long, linked boolean, listed boolean"
     )
 
 
-def refined(nodes: DataFrame, graph: DataFrame, threshold: float) -> DataFrame:
+def refined(nodes: DataFrame, graph: DataFrame, threshold: float, calls: int, turn: int) -> DataFrame:
     """The graph after comparing all vectors that are neighbours of the same one, either way."""
     edges = graph.select("id", F.explode("list").alias("entry")).select("id", "entry.*")
     around = edges.selectExpr("id centre", "other id").union(edges.selectExpr("other centre", "id"))
     around = around.union(graph.selectExpr("id centre", "id")).distinct()
     members = nodes.select("id", "vector").join(graph.select("id", "size", "least"), "id")
-    finds = compared(in_chunks(around, ["centre"], "id").join(members, "id"), ["centre", "chunk"], threshold)
+    finds = compared(in_chunks(around, ["centre"], "id").join(members, "id"), ["centre", "chunk"], threshold, calls)
+    if turn:
+        finds = finds.union(beside(nodes, threshold, calls, turn))
     known = edges.select("id", "near", "other", "linked", F.lit(True)).union(
         graph.select("id", F.lit(0.0), F.explode("joined"), F.lit(True), F.lit(False))
     )
@@ -162,11 +164,11 @@ def all_links(nodes: DataFrame, threshold: float) -> DataFrame:
     return in_blocks(nodes, keys).groupBy(*keys, "low", "high").applyInPandas(compare, "a long, b long")
 
 
-def counted_links(nodes: DataFrame, edges: DataFrame, threshold: float) -> DataFrame:
+def counted_links(nodes: DataFrame, edges: DataFrame, threshold: float, calls: int) -> DataFrame:
     """(id, component, n_links) of linked vectors; links are counted among all of a component."""
     of = connected_components(edges).withColumnRenamed("node", "id")
     rows = in_blocks(of, ["component"]).join(nodes.select("id", "copies", "vector"), "id")
-    rows = rows.withColumn("call", F.pmod(F.xxhash64("component"), F.lit(task_count(nodes))))
+    rows = rows.withColumn("call", F.pmod(F.xxhash64("component"), F.lit(calls)))
 
     def count(part: pd.DataFrame) -> pd.DataFrame:
         matrix, copies, own = unit(part["vector"]), part["copies"].to_numpy(), part["own"].to_numpy()
@@ -219,14 +221,15 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.98, id_col: str = "vec
     nodes = compared_rows.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     nodes = staged(nodes.withColumn("length", F.size("vector")), "vectors")
     start = nodes.select("id", F.lit(FEWEST).alias("size"))
-    graph = staged(merged(first_graph(nodes, threshold), start), "neighbours")
-    for _ in range(ROUNDS):
-        graph = refined(nodes, graph, threshold)
-        links = counted_links(nodes, links_of(graph), threshold)
+    calls = max(task_count(nodes), nodes.count() // CALL)
+    graph = staged(merged(beside(nodes, threshold, calls), start), "neighbours")
+    for turn in range(ROUNDS):
+        graph = refined(nodes, graph, threshold, calls, turn)
+        links = counted_links(nodes, links_of(graph), threshold, calls)
         if audited_recall(nodes, links, threshold) == 1:
             break
     else:
-        links = counted_links(nodes, all_links(nodes, threshold), threshold)
+        links = counted_links(nodes, all_links(nodes, threshold), threshold, calls)
     found = nodes.join(links, "id", "left").select(
         "label", "vector", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id")
     )

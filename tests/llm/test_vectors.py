@@ -48,5 +48,19 @@ def test_links_between_clusters_that_fill_all_neighbour_lists_are_kept(spark):
     assert found == {k: (int(linked[k].sum()) - 1, 0) for k in range(300)}
 
 
+def test_separate_pairs_are_found_without_comparing_all_vectors(spark, monkeypatch):
+    monkeypatch.setattr(module, "all_links", lambda *_: pytest.fail("all vectors were compared"))
+    rng = np.random.default_rng(9)
+    base = rng.normal(size=(10_000, 16))
+    near = base + rng.normal(scale=0.12, size=base.shape) * np.linalg.norm(base, axis=1, keepdims=True) / 4
+    vectors = np.vstack([base, near]).astype("float32")
+    a, b = (x / np.linalg.norm(x, axis=1, keepdims=True) for x in np.split(vectors.astype(float), 2))
+    linked = (a * b).sum(axis=1) >= 0.98
+    rows = [(k, vector, 0, 0, "x") for k, vector in enumerate(vectors.tolist())]
+    found = {r.vec_id: r.component_id for r in link_vectors(spark.createDataFrame(rows, SCHEMA), 0.98).collect()}
+    missed = [k for k in np.flatnonzero(linked) if found[10_000 + k] != k]
+    assert 5000 < linked.sum() and len(missed) <= 3
+
+
 def test_an_empty_table(spark):
     assert link_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
