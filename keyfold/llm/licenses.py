@@ -99,6 +99,7 @@ BODIES = [
     ("cc0-1.0", "creativecommons", r"creativecommons\.org/publicdomain/zero/1\.0"),
     *[(f"cc-{kind}-{v}", "creativecommons", rf"creativecommons\.org/licenses/{kind}/{re.escape(v)}") for kind in ("by", "by-nc", "by-nc-nd", "by-nc-sa", "by-nd", "by-sa") for v in ("1.0", "2.0", "2.5", "3.0", "4.0")],
     *[(f"gpl-{v}.0", "general", rf"(?:gnu )?general public licen[sc]e{PUBLISHED}{v}") for v in "123"],
+    *[(f"{kind}-{v}", "gpl-", rf"(?<![\w-]){kind}-{re.escape(v)}-(?:only|or-later)(?![\w-])") for kind, versions in (("gpl", ("1.0", "2.0", "3.0")), ("lgpl", ("2.0", "2.1", "3.0")), ("agpl", ("1.0", "3.0"))) for v in versions],
     ("hpnd", "hereby", r"permission to use, copy, modify,? (?:and )?distribute(?:,? and sell)? this software and its documentation for any purpose (?:and|is hereby granted) without fee"),
     ("isc", "hereby", r"permission to use, copy, modify,? and(?:/or)? distribute this software for any purpose with or without fee is hereby granted, provided"),
     ("json", "evil", r"the software shall be used for good, not evil"),
@@ -118,11 +119,15 @@ COMMENT = re.compile(r"^[ \t]*(?:[*#;%]+|//+|/\*+|--+)", re.MULTILINE)
 # Ways to state a licence: words to look for first, pattern around the name, priority and how sure it is.
 GRANT = r"(?:licen[sc]ed|released|distributed|published|available|provided)\s+under\s+(?:(?:the|an?)\s+)?(?:terms\s+of\s+)?(?:(?:the|an?)\s+)?"
 STATEMENTS = [
-    ("spdx", r"spdx-license-identifier:\s*{spdx}(?![\w.-])", 3, 1.0),
+    ("spdx", r"spdx-license-identifier:[\s(]*{spdx}(?![\w.-])", 3, 1.0),
     ("under", GRANT + r"{name}(?![\w-]|\.\d)", 2, 0.9),
+    ("licen", r"(?<![\w-])licen[sc]e['\"]?\s{{0,3}}[:=]\s{{0,3}}['\"]?(?:the\s+)?{name}(?![\w-]|\.\d)", 2, 0.8),
     ("licen", r"(?<![\w-])(?:{title}|{name}\s+licen[sc]e)(?![\w-]|\.\d)", 1, 0.6),
 ]
 PHRASE_SCORE = 0.5
+# What stands between the licences of a list, and between the identifiers of an expression.
+NEXT_NAME = re.compile(r"(?:\s+licen[sc]es?)?(?:\s*[,/&]\s*|\s+)(?:(?:and|or)\s+)?(?:(?:the|an?)\s+)?")
+NEXT_IDENTIFIER = re.compile(r"[\s()]+(?:or|and)[\s()]+")
 
 
 @dataclass(frozen=True)
@@ -132,6 +137,9 @@ class Rule:
     pattern: re.Pattern
     priority: int
     score: float
+    # What follows in a list: separator, and the licence as it is written there.
+    more: re.Pattern | None = None
+    again: re.Pattern | None = None
 
 
 def signature_rules() -> list[Rule]:
@@ -148,7 +156,11 @@ def signature_rules() -> list[Rule]:
                 # Without words around it, a name needs its last word.
                 title = written.replace(r"(?:\s+licen[sc]e)?", r"\s+licen[sc]e")
                 pattern = re.compile(around.format(spdx=spdx, name=written, title=title))
-                rules.append(Rule(full, needs, pattern, priority, score))
+                if need == "spdx":
+                    again, more = re.compile(spdx + r"(?![\w.-])"), NEXT_IDENTIFIER
+                else:
+                    again, more = (re.compile(written + r"(?![\w-]|\.\d)"), NEXT_NAME) if need == "under" else (None, None)
+                rules.append(Rule(full, needs, pattern, priority, score, more, again))
     return sorted(rules, key=lambda rule: -rule.priority)
 
 
@@ -166,6 +178,13 @@ def detections(text: str, rules: list[Rule], words: set[str]) -> list[tuple[str,
         if present.issuperset(rule.needs)
         for match in rule.pattern.finditer(text)
     ]
+    for _, end, _, rule in found:
+        # ``found`` grows while it is read, so each licence of a list leads to the next one.
+        follows = rule.more.match(text, -end) if rule.more else None
+        if follows:
+            named = [(match, other) for other in rules if other.more is rule.more and (match := other.again.match(text, follows.end()))]
+            longest = max((match.end() for match, _ in named), default=0)
+            found += [(match.start(), -match.end(), -other.priority, other) for match, other in named if match.end() == longest]
     kept: list[tuple[str, int, int, float]] = []
     reach: dict[int, int] = {}  # priority -> furthest end of what is kept
     for start, end, priority, rule in sorted(found, key=lambda x: x[:3]):
@@ -203,15 +222,17 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, id_col: st
     Other columns are ignored.
     """
 
-    def scan(texts: pd.Series) -> pd.DataFrame:
-        rules, rows = signature_rules(), []
+    def scan(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        rules = signature_rules()  # compiled once for all texts of a task
         words = {word for rule in rules for word in rule.needs}
-        for text in texts:
-            text = text.encode().lower().decode()  # A-Z only
-            places, found = list(phrase_places(text, phrases)), detections(text, rules, words)
-            score = max([PHRASE_SCORE * bool(places), *(x[3] for x in found)])
-            rows.append((count_words(text), places, [x[:3] for x in found], score))
-        return pd.DataFrame(rows, columns=["n_words", "phrases", "statements", "score"])
+        for texts in batches:
+            rows = []
+            for text in texts:
+                text = text.encode().lower().decode()  # A-Z only
+                places, found = list(phrase_places(text, phrases)), detections(text, rules, words)
+                score = max([PHRASE_SCORE * bool(places), *(x[3] for x in found)])
+                rows.append((count_words(text), places, [x[:3] for x in found], score))
+            yield pd.DataFrame(rows, columns=["n_words", "phrases", "statements", "score"])
 
     schema = "n_words long, phrases array<struct<word: long, label: string>>, statements array<struct<label: string, start: int, end: int>>, score double"
     scanned = F.pandas_udf(scan, schema)

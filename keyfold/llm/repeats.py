@@ -4,7 +4,8 @@ A byte goes when it lies in a string of ``length`` bytes that also starts in a d
 with a smaller id. That is where the longest previous factor, the longest match with an
 earlier document, has at least ``length`` bytes. It comes from the suffix order: the
 nearest suffixes of smaller documents before and after a suffix are its longest earlier
-matches.
+matches. How much longer than ``length`` they are decides nothing, so suffixes are sorted
+by so many bytes only.
 
 Suffixes need sorting only where texts repeat at all. Every string of ``length`` bytes is
 keyed by the smallest hash among its short substrings. Equal strings have equal keys, and
@@ -80,12 +81,24 @@ def suffix_order(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return order, new | differs(parts[FIRST_PARTS:])
 
 
+def previous_smaller(docs: np.ndarray, run: np.ndarray) -> np.ndarray:
+    """Place of the nearest smaller document before each one in its run, or -1."""
+    nearest = np.arange(len(docs)) - 1
+    nearest[np.flatnonzero(np.diff(run, prepend=run[:1] - 1))] = -1
+    left = np.flatnonzero(nearest >= 0)
+    while len(left := left[docs[nearest[left]] >= docs[left]]):
+        # What lies between a place and its nearest one is not smaller, so it can be passed over.
+        nearest[left] = nearest[nearest[left]]
+        left = left[nearest[left] >= 0]
+    return nearest
+
+
 def repeats_earlier(data: np.ndarray, starts: np.ndarray, docs: np.ndarray, length: int) -> np.ndarray:
-    """For each start: whether its ``length`` bytes also start in a smaller document of the list.
+    """For each start: whether its longest previous factor has ``length`` bytes or more.
 
     In suffix order, those that agree in ``length`` bytes form a run. The longest match
-    with a smaller document is the nearest such suffix before or after, and reaches
-    ``length`` just if the run has a smaller document.
+    with a smaller document is the nearest such suffix before or after, so it is long
+    enough if one of them stands in the same run.
     """
     if not len(starts):
         return np.zeros(0, bool)
@@ -96,10 +109,10 @@ def repeats_earlier(data: np.ndarray, starts: np.ndarray, docs: np.ndarray, leng
         part = eights[starts + at].astype(np.uint64)
         parts.append(part >> np.uint64(8 * max(0, at + 8 - length)))
     order, new = suffix_order(parts)
-    heads = np.flatnonzero(new | (np.arange(len(new)) == 0))
-    smallest = np.minimum.reduceat(docs[order], heads)
+    run, own = np.cumsum(new), docs[order]
+    before, after = previous_smaller(own, run), previous_smaller(own[::-1], -run[::-1])[::-1]
     found = np.empty(len(order), bool)
-    found[order] = docs[order] > np.repeat(smallest, np.diff(np.append(heads, len(order))))
+    found[order] = (before >= 0) | (after >= 0)
     return found
 
 

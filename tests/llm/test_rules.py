@@ -53,6 +53,13 @@ LICENSED = [
     (f"{BSD} provided that the following conditions are met:", ["bsd-2-clause"], []),
     (f"{BSD} provided that ... Neither the name of X may be used to endorse or promote products", ["bsd-3-clause"], []),
     ("Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files", ["mit"], []),
+    ("SPDX-License-Identifier: (MIT OR Apache-2.0) AND GPL-2.0-only", ["mit", "apache-2.0", "gpl-2.0"], []),
+    ("Dual licensed under the MIT and GPL licenses.", ["mit", "gpl"], []),
+    ("It is licensed under the MIT license or the Apache License, Version 2.0", ["mit", "apache-2.0"], []),
+    ("license: mit", ["mit"], []),
+    ('"license": "MIT",', ["mit"], []),
+    ("GPL-3.0-only", ["gpl-3.0"], []),
+    ("Licensed under the MIT License and built by Apache", ["mit"], []),
     (None, [], []),
     ("", [], []),
 ]
