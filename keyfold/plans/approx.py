@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 from keyfold.costs import COST_KEY
 from keyfold.plans.inputs import cost_history
 from keyfold.plans.merge import snapshot
+from keyfold.sources.workspace import checkpoint_root
 
 # HLL sketch size (2^12 buckets): about 1.6% relative standard error, and exact
 # while a batch holds few distinct keys, because the sketch keeps a plain list
 # of hashed keys until it fills.
 HLL_LG_K = 14
+# Keys that an overlap sketch holds: 2^12, so estimates are exact up to 4,096 keys and off by about 1.6% beyond.
+OVERLAP_LG_K = 12
 # Relative accuracy of the quantile sketch: 1 / QUANTILE_ACCURACY of the count.
 QUANTILE_ACCURACY = 10_000
 # Regions at or above this share of history rows are reported.
@@ -78,3 +81,20 @@ def approx_heavy_regions(spark: SparkSession, tables_dir: str, share: float = HE
     return top.where(F.col("t.count") >= F.lit(share * total)).select(
         F.col("t.item").alias("region_code"), F.col("t.count").cast("bigint").alias("approx_rows")
     )
+
+
+def batch_key_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated number of keys that each two batches share, where they share any.
+
+    Every batch gets one sketch of its keys, and only sketches are intersected, so the history
+    is read once however many pairs there are.
+    """
+    sketch = F.theta_sketch_agg(_key_hash(), OVERLAP_LG_K).alias("keys")
+    checkpoint_root(spark)
+    # One row a batch, written down so that the sketches are made once.
+    batches = cost_history(spark, tables_dir).groupBy("file_id").agg(sketch).checkpoint()
+    earlier, later = (batches.select(F.col("file_id").alias(name), F.col("keys").alias(f"keys_{name}")) for name in ("earlier", "later"))
+    pairs = earlier.join(later, F.col("earlier") < F.col("later"))
+    shared = F.theta_sketch_estimate(F.theta_intersection("keys_earlier", "keys_later"))
+    counts = [F.theta_sketch_estimate(f"keys_{name}").alias(f"{name}_keys") for name in ("earlier", "later")]
+    return pairs.select("earlier", "later", *counts, shared.alias("shared_keys")).where("shared_keys > 0")

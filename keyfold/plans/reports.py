@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from keyfold.costs import COST_KEY, COST_PAYLOAD, COST_TIE_ORDER
 from keyfold.operators.merge import representative_row_per_key
+from keyfold.operators.suggestions import similar_codes
 from keyfold.operators.timeline import timeline
 from keyfold.plans.inputs import cost_history, table
 from keyfold.plans.merge import BUILD_SNAPSHOT_SQL, snapshot
@@ -90,6 +91,24 @@ def costs_without_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def product_id_suggestions(spark: SparkSession, tables_dir: str, most: int = 3) -> DataFrame:
+    """For costed products that the master lacks, master products whose id differs by one typing error.
+
+    Up to ``most`` for each, those first whose typical cost is closest (``cost_gap``, as a part of the
+    larger one; null if the suggested product has no cost yet).
+    """
+    current = snapshot(cost_history(spark, tables_dir))
+    costs = current.groupBy("product_id").agg(F.count("*").alias("cost_rows"), F.percentile_approx("cogs", 0.5).alias("cost"))
+    known = table(spark, tables_dir, "products").select("product_id").distinct()
+    unknown = costs.join(known, "product_id", "left_anti")
+    similar = similar_codes(unknown, known, "product_id")
+    found = unknown.join(similar, F.col("product_id") == F.col("code")).join(costs.select(F.col("product_id").alias("similar"), F.col("cost").alias("other")), "similar", "left")
+    gap = F.try_divide(F.abs(F.col("cost") - F.col("other")), F.greatest(F.abs("cost"), F.abs("other")))
+    order = Window.partitionBy("product_id").orderBy(F.asc_nulls_last("cost_gap"), "similar")
+    ranked = found.withColumn("cost_gap", gap).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
+    return ranked.select("product_id", "cost_rows", "rank", F.col("similar").alias("suggested_id"), "cost_gap")
+
+
 def _enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
     current = snapshot(cost_history(spark, tables_dir))
     products = products_current(spark, tables_dir).select("product_id", "product_name", "category")
