@@ -135,6 +135,16 @@ def extract_delta(snapshot: DataFrame, source_col: str = "file_id") -> DataFrame
     return snapshot.where(~F.col(source_col).contains(SNAPSHOT_MARKER))
 
 
+def state_of(
+    history: DataFrame, keys: Sequence[str], id_col: str = "file_id", tie_cols: Sequence[str] | None = None
+) -> DataFrame:
+    """The merged state of a history; if its newest batch is a checkpoint, that checkpoint is the state."""
+    plan = plan_merge(history, id_col)
+    if plan.head_kind == SNAPSHOT:
+        return full_refresh(history, plan.head, id_col)
+    return merge_history(history, keys, plan, id_col, tie_cols)[0]
+
+
 def snapshot_as_of(
     history: DataFrame,
     keys: Sequence[str],
@@ -142,14 +152,5 @@ def snapshot_as_of(
     id_col: str = "file_id",
     tie_cols: Sequence[str] | None = None,
 ) -> DataFrame:
-    """The state a merge would have produced when ``batch_id`` was the newest batch.
-
-    When the newest batch at that point is a checkpoint, the checkpoint itself
-    is that state.
-    """
-    upto = history.where(F.col(id_col) <= F.lit(batch_id))
-    plan = plan_merge(upto, id_col)
-    if plan.head_kind == SNAPSHOT:
-        return full_refresh(upto, plan.head, id_col)
-    snapshot, _ = merge_history(upto, keys, plan, id_col, tie_cols)
-    return snapshot
+    """The state a merge would have produced when ``batch_id`` was the newest batch."""
+    return state_of(history.where(F.col(id_col) <= F.lit(batch_id)), keys, id_col, tie_cols)

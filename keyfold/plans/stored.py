@@ -1,4 +1,5 @@
-"""Upkeep of a stored history: tracing a key, retention, withdrawing a batch, compaction.
+"""Upkeep of a stored history: tracing a key, retention, withdrawing a batch, compaction,
+correcting codes.
 
 All of them take the history's folder (``file_id=<id>/region_code=<code>/``). What
 they take out of it is set aside in a hidden folder of the history, which no reader
@@ -17,7 +18,10 @@ from pyspark.sql import types as T
 
 from keyfold.functions.batch_ids import FULL, SNAPSHOT, batch_kind, kind_of
 from keyfold.operators import lineage
-from keyfold.operators.catalog import choose_base
+from keyfold.operators.catalog import choose_base, plan_merge
+from keyfold.operators.merge import stamp_provenance, state_of
+from keyfold.operators.quality import orphan_codes
+from keyfold.operators.respelling import join_spellings
 from keyfold.sources.history import pending_batches, read_history
 from keyfold.sources.workspace import list_dir, new_hidden_dir, new_run_dir, path_exists, remove_owned, rename
 from keyfold.sources.writers import TARGET_FILE_BYTES, write_table
@@ -174,7 +178,7 @@ def compact_history(
     so no row is lost or doubled. A compacted history is left as it is.
     """
     root = path.rstrip("/")
-    replaced = _finish_compaction(spark, root)
+    replaced = _finish_exchange(spark, root)
     staging = new_hidden_dir(root, "staging")
     # Written first, so that the rows rewritten and the files replaced come from one listing.
     _crowded_folders(spark, root, target_bytes).write.parquet(f"{staging}/replaced")
@@ -187,13 +191,70 @@ def compact_history(
     row_hash = F.pmod(F.xxhash64(*schema.names), F.col("wanted"))
     grouped = chosen.repartition("folder", row_hash).select(*schema.names)
     write_table(grouped, f"{staging}/rows", fmt, "errorifexists", ("file_id", "region_code"), options, spread=False)
-    if not rename(spark, staging, staging.replace("_staging-", "_compact-")):
-        raise OSError(f"could not commit a compaction of {root}")
-    return replaced + _finish_compaction(spark, root)
+    if not rename(spark, staging, staging.replace("_staging-", "_exchange-")):
+        raise OSError(f"could not commit new files of {root}")
+    return replaced + _finish_exchange(spark, root)
 
 
-def _finish_compaction(spark: SparkSession, root: str) -> int:
-    """Exchange the files of committed compactions; those exchanged before a stop are skipped."""
+def repair_codes(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    known: DataFrame,
+    keys: Sequence[str],
+    tie_cols: Sequence[str],
+    fmt: str = "parquet",
+    options: Mapping[str, object] | None = None,
+    code_col: str = "region_code",
+) -> DataFrame:
+    """Correct codes that differ from one of ``known`` only in case or outer blanks, in every stored batch.
+
+    Keys that were split over several spellings keep the row with the newest source. That state
+    becomes a checkpoint, and so the base of the next merge; if the newest batch is a checkpoint
+    already, its rows are replaced. Returns the state, rows naming their source batch.
+
+    New files are committed by one rename, as in compaction. A run that stops later must be
+    started again before the next merge; it then completes the exchange and changes nothing else.
+    """
+    root = path.rstrip("/")
+    _finish_exchange(spark, root)
+    if pending_batches(spark, root):
+        raise RuntimeError(f"a merge into {root} has stopped half-way; run it again first")
+    history = read_history(spark, root, fmt, schema, options)
+    # One row for each misspelled folder name.
+    likely = orphan_codes(history, known, code_col).where("suggested_code IS NOT NULL")
+    fixes = dict(likely.groupBy(code_col).agg(F.min("suggested_code")).collect())
+    if not fixes:
+        return state_of(history, keys, tie_cols=tie_cols)
+    plan = plan_merge(history)
+    state = join_spellings(state_of(history, keys, tie_cols=tie_cols), history, fixes, keys, tie_cols, plan.latest_snapshot, code_col)
+    # Written down first: it is read again after the files that it comes from have moved.
+    repaired = f"{new_run_dir(spark, 'repair')}/state"
+    state.write.parquet(repaired)
+    state = spark.read.schema(schema).parquet(repaired)
+
+    merged = plan.head_kind == SNAPSHOT
+    rewritten = F.col(code_col).isin(list(fixes))
+    if merged:
+        rewritten |= F.col("file_id") == F.lit(plan.head)
+    staging = new_hidden_dir(root, "staging")
+    files = spark.read.format("binaryFile").load(root).select("path", _folder().alias("folder"))
+    folders = history.where(rewritten).select(_folder().alias("folder")).distinct()
+    files.join(folders, "folder").groupBy("folder").agg(F.collect_list("path").alias("files")).write.parquet(f"{staging}/replaced")
+    rows = history.where(rewritten).replace(fixes, subset=[code_col])
+    if merged:
+        rows = rows.where(F.col("file_id") != F.lit(plan.head)).unionByName(state)
+    elif plan.snapshot_id is not None:
+        rows = rows.unionByName(stamp_provenance(state, plan.snapshot_id))
+    write_table(rows, f"{staging}/rows", fmt, "errorifexists", ("file_id", code_col), options)
+    if not rename(spark, staging, staging.replace("_staging-", "_exchange-")):
+        raise OSError(f"could not commit new files of {root}")
+    _finish_exchange(spark, root)
+    return state
+
+
+def _finish_exchange(spark: SparkSession, root: str) -> int:
+    """Exchange the files of committed rewrites; those exchanged before a stop are skipped."""
     moved = 0
 
     def move(pair: tuple[str, str]) -> None:
@@ -203,7 +264,7 @@ def _finish_compaction(spark: SparkSession, root: str) -> int:
 
     for commit in list_dir(spark, root):
         name = commit.rstrip("/").rsplit("/", 1)[-1]
-        if not name.startswith("_compact-"):
+        if not name.startswith("_exchange-"):
             continue
         old = [f for r in spark.read.parquet(f"{commit}/replaced").select("files").toLocalIterator() for f in r[0]]
         new = [
@@ -217,7 +278,7 @@ def _finish_compaction(spark: SparkSession, root: str) -> int:
         pairs += [(p, f"{root}/{'/'.join(p.rsplit('/', 3)[1:])}") for p in new]
         with ThreadPool(_PARALLEL_MOVES) as pool:
             pool.map(move, pairs)
-        if not rename(spark, commit, f"{root}/_compacted-{name.removeprefix('_compact-')}"):
+        if not rename(spark, commit, f"{root}/_exchanged-{name.removeprefix('_exchange-')}"):
             raise OSError(f"could not close {name}")
         moved += len(old)
     return moved

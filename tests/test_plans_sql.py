@@ -81,7 +81,7 @@ def test_lineage_matches_sql(spark, data_root, name, scale):
 
 
 def _report_cases():
-    from keyfold.plans import keyed, reports
+    from keyfold.plans import keyed, reports, restatement
 
     return [
         ("upsert", keyed.upsert, keyed.UPSERT_SQL),
@@ -96,6 +96,7 @@ def _report_cases():
         ("cost_rollup_by_category_country", reports.cost_rollup_by_category_country, reports.COST_ROLLUP_BY_CATEGORY_COUNTRY_SQL),
         ("region_rollup_hierarchy", reports.region_rollup_hierarchy, reports.REGION_ROLLUP_HIERARCHY_SQL),
         ("cost_as_of_date", reports.cost_as_of_date, reports.COST_AS_OF_DATE_SQL),
+        ("cost_restatement", restatement.cost_restatement, restatement.COST_RESTATEMENT_SQL),
         ("cost_timeline", reports.cost_timeline, reports.COST_TIMELINE_SQL),
     ]
 

@@ -203,3 +203,48 @@ def test_retention_keeps_merges_and_traces_also_when_stopped_half_way(spark, mon
     assert {r["file_id"] for r in report.where("removable").collect()} == {"T3.SNAPSHOT"}
     assert {r[0] for r in read().select("file_id").distinct().collect()} == {"T1.FULL", "T4", "T5.SNAPSHOT", "T6"} and state() == before
     assert not stored.retain_lineage(spark, path, read(), COST_KEY).where("removable").count()
+
+
+def test_repaired_codes_join_split_keys_also_when_stopped_half_way(spark, monkeypatch):
+    from keyfold.costs import COST_KEY
+    from keyfold.operators.merge import state_of
+
+    known = spark.createDataFrame([("US",), ("DE",)], "region_code string")
+    old = [
+        ("a", 1.0, None, "T1.FULL", "US"), ("a", 2.0, None, "T2", " us"), ("b", 3.0, None, "T1.FULL", "us"), ("c", 4.0, None, "T1.FULL", "??"),
+        ("a", 1.0, "T1.FULL", "T3.SNAPSHOT", "US"), ("a", 2.0, "T2", "T3.SNAPSHOT", " us"), ("b", 3.0, "T1.FULL", "T3.SNAPSHOT", "us"),
+        ("c", 4.0, "T1.FULL", "T3.SNAPSHOT", "??"), ("d", 5.0, "T1.FULL", "T3.SNAPSHOT", "DE"),
+    ]
+    repaired = [("a", 2.0, "US"), ("b", 3.0, "US"), ("c", 4.0, "??"), ("d", 5.0, "DE")]
+    rename = stored.rename
+
+    # A head that is merged already, and one with a new batch.
+    for newer, expected in ([], repaired), ([("b", 7.0, None, "T4", "Us")], [("b", 7.0, "US") if r[0] == "b" else r for r in repaired]):
+        path = _history(spark, old + newer)
+
+        def read():
+            return read_history(spark, path, schema=HISTORY_SCHEMA)
+
+        def costs(rows):
+            return sorted((r["product_id"], r["cogs"], r["region_code"]) for r in rows.collect())
+
+        def repair():
+            return costs(stored.repair_codes(spark, path, HISTORY_SCHEMA, known, COST_KEY, COST_TIE_ORDER))
+
+        moves = []
+
+        def stops(session, source, target):
+            moves.append(source)
+            if len(moves) == 5:
+                raise OSError("stopped")
+            return rename(session, source, target)
+
+        monkeypatch.setattr(stored, "rename", stops)
+        with pytest.raises(OSError):
+            repair()
+        monkeypatch.undo()
+        assert repair() == expected == repair() == costs(state_of(read(), COST_KEY, tie_cols=COST_TIE_ORDER))
+        assert {r[0] for r in read().select("region_code").distinct().collect()} == {"US", "DE", "??"}
+        # Every delivered row is still there once.
+        delivered = Counter((r[0], r[1], r[3]) for r in old + newer if "SNAPSHOT" not in r[3])
+        assert Counter((r["product_id"], r["cogs"], r["file_id"]) for r in read().collect() if "SNAPSHOT" not in r["file_id"]) == delivered
