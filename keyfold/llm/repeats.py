@@ -11,6 +11,10 @@ Suffixes need sorting only where texts repeat at all. Every string of ``length``
 keyed by the smallest hash among its short substrings. Equal strings have equal keys, and
 neighbours mostly share one. Keys that occur in one document only are left out, and the
 rest of the strings are sorted per key bucket.
+
+A passage that most documents hold has the same keys everywhere. So what blocks send to a
+bucket meets in groups of blocks first: only the earliest copy within a group goes on to the
+next stage, and no task gets more for having more blocks.
 """
 
 from __future__ import annotations
@@ -20,10 +24,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyfold.llm.staging import NO_ID, given_id, held_id, task_count
+from keyfold.llm.staging import NO_ID, given_id, held_id, staged, task_count
 
 # Bytes of text handled together, and bytes of text per bucket of keys.
 BLOCK, BUCKET = 2 << 20, 4 << 20
+# Blocks whose finds meet in one task. With more blocks, they are reduced in stages.
+TOGETHER = 4096
 SHORT = 20
 SLICE = 1 << 16
 # Parts of eight bytes that strings are first sorted by.
@@ -129,6 +135,19 @@ def spread(runs: np.ndarray) -> np.ndarray:
     return np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
 
 
+def packed(data: np.ndarray, starts: np.ndarray, places: np.ndarray, run: np.ndarray, docs: np.ndarray, length: int) -> tuple[bytes, bytes, bytes]:
+    """Strings at ``starts`` of ``data``, neighbours together: their places as ranges, documents and bytes.
+
+    ``run`` says for each string which of ``docs`` holds it; strings of different runs stay apart.
+    """
+    new = np.ones(len(starts), bool)
+    new[1:] = (np.diff(starts) != 1) | (np.diff(run) != 0)
+    first = np.flatnonzero(new)
+    count = np.diff(np.append(first, len(starts)))
+    whole = np.stack([starts[first], count + length - 1], axis=1)
+    return np.stack([places[first], count], axis=1).astype("<u4").tobytes(), docs[run[first]].astype("<i8").tobytes(), data[spread(whole)].tobytes()
+
+
 class Block:
     """Some documents' bytes in one array, and the keyed strings in them.
 
@@ -196,13 +215,30 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
         ]
         return pd.DataFrame(out, columns=["bucket", "block", "keys", "several"])
 
+    def several_of(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+        """All keys of some rows, which of them several documents have, and each row's places among them."""
+        keys = [np.frombuffer(x, "<u4") for x in rows["keys"]]
+        known, of, seen = np.unique(np.concatenate(keys), return_inverse=True, return_counts=True)
+        places = np.split(of, np.cumsum([len(x) for x in keys])[:-1])
+        several = seen > 1
+        for own, bits in zip(places, rows["several"], strict=True):
+            several[own] |= np.unpackbits(np.frombuffer(bits, np.uint8), count=len(own)).astype(bool)
+        return known, several, places
+
+    def join_keys(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        known, several, _ = several_of(rows)
+        return pd.DataFrame([(*key, known.tobytes(), np.packbits(several).tobytes())], columns=["bucket", "block", "keys", "several"])
+
     def find_shared(rows: pd.DataFrame) -> pd.DataFrame:
         """For each block, which of its keys in this bucket another document has too."""
-        keys = [np.frombuffer(x, "<u4") for x in rows["keys"]]
-        _, of, seen = np.unique(np.concatenate(keys), return_inverse=True, return_counts=True)
-        shared = np.split(seen[of] > 1, np.cumsum([len(x) for x in keys])[:-1])
-        bits = [np.packbits(x | np.unpackbits(np.frombuffer(own, np.uint8), count=len(x)).astype(bool)).tobytes() for x, own in zip(shared, rows["several"], strict=True)]
-        return pd.DataFrame({"block": rows["block"], "bucket": rows["bucket"], "shared": bits})
+        _, several, places = several_of(rows)
+        return pd.DataFrame({"block": rows["block"], "bucket": rows["bucket"], "shared": [np.packbits(several[own]).tobytes() for own in places]})
+
+    def hand_down(rows: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
+        """``find_shared`` for a group of blocks, from what was found for their joined keys."""
+        known, _, places = several_of(rows)
+        shared = np.unpackbits(np.frombuffer(found["shared"][0], np.uint8), count=len(known))
+        return pd.DataFrame({"block": rows["block"], "bucket": rows["bucket"], "shared": [np.packbits(shared[own]).tobytes() for own in places]})
 
     def pick_strings(key: tuple, rows: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         """Strings with shared keys, to be judged per bucket.
@@ -218,34 +254,34 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
         run = np.repeat(chosen, own.count[chosen])
         again = repeats_earlier(own.data, starts, own.doc[run], length)
         out = [(int(key[0]) % buckets, key[0], ranges(starts[again]).tobytes(), b"", b"")] if again.any() else []
-        starts, run = starts[~again], run[~again]
-        new = np.ones(len(starts), bool)
-        new[1:] = (np.diff(starts) != 1) | (np.diff(run) != 0)
-        first = np.flatnonzero(new)
-        count = np.diff(np.append(first, len(starts)))
-        order = np.argsort(own.codes[run[first]], kind="stable")
-        first, count = first[order], count[order]
-        for bucket, part in own.by_bucket(own.codes[run[first]]):
-            runs = np.stack([starts[first[part]], count[part]], axis=1)
-            whole = np.stack([runs[:, 0], runs[:, 1] + length - 1], axis=1)
-            out.append((bucket, key[0], runs.astype("<u4").tobytes(), own.doc[run[first[part]]].astype("<i8").tobytes(), own.data[spread(whole)].tobytes()))
+        order = np.flatnonzero(~again)
+        order = order[np.argsort(own.codes[run[order]], kind="stable")]
+        starts, run = starts[order], run[order]
+        for bucket, part in own.by_bucket(own.codes[run]):
+            out.append((bucket, key[0], *packed(own.data, starts[part], starts[part], run[part], own.doc, length)))
         return pd.DataFrame(out, columns=["bucket", "block", "runs", "docs", "data"])
 
     def judge(rows: pd.DataFrame) -> pd.DataFrame:
-        """For each block, the places whose string starts in an earlier document."""
+        """Settle the places whose string starts in an earlier document of these rows; pass on the others."""
         done, rows = rows[rows["data"] == b""], rows[rows["data"] != b""]
+        if not len(rows):
+            return done
         runs = [np.frombuffer(x, "<u4").reshape(-1, 2) for x in rows["runs"]]
-        out = [done[["block", "runs"]]]
-        if runs:
-            every = np.concatenate(runs).astype(np.int64)
-            here = np.cumsum(every[:, 1] + length - 1) - every[:, 1] - length + 1
-            starts = spread(np.stack([here, every[:, 1]], axis=1))
-            owner = np.repeat(np.frombuffer(b"".join(rows["docs"]), "<i8"), every[:, 1])
-            again = repeats_earlier(np.frombuffer(b"".join(rows["data"]), np.uint8), starts, owner, length)
-            ends = np.cumsum([x[:, 1].sum() for x in runs])[:-1]
-            places = [spread(x)[own] for x, own in zip(runs, np.split(again, ends), strict=True)]
-            out.append(pd.DataFrame({"block": rows["block"].to_numpy(), "runs": [ranges(x).tobytes() if len(x) else b"" for x in places]}))
-        return pd.concat(out)
+        every = np.concatenate(runs).astype(np.int64)
+        here = np.cumsum(every[:, 1] + length - 1) - every[:, 1] - length + 1
+        starts = spread(np.stack([here, every[:, 1]], axis=1))
+        places, run = spread(every), np.repeat(np.arange(len(every)), every[:, 1])
+        docs, data = np.frombuffer(b"".join(rows["docs"]), "<i8"), np.frombuffer(b"".join(rows["data"]), np.uint8)
+        again = repeats_earlier(data, starts, docs[run], length)
+        out, stop = [], 0
+        for bucket, block, own in zip(rows["bucket"], rows["block"], runs, strict=True):
+            part = slice(stop, stop := stop + int(own[:, 1].sum()))
+            gone, left = part.start + np.flatnonzero(again[part]), part.start + np.flatnonzero(~again[part])
+            if len(gone):
+                out.append((block % buckets, block, ranges(places[gone]).tobytes(), b"", b""))
+            if len(left):
+                out.append((bucket, block, *packed(data, starts[left], places[left], run[left], docs, length)))
+        return pd.concat([done, pd.DataFrame(out, columns=done.columns)])
 
     def cut(rows: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         own = Block(rows, length, buckets)
@@ -262,12 +298,24 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
             at += size
         return pd.DataFrame(out, columns=["id", "n_bytes", "spans", "kept"])
 
-    keys = texts.groupBy("block").applyInPandas(list_keys, "bucket long, block long, keys binary, several binary")
-    shared = keys.groupBy("bucket").applyInPandas(find_shared, "block long, bucket long, shared binary")
-    strings = texts.groupBy("block").cogroup(shared.groupBy("block")).applyInPandas(
-        pick_strings, "bucket long, block long, runs binary, docs binary, data binary"
-    )
-    found = strings.groupBy("bucket").applyInPandas(judge, "block long, runs binary")
+    listed, picked = "bucket long, block long, keys binary, several binary", "bucket long, block long, runs binary, docs binary, data binary"
+
+    def shared_keys(keys: DataFrame, members: int) -> DataFrame:
+        found = "block long, bucket long, shared binary"
+        if members <= TOGETHER:
+            return keys.groupBy("bucket").applyInPandas(find_shared, found)
+        keys = staged(keys, "keys")
+        group = F.floor(F.col("block") / TOGETHER).alias("group")
+        above = shared_keys(keys.groupBy("bucket", group).applyInPandas(join_keys, listed), -(-members // TOGETHER))
+        return keys.groupBy("bucket", group).cogroup(above.groupBy("bucket", "block")).applyInPandas(hand_down, found)
+
+    shared = shared_keys(texts.groupBy("block").applyInPandas(list_keys, listed), blocks)
+    found = texts.groupBy("block").cogroup(shared.groupBy("block")).applyInPandas(pick_strings, picked)
+    size = TOGETHER
+    while size < blocks:
+        found = found.groupBy("bucket", F.floor(F.col("block") / size)).applyInPandas(judge, picked)
+        size *= TOGETHER
+    found = found.groupBy("bucket").applyInPandas(judge, picked).where(F.length("data") == 0).select("block", "runs")
     out = "id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
     kept = texts.groupBy("block").cogroup(found.groupBy("block")).applyInPandas(cut, out)
     return kept.select(given_id("id").alias(id_col), "n_bytes", "spans", "kept")

@@ -2,6 +2,9 @@
 
 import random
 
+import pytest
+
+from keyfold.llm import repeats
 from keyfold.llm.repeats import remove_repeats
 
 NO_ID = 2**63
@@ -25,7 +28,9 @@ def plain_rest(rows, length):
     return sorted(rest, key=str)
 
 
-def test_rest_equals_a_search_for_every_string(spark):
+@pytest.mark.parametrize("together", [repeats.TOGETHER, 3])
+def test_rest_equals_a_search_for_every_string(spark, monkeypatch, together):
+    monkeypatch.setattr(repeats, "TOGETHER", together)
     rng = random.Random(5)
     shared = "".join(rng.choice("abcdé fgh") for _ in range(3000))
     rows = [(70, None), (71, ""), (72, "ab" * 100), (73, "ab" * 90 + "c"), (74, shared), (75, shared), (2**60 + 1, shared), (None, shared[:300]), (5, shared[:90]), (5, shared[:90])]
