@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyfold.llm.license_texts import TEXTS
+
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 IN_WORD = np.array([c >= 0x80 or chr(c).isdigit() or chr(c).islower() for c in range(256)])
 
@@ -144,7 +146,7 @@ class Rule:
 
 def signature_rules() -> list[Rule]:
     """Licence texts, and every family and version in every way to state it, in order of priority."""
-    rules = [Rule(label, (word,), re.compile(re.sub(r" (?![^\[\]]*\])", r"\\s+", body)), 3, BODY_SCORE) for label, word, body in BODIES]
+    rules = [Rule(label, (word,), re.compile(re.sub(r" (?![^\[\]]*\])", r"\\s+", body)), 3, BODY_SCORE) for label, word, body in [*BODIES, *TEXTS]]
     for label, word, name, versions in FAMILIES:
         for version in [None, *versions]:
             number = re.escape(version).removesuffix(r"\.0") + (r"(?:\.0)?" if version.endswith(".0") else "") if version else ""

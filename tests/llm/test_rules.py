@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from keyfold.llm.license_texts import TEXTS
 from keyfold.llm.licenses import scan_licenses
 from keyfold.llm.url_rules import RuleTrie, judge_urls
 
@@ -60,11 +61,22 @@ LICENSED = [
     ('"license": "MIT",', ["mit"], []),
     ("GPL-3.0-only", ["gpl-3.0"], []),
     ("Licensed under the MIT License and built by Apache", ["mit"], []),
+    ("/* This program is free; see <https://www.gnu.org/licenses/old-licenses/gpl-2.0.html> */", ["gpl-2.0"], []),
+    ("Permission to deal with the Software without\n * restriction, including without limitation", ["ncsa"], []),
+    ("It is governed by the CeCILL-B license under French law", ["cecill-b"], []),
+    ("The Accompanying Program is provided under the terms of this Eclipse Public License", ["epl"], []),
+    ("Unauthorized copying of this file, via any medium is strictly prohibited", ["proprietary"], []),
+    ("He had no license to deal with the software of his bank", [], []),
     (None, [], []),
     ("", [], []),
 ]
 
 
+def test_every_known_sentence_holds_the_word_it_is_looked_up_by():
+    for label, word, pattern in TEXTS:
+        assert word in re.sub(r"\[.*?\]|\\", "", pattern), label
+
+
 def test_statements_and_phrases(spark):
     docs = spark.createDataFrame([(k, text, 1) for k, (text, _, _) in enumerate(LICENSED)], "doc_id long, text string, score int")
     found = scan_licenses(docs).orderBy("doc_id").collect()
