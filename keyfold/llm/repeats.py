@@ -261,8 +261,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
             out.append((bucket, key[0], *packed(own.data, starts[part], starts[part], run[part], own.doc, length)))
         return pd.DataFrame(out, columns=["bucket", "block", "runs", "docs", "data"])
 
-    def judge(rows: pd.DataFrame) -> pd.DataFrame:
-        """Settle the places whose string starts in an earlier document of these rows; pass on the others."""
+    def judge(rows: pd.DataFrame, last: bool) -> pd.DataFrame:
+        """Settle the places whose string starts in an earlier document of these rows; pass on the others, if any stage follows."""
         done, rows = rows[rows["data"] == b""], rows[rows["data"] != b""]
         if not len(rows):
             return done
@@ -279,7 +279,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
             gone, left = part.start + np.flatnonzero(again[part]), part.start + np.flatnonzero(~again[part])
             if len(gone):
                 out.append((block % buckets, block, ranges(places[gone]).tobytes(), b"", b""))
-            if len(left):
+            if len(left) and not last:
                 out.append((bucket, block, *packed(data, starts[left], places[left], run[left], docs, length)))
         return pd.concat([done, pd.DataFrame(out, columns=done.columns)])
 
@@ -313,9 +313,9 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
     found = texts.groupBy("block").cogroup(shared.groupBy("block")).applyInPandas(pick_strings, picked)
     size = TOGETHER
     while size < blocks:
-        found = found.groupBy("bucket", F.floor(F.col("block") / size)).applyInPandas(judge, picked)
+        found = found.groupBy("bucket", F.floor(F.col("block") / size)).applyInPandas(lambda rows: judge(rows, last=False), picked)
         size *= TOGETHER
-    found = found.groupBy("bucket").applyInPandas(judge, picked).where(F.length("data") == 0).select("block", "runs")
+    found = found.groupBy("bucket").applyInPandas(lambda rows: judge(rows, last=True), picked).select("block", "runs")
     out = "id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
     kept = texts.groupBy("block").cogroup(found.groupBy("block")).applyInPandas(cut, out)
     return kept.select(given_id("id").alias(id_col), "n_bytes", "spans", "kept")
