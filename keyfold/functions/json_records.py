@@ -3,7 +3,7 @@
 Spark's JSON functions are lenient in ways that matter for a landing zone: they
 read the first value of a JSON Lines document, ignore trailing text and rewrite
 number literals (``12.30`` becomes ``12.3``). Landing validation needs the
-opposite, so this one step is a vectorised pandas UDF around Python's strict
+opposite, so this one step is a vectorised Arrow UDF around Python's strict
 parser: a document is accepted only when it is exactly one JSON array of
 objects, and each requested field comes back as its literal text together with
 its JSON type. All later validation and typing happens in Spark expressions.
@@ -15,7 +15,7 @@ import json
 import sys
 from collections.abc import Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,6 +29,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 STRING, NUMBER, NULL, BOOLEAN, OBJECT, ARRAY = "string", "number", "null", "boolean", "object", "array"
 
 
+# Documents of an Arrow batch that are parsed before their records become Arrow data.
+_DOCUMENTS_AT_ONCE = 64
+
+
 class _Literal(str):
     """A number kept exactly as written in the document."""
 
@@ -83,6 +87,17 @@ def record_schema(fields: Sequence[str]) -> T.ArrayType:
     return T.ArrayType(struct)
 
 
+def parse_documents(docs: pa.Array, fields: Sequence[str]) -> pa.Array:
+    """The records of each document, or null.
+
+    Python objects take many times the memory of the text, so only a few documents are held as such.
+    """
+    kind = pa.list_(pa.struct([(name, pa.string()) for f in fields for name in (f, f"{f}__type")]))
+    parts = (docs.slice(at, _DOCUMENTS_AT_ONCE) for at in range(0, len(docs), _DOCUMENTS_AT_ONCE))
+    parsed = [pa.array([_parse_document(d, fields) for d in part.to_pylist()], kind) for part in parts]
+    return pa.concat_arrays(parsed) if parsed else pa.array([], kind)
+
+
 def json_array_records(content: str | Column, fields: Sequence[str]) -> Column:
     """Array of records (field text and ``<field>__type`` per field), or null.
 
@@ -92,8 +107,8 @@ def json_array_records(content: str | Column, fields: Sequence[str]) -> Column:
     """
     names = tuple(fields)
 
-    @F.pandas_udf(record_schema(names))
-    def parse(docs: pd.Series) -> pd.Series:
-        return pd.Series([_parse_document(d, names) for d in docs], dtype=object)
+    @F.arrow_udf(record_schema(names))
+    def parse(docs: pa.Array) -> pa.Array:
+        return parse_documents(docs, names)
 
     return parse(F.col(content) if isinstance(content, str) else content)
