@@ -23,8 +23,8 @@ from keyfold.operators.merge import stamp_provenance, state_of
 from keyfold.operators.quality import orphan_codes
 from keyfold.operators.respelling import join_spellings
 from keyfold.sources.history import pending_batches, read_history
-from keyfold.sources.workspace import list_dir, new_hidden_dir, new_run_dir, path_exists, remove_owned, rename
-from keyfold.sources.writers import TARGET_FILE_BYTES, write_table
+from keyfold.sources.workspace import list_dir, new_hidden_dir, new_run_dir, remove_owned, rename
+from keyfold.sources.writers import TARGET_FILE_BYTES, write_table, write_tasks
 
 _PARALLEL_MOVES = 16
 
@@ -189,7 +189,8 @@ def compact_history(
     rows = read_history(spark, root, fmt, schema, options).withColumn("folder", _folder())
     chosen = rows.join(crowded.select("folder", "wanted"), "folder")
     row_hash = F.pmod(F.xxhash64(*schema.names), F.col("wanted"))
-    grouped = chosen.repartition("folder", row_hash).select(*schema.names)
+    # A task for each bite of data, however small: what takes time is the number of files.
+    grouped = chosen.repartition(write_tasks(rows), "folder", row_hash).select(*schema.names)
     write_table(grouped, f"{staging}/rows", fmt, "errorifexists", ("file_id", "region_code"), options, spread=False)
     if not rename(spark, staging, staging.replace("_staging-", "_exchange-")):
         raise OSError(f"could not commit new files of {root}")
@@ -254,31 +255,40 @@ def repair_codes(
 
 
 def _finish_exchange(spark: SparkSession, root: str) -> int:
-    """Exchange the files of committed rewrites; those exchanged before a stop are skipped."""
+    """Exchange the folders of committed rewrites; those exchanged before a stop are skipped.
+
+    Every replaced folder is set aside whole before the first new one is moved in.
+    """
     moved = 0
 
     def move(pair: tuple[str, str]) -> None:
         source, target = pair
-        if path_exists(spark, source) and not rename(spark, source, target):
+        if not rename(spark, source, target):
             raise OSError(f"could not move {source}")
 
+    def regions(top: str) -> dict[str, str]:
+        """Region folders below ``top``, by batch and region."""
+        batches = [b for b in list_dir(spark, top) if "/file_id=" in b]
+        return {_last(r, 2): r for b in batches for r in list_dir(spark, b) if "=" in _last(r, 1)}
+
     for commit in list_dir(spark, root):
-        name = commit.rstrip("/").rsplit("/", 1)[-1]
+        name = _last(commit, 1)
         if not name.startswith("_exchange-"):
             continue
-        old = [f for r in spark.read.parquet(f"{commit}/replaced").select("files").toLocalIterator() for f in r[0]]
-        new = [
-            file
-            for batch in list_dir(spark, f"{commit}/rows")
-            if "/file_id=" in batch
-            for region in list_dir(spark, batch)
-            for file in list_dir(spark, region)
-        ]
-        pairs = [(p, f"{commit}/old/{'/'.join(p.rsplit('/', 3)[1:])}") for p in old]
-        pairs += [(p, f"{root}/{'/'.join(p.rsplit('/', 3)[1:])}") for p in new]
+        old = [r[0] for r in spark.read.parquet(f"{commit}/replaced").select("files").toLocalIterator()]
+        aside = regions(f"{commit}/old")
+        replaced = {_last(files[0].rsplit("/", 1)[0], 2): files[0].rsplit("/", 1)[0] for files in old}
         with ThreadPool(_PARALLEL_MOVES) as pool:
-            pool.map(move, pairs)
+            pool.map(move, [(folder, f"{commit}/old/{f}") for f, folder in replaced.items() if f not in aside])
+            new, there = regions(f"{commit}/rows"), regions(root)
+            # New files join a folder that holds others.
+            joined = [(file, f"{there[f]}/{_last(file, 1)}") for f in new.keys() & there.keys() for file in list_dir(spark, new[f])]
+            pool.map(move, joined + [(folder, f"{root}/{f}") for f, folder in new.items() if f not in there])
         if not rename(spark, commit, f"{root}/_exchanged-{name.removeprefix('_exchange-')}"):
             raise OSError(f"could not close {name}")
-        moved += len(old)
+        moved += sum(map(len, old))
     return moved
+
+
+def _last(path: str, names: int) -> str:
+    return "/".join(path.rstrip("/").rsplit("/", names)[-names:])
