@@ -12,6 +12,9 @@ written by the micro-batch itself, so readers only read them.
 
 from __future__ import annotations
 
+from multiprocessing.pool import ThreadPool
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -95,7 +98,7 @@ def record_micro_batch(batch: DataFrame, epoch_id: int, root: str, late_after_ho
     )
     stamps = rows.groupBy("event_time").agg(F.min(F.struct("received_at", "path")).alias("first"))
     write_epoch(stamps, root, "stamps", epoch_id)
-    late_from = _late_from(read_epochs(spark, root, "stamps", _STAMPS_SCHEMA, before=epoch_id + 1), late_after_hours)
+    late_from = _late_from(read_epochs(spark, root, "stamps", _STAMPS_SCHEMA, before=epoch_id + 1), late_after_hours).persist()
     late = F.coalesce(F.col("late_from") < F.struct("received_at", "path"), F.lit(False))
     marked = rows.join(late_from, "event_time", "left").withColumn("late", late)
     on_time = marked.where(~F.col("late"))
@@ -104,7 +107,6 @@ def record_micro_batch(batch: DataFrame, epoch_id: int, root: str, late_after_ho
         .agg(F.count(F.lit(1)).alias("deliveries"), F.sum("content_len").cast("bigint").alias("content_chars"))
         .select(F.col("w.start").alias("window_start"), "region_code", "deliveries", "content_chars")
     )
-    write_epoch(hourly, root, "hourly", epoch_id)
 
     # The first of each text, found by hash and without moving the texts, unless an earlier
     # micro-batch kept the same one.
@@ -116,18 +118,19 @@ def record_micro_batch(batch: DataFrame, epoch_id: int, root: str, late_after_ho
         .select(*_KEPT_SCHEMA.names, F.col("first.path").alias("path"))
         .persist()
     )
-    write_epoch(firsts.drop("path"), root, "kept", epoch_id)
     parsed = landing.parsed_deliveries(rows.join(firsts.select("path"), "path", "left_semi")).drop("content").persist()
     records = landing.landing_records(parsed)
-    write_epoch(landing.typed_records(records), root, "records", epoch_id)
     repeated = on_time.join(firsts.select("path"), "path", "left_anti")
     quarantine = (
         _rejected(marked.where("late"), LATE_DELIVERY)
         .unionByName(_rejected(repeated, landing.DUPLICATE_DELIVERY))
         .unionByName(landing.rejected_content(parsed, records))
     )
-    write_epoch(quarantine, root, "quarantine", epoch_id)
-    for kept in (parsed, firsts, rows):
+    outputs = {"hourly": hourly, "kept": firsts.drop("path"), "records": landing.typed_records(records), "quarantine": quarantine}
+    # Each output is small, and most of its time goes into planning and committing, so they are written side by side.
+    with ThreadPool(len(outputs)) as pool:
+        pool.map(inheritable_thread_target(spark)(lambda name: write_epoch(outputs[name], root, name, epoch_id)), outputs)
+    for kept in (parsed, firsts, late_from, rows):
         kept.unpersist()
 
 

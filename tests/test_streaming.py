@@ -6,8 +6,10 @@ import datetime as dt
 import json
 import os
 import tempfile
+import threading
 import time
 
+from keyfold.sources.history import empty_like
 from keyfold.sources.landing import stream_landing_folder
 from keyfold.streaming import alerts_stream, landing_stream
 
@@ -92,3 +94,26 @@ def test_a_silent_region_raises_one_alert_also_across_restarts(spark):
     first, second = ("R1", 48, two_days), ("R1", 198, two_days)
     # At hour 246 exactly 48 hours have passed; the alert comes once it is more.
     assert seen == [[], [first], [first], [first], [first, second]]
+
+
+def test_outputs_of_a_landing_micro_batch_are_written_side_by_side(spark, monkeypatch):
+    together, write = threading.Barrier(4, timeout=60), landing_stream.write_epoch
+
+    def write_with_the_others(rows, root, name, epoch):
+        if name != "stamps":
+            together.wait()
+        return write(rows, root, name, epoch)
+
+    monkeypatch.setattr(landing_stream, "write_epoch", write_with_the_others)
+    root = tempfile.mkdtemp(prefix="keyfold-test-")
+    # Made-up deliveries.
+    rows = [(f"p{i}", "20240310T020000", "R1", dt.datetime(2024, 3, 10, i), '[{"product_id": "1"}]') for i in range(2)]
+    batch = spark.createDataFrame(rows, "path string, file_id string, region_code string, received_at timestamp_ntz, content string")
+    landing_stream.record_micro_batch(batch, 0, root)
+    assert [r.path for r in landing_stream.ingested_records(spark, root).collect()] == ["p0"]
+    assert [tuple(r)[2:] for r in landing_stream.hourly_counts(spark, root).collect()] == [(2, 42)]
+
+
+def test_reading_what_is_not_there_yet_needs_no_task(spark):
+    nothing = empty_like(spark, spark.range(1).schema)
+    assert "LocalRelation <empty>" in nothing._jdf.queryExecution().optimizedPlan().toString()
