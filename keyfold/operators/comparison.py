@@ -12,9 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyfold.sources.writers import write_tasks
+
 # Hash ranges of a group.
 RANGES = 256
-_HASH, _RANGE, _SIDE = "__keyfold_hash", "__keyfold_range", "__keyfold_side"
+_HASH, _RANGE, _SIDE, _BRANCH = "__keyfold_hash", "__keyfold_range", "__keyfold_side", "__keyfold_branch"
 
 
 def _hashed(rows: DataFrame, side: int) -> DataFrame:
@@ -49,13 +51,13 @@ def compare_rows(a: DataFrame, b: DataFrame, groups: Sequence[str]) -> DataFrame
     one. Both tables need the same columns, and none of them may be a map.
     """
     branches = differing_branches(a, b, groups)
-    opened = branches.where("differs").select(*(F.col(c).alias(f"of_{c}") for c in groups), F.col(_RANGE).alias("of_range"))
-    same = F.col(_RANGE) == F.col("of_range")
-    for c in groups:
-        same = same & F.col(c).eqNullSafe(F.col(f"of_{c}"))
-    both = _hashed(a, 1).unionByName(_hashed(b, -1)).join(opened, same, "left_semi")
-    # The hash spares the comparison of most columns, and a row held very often is counted before it moves.
-    left = both.groupBy(*a.columns).agg(F.sum(_SIDE).alias("left"))
+    # Branches that share a hash are opened together, which does no harm: equal rows cancel.
+    branch = F.xxhash64(*groups, _RANGE).alias(_BRANCH)
+    both = _hashed(a, 1).unionByName(_hashed(b, -1)).select(*a.columns, _SIDE, branch)
+    # Rows move once, to as many tasks as their size asks for, and meet there both their branch and their equals.
+    dealt = both.repartition(write_tasks(both), _BRANCH)
+    opened = dealt.join(branches.where("differs").select(branch).distinct(), _BRANCH, "left_semi")
+    left = opened.groupBy(_BRANCH, *a.columns).agg(F.sum(_SIDE).alias("left"))
     counts = left.groupBy(*groups).agg(
         F.sum(F.greatest("left", F.lit(0))).alias("only_in_a"), F.sum(F.greatest(-F.col("left"), F.lit(0))).alias("only_in_b")
     )
