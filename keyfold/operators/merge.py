@@ -9,10 +9,10 @@ The rules, by the kind of the head (greatest batch id):
 * SNAPSHOT head: already merged; nothing to do.
 * DELTA head without any base: nothing, unless a bootstrap replays every batch.
 
-Newest-row-per-key is a ``row_number`` window filtered to 1. Catalyst turns
-that into a partial top-1 before the shuffle and a final one after it, so a key
-that is hot across many batches is reduced on the map side and the shuffle
-moves at most one row per key per input partition.
+Newest-row-per-key is a ``row_number`` window filtered to 1. Rows first meet by
+key, in as many tasks as their stored size calls for. Ranked where they are read,
+they would be sorted in tasks as large as file splits, and sorted rows take many
+times their stored size.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from keyfold.functions.batch_ids import FULL, SNAPSHOT, SNAPSHOT_MARKER
 from keyfold.operators.catalog import READY, MergePlan, plan_merge
+from keyfold.sources.writers import write_tasks
 
 # Reserved name for the working row number; chosen so that it cannot collide
 # with a payload column.
@@ -58,7 +59,8 @@ def newest_row_per_key(
     """One row per key (null parts grouped): greatest batch id, then greatest tie columns."""
     ties = default_tie_columns(df, keys, id_col) if tie_cols is None else list(tie_cols)
     w = Window.partitionBy(*[F.col(k) for k in keys]).orderBy(F.col(id_col).desc(), *tie_order(df, ties))
-    return df.withColumn(_RANK, F.row_number().over(w)).where(F.col(_RANK) == 1).drop(_RANK)
+    by_key = df.repartition(write_tasks(df), *[F.col(k) for k in keys])
+    return by_key.withColumn(_RANK, F.row_number().over(w)).where(F.col(_RANK) == 1).drop(_RANK)
 
 
 def representative_row_per_key(
