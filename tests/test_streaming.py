@@ -117,3 +117,15 @@ def test_outputs_of_a_landing_micro_batch_are_written_side_by_side(spark, monkey
 def test_reading_what_is_not_there_yet_needs_no_task(spark):
     nothing = empty_like(spark, spark.range(1).schema)
     assert "LocalRelation <empty>" in nothing._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_silence_alerts_keep_no_state_store_for_each_shuffle_partition(spark):
+    from keyfold.streaming.silence_stream import start_silence_alerts
+
+    root = tempfile.mkdtemp(prefix="keyfold-test-")
+    rows = [("R1", dt.datetime(2024, 1, 1, hour)) for hour in range(3)]
+    spark.createDataFrame(rows, "region_code string, received_at timestamp_ntz").write.parquet(f"{root}/in")
+    stream = spark.readStream.schema("region_code string, received_at timestamp_ntz").parquet(f"{root}/in")
+    query = start_silence_alerts(stream, f"{root}/alerts", f"{root}/checkpoint")
+    query.awaitTermination()
+    assert sum(operator.numShufflePartitions for operator in query.lastProgress.stateOperators) == 0
