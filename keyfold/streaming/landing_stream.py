@@ -22,6 +22,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keyfold.functions.batch_ids import stamp_time
 from keyfold.operators import landing
+from keyfold.operators.sizing import broadcast_if_small
+from keyfold.sources.writers import write_tasks
 from keyfold.streaming.epochs import read_epochs, write_epoch
 
 LATE_AFTER_HOURS = 48
@@ -100,7 +102,7 @@ def record_micro_batch(batch: DataFrame, epoch_id: int, root: str, late_after_ho
     write_epoch(stamps, root, "stamps", epoch_id)
     late_from = _late_from(read_epochs(spark, root, "stamps", _STAMPS_SCHEMA, before=epoch_id + 1), late_after_hours).persist()
     late = F.coalesce(F.col("late_from") < F.struct("received_at", "path"), F.lit(False))
-    marked = rows.join(late_from, "event_time", "left").withColumn("late", late)
+    marked = rows.join(broadcast_if_small(late_from), "event_time", "left").withColumn("late", late)
     on_time = marked.where(~F.col("late"))
     hourly = (
         on_time.groupBy(F.window("event_time", "1 hour").alias("w"), "region_code")
@@ -116,11 +118,14 @@ def record_micro_batch(batch: DataFrame, epoch_id: int, root: str, late_after_ho
         .agg(F.min(F.struct("received_at", "path")).alias("first"))
         .join(seen, _KEPT_SCHEMA.names, "left_anti")
         .select(*_KEPT_SCHEMA.names, F.col("first.path").alias("path"))
+        # Spark doesn't join small partitions of what is kept in memory. Its size is known by now.
+        .coalesce(write_tasks(rows.select("*")))
         .persist()
     )
-    parsed = landing.parsed_deliveries(rows.join(firsts.select("path"), "path", "left_semi")).drop("content").persist()
+    first_paths = broadcast_if_small(firsts.select("path"))
+    parsed = landing.parsed_deliveries(rows.join(first_paths, "path", "left_semi")).drop("content").persist()
     records = landing.landing_records(parsed)
-    repeated = on_time.join(firsts.select("path"), "path", "left_anti")
+    repeated = on_time.join(first_paths, "path", "left_anti")
     quarantine = (
         _rejected(marked.where("late"), LATE_DELIVERY)
         .unionByName(_rejected(repeated, landing.DUPLICATE_DELIVERY))

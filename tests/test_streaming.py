@@ -9,8 +9,10 @@ import tempfile
 import threading
 import time
 
+from keyfold.costs import LANDING_SCHEMA
 from keyfold.sources.history import empty_like
 from keyfold.sources.landing import stream_landing_folder
+from keyfold.sources.writers import FEWEST_WRITE_TASKS
 from keyfold.streaming import alerts_stream, landing_stream
 
 
@@ -129,3 +131,17 @@ def test_silence_alerts_keep_no_state_store_for_each_shuffle_partition(spark):
     query = start_silence_alerts(stream, f"{root}/alerts", f"{root}/checkpoint")
     query.awaitTermination()
     assert sum(operator.numShufflePartitions for operator in query.lastProgress.stateOperators) == 0
+
+
+def test_few_deliveries_are_not_spread_over_all_shuffle_partitions(spark):
+    root = tempfile.mkdtemp(prefix="keyfold-test-")
+    # Made-up deliveries.
+    rows = [(f"p{i}", "20240310T020000", "R1", dt.datetime(2024, 3, 10), f'[{{"product_id": "{i}"}}]') for i in range(100)]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        landing_stream.record_micro_batch(spark.createDataFrame(rows, LANDING_SCHEMA), 0, root)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len([f for f in os.listdir(f"{root}/kept/epoch=0") if f.endswith(".parquet")]) <= FEWEST_WRITE_TASKS
+    assert landing_stream.ingested_records(spark, root).count() == 100
