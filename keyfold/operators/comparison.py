history_comparison: leave rows of equal branches where they are read

Symptom: Comparing two histories shuffled every row of both, though only branches whose digests differ need to be compared by row.
Evidence: Spark had moved the join that picks the differing branches below the shuffle that was meant to serve it, so both histories were shuffled and sorted for that join. On 0.6 million rows 113 MB of shuffle data were written and 151 MB read; on 5.9 million rows, with 7 shuffle partitions, 944 and 1,200 MB, and one task held 387 MB.
Fix: Branches are opened by one of 2^20 numbers. The list of numbers to open can't grow beyond that, so it is broadcast to the rows, and only rows of opened branches are shuffled.
Effect: at 1 GB of input CPU 1079 -> 1122 s, shuffle 9.28 -> 5.03 GB, spill 0.00 -> 0.00 GB, read 2.43 -> 2.43 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 5064 -> 4334 s, shuffle 57.24 -> 34.17 GB, spill 0.00 -> 0.00 GB, read 13.38 -> 13.38 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1246 -> 1080 s, shuffle 9.17 -> 4.96 GB, spill 0.00 -> 0.00 GB, read 2.39 -> 2.39 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -16,6 +16,9 @@ from keyfold.sources.writers import write_tasks
 
 # Hash ranges of a group.
 RANGES = 256
+# Branches are opened by number. There are so many numbers however many branches, so a list of them can be broadcast.
+# A power of two.
+NUMBERS = 2**20
 _HASH, _RANGE, _SIDE, _BRANCH = "__keyfold_hash", "__keyfold_range", "__keyfold_side", "__keyfold_branch"
 
 
@@ -51,12 +54,12 @@ def compare_rows(a: DataFrame, b: DataFrame, groups: Sequence[str]) -> DataFrame
     one. Both tables need the same columns, and none of them may be a map.
     """
     branches = differing_branches(a, b, groups)
-    # Branches that share a hash are opened together, which does no harm: equal rows cancel.
-    branch = F.xxhash64(*groups, _RANGE).alias(_BRANCH)
+    # Branches that share a number are opened together, which does no harm: equal rows cancel.
+    branch = F.xxhash64(*groups, _RANGE).bitwiseAND(NUMBERS - 1).alias(_BRANCH)
     both = _hashed(a, 1).unionByName(_hashed(b, -1)).select(*a.columns, _SIDE, branch)
-    # Rows move once, to as many tasks as their size asks for, and meet there both their branch and their equals.
-    dealt = both.repartition(write_tasks(both), _BRANCH)
-    opened = dealt.join(branches.where("differs").select(branch).distinct(), _BRANCH, "left_semi")
+    opened = both.join(F.broadcast(branches.where("differs").select(branch).distinct()), _BRANCH, "left_semi")
+    # Only opened rows move, once, to as many tasks as all rows would need, and meet their equals there.
+    opened = opened.repartition(write_tasks(both), _BRANCH)
     left = opened.groupBy(_BRANCH, *a.columns).agg(F.sum(_SIDE).alias("left"))
     counts = left.groupBy(*groups).agg(
         F.sum(F.greatest("left", F.lit(0))).alias("only_in_a"), F.sum(F.greatest(-F.col("left"), F.lit(0))).alias("only_in_b")

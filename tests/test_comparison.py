@@ -45,3 +45,21 @@ def test_equal_ranges_are_not_opened(spark):
     b = a.where("name <> '77'")
     assert differing_branches(a, b, ["folder"]).where("differs").count() == 1
     assert [tuple(row) for row in compare_rows(a, b, ["folder"]).collect()] == [("f", 10_000, 9_999, 1, 0)]
+
+
+def test_rows_of_equal_branches_stay_where_they_are(spark, monkeypatch):
+    # So few numbers that many branches share one.
+    monkeypatch.setattr(comparison, "NUMBERS", 64)
+    folders = [None, "f1", "f2", "f3", "f4"]
+    a = [(folders[i % 5], None if i % 7 == 0 else f"n{i}", float(i % 3), None) for i in range(3000)]
+    b = [row for i, row in enumerate(a) if i not in (5, 7, 1000)] + a[8:10]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        compared = compare_rows(*(spark.createDataFrame(rows, SCHEMA) for rows in (a, b)), ["folder"])
+        plan = compared._jdf.queryExecution().executedPlan().toString()
+        found = {tuple(row) for row in compared.collect()}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # The list of differing branches goes to the rows, however large the tables are.
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert found == plain(a, b)
