@@ -22,6 +22,7 @@ from keyfold.operators.catalog import choose_base, plan_merge
 from keyfold.operators.merge import stamp_provenance, state_of
 from keyfold.operators.quality import orphan_codes
 from keyfold.operators.respelling import join_spellings
+from keyfold.operators.sizing import broadcast_if_small
 from keyfold.sources.history import pending_batches, read_history
 from keyfold.sources.workspace import list_dir, new_hidden_dir, new_run_dir, remove_owned, rename
 from keyfold.sources.writers import TARGET_FILE_BYTES, write_table, write_tasks
@@ -187,7 +188,8 @@ def compact_history(
         remove_owned(spark, staging)
         return replaced
     rows = read_history(spark, root, fmt, schema, options).withColumn("folder", _folder())
-    chosen = rows.join(crowded.select("folder", "wanted"), "folder")
+    # Joined where they are read: sorted by folder first, rows would take many times their stored size.
+    chosen = rows.join(broadcast_if_small(crowded.select("folder", "wanted")), "folder")
     row_hash = F.pmod(F.xxhash64(*schema.names), F.col("wanted"))
     # A task for each bite of data, however small: what takes time is the number of files.
     grouped = chosen.repartition(write_tasks(rows), "folder", row_hash).select(*schema.names)
